@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 from glowcast.functions.vocabulary import (
     MARKETING_WORDS,
@@ -48,13 +49,13 @@ def _fold_one(text):
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_accents(texts: pd.Series) -> pd.Series:
     """NFKD-decompose and drop combining marks ('é' -> 'e', '™' -> 'TM')."""
     return texts.map(_fold_one, na_action="ignore")
 
 
-@pandas_udf("array<string>")
+@pandas_udf(ArrayType(StringType()))
 def fold_accents_array(arrays: pd.Series) -> pd.Series:
     """fold_accents applied to every element of an array of strings."""
     return arrays.map(

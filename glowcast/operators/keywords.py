@@ -88,11 +88,16 @@ def _first_per_keyword(items: Column) -> Column:
     )
 
 
-def merge_candidate_array(model_candidates: Column, rules: Column, limit: int = 3) -> Column:
+def merge_candidate_array(folded_model_candidates: Column, rules: Column, limit: int = 3) -> Column:
     """Model candidates then rule candidates, normalized, blanks dropped, first
-    occurrence wins, at most ``limit``; each item carries its source."""
+    occurrence wins, at most ``limit``; each item carries its source.
+
+    The model candidates must already be accent-folded (``fold_accents_array``
+    in an earlier projection): a Python UDF cannot sit inside a higher-order
+    function.
+    """
     llm = F.transform(
-        F.coalesce(fold_accents_array(model_candidates), F.array().cast("array<string>")),
+        F.coalesce(folded_model_candidates, F.array().cast("array<string>")),
         lambda x: F.struct(keyword_text(x).alias("keyword"), F.lit("llm").alias("source")),
     )
     rule = F.transform(
@@ -231,9 +236,11 @@ def parse_keyword_replies(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
 def merge_candidates(parsed: DataFrame, products: DataFrame, limit: int = 3) -> DataFrame:
     """Per product: model candidates then rule candidates, merged (see merge_candidate_array)."""
     feats = title_features(products.select("product_id", "product_name", "brand_name"))
-    joined = feats.join(parsed.select("product_id", "candidates"), "product_id", "left")
+    joined = feats.join(parsed.select("product_id", "candidates"), "product_id", "left").withColumn(
+        "_folded", fold_accents_array(F.col("candidates"))
+    )
     rules = rule_candidate_array(F.col("brand_normalized"), F.col("rule_hero_words"), F.col("rule_type"))
-    merged = merge_candidate_array(F.col("candidates"), rules, limit)
+    merged = merge_candidate_array(F.col("_folded"), rules, limit)
     return joined.select("product_id", F.posexplode(merged).alias("pos", "c")).select(
         "product_id",
         (F.col("pos") + 1).cast("long").alias("candidate_rank"),
@@ -270,9 +277,10 @@ def keyword_candidates(cohort: DataFrame, parsed: DataFrame | None, generated_at
             "product_id",
             "left",
         )
+    joined = joined.withColumn("_m_folded", fold_accents_array(F.col("_m_candidates")))
     kind = F.coalesce(F.when(F.col("_m_type") != "", F.col("_m_type")), F.col("rule_type"))
     rules = rule_candidate_array(F.col("brand_normalized"), F.col("rule_hero_words"), F.col("rule_type"))
-    merged = merge_candidate_array(F.col("_m_candidates"), rules, 3)
+    merged = merge_candidate_array(F.col("_m_folded"), rules, 3)
     enforced = F.transform(
         merged,
         lambda x: F.struct(
@@ -307,7 +315,12 @@ def keyword_candidates(cohort: DataFrame, parsed: DataFrame | None, generated_at
 def latest_candidates(candidates: DataFrame) -> DataFrame:
     """Candidate rows of each product's latest generation."""
     w = Window.partitionBy("product_id")
-    return candidates.where(F.col("generated_at") == F.max("generated_at").over(w))
+    latest = F.max("generated_at").over(w)
+    return (
+        candidates.withColumn("_latest", latest)
+        .where(F.col("generated_at") == F.col("_latest"))
+        .drop("_latest")
+    )
 
 
 def candidates_for_top_products(candidates: DataFrame, n: int | None = None) -> DataFrame:

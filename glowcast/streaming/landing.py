@@ -30,6 +30,21 @@ def first_landed_stream(landed: DataFrame) -> DataFrame:
     )
 
 
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts for ``path``.
+
+    The source watches a folder (or a glob). A single landed file is turned
+    into a glob that matches exactly that file, so it can be streamed too.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        head, last = path[:-1], path[-1]
+        return f"{head}[{last}]"
+    return path
+
+
 def drain_landing(
     spark: SparkSession,
     landing_path: str,
@@ -52,7 +67,7 @@ def drain_landing(
         ).parquet(os.path.join(updates_path, f"epoch={epoch_id}"))
 
     query = (
-        first_landed_stream(reader.parquet(landing_path))
+        first_landed_stream(reader.parquet(stream_source_path(spark, landing_path)))
         .writeStream.outputMode("update")
         .foreachBatch(write_epoch)
         .option("checkpointLocation", os.path.join(folder, "progress"))
