@@ -173,23 +173,21 @@ def _alias_text(c):
     return F.trim(F.regexp_replace(F.lower(c), "[^a-z0-9]+", " "))
 
 
+def _grams_of_length(words, k: int):
+    """All k-word windows of ``words``, joined by spaces (empty when too short)."""
+    return F.when(
+        F.size(words) >= k,
+        F.transform(
+            F.sequence(F.lit(1), F.size(words) - (k - 1)),
+            lambda start: F.array_join(F.slice(words, start, k), " "),
+        ),
+    ).otherwise(F.array().cast("array<string>"))
+
+
 def _title_grams(titles: DataFrame, max_words: int) -> DataFrame:
     """Distinct word n-grams (1..max_words words) of each normalized title."""
     words = F.split(F.col("_title"), " ")
-    grams = F.flatten(
-        F.array(
-            *[
-                F.when(
-                    F.size(words) >= k,
-                    F.transform(
-                        F.sequence(F.lit(1), F.size(words) - (k - 1)),
-                        lambda i, k=k: F.array_join(F.slice(words, i, k), " "),
-                    ),
-                ).otherwise(F.array().cast("array<string>"))
-                for k in range(1, max_words + 1)
-            ]
-        )
-    )
+    grams = F.flatten(F.array(*[_grams_of_length(words, k) for k in range(1, max_words + 1)]))
     return titles.select("product_id", F.explode(F.array_distinct(grams)).alias("gram")).where(
         F.col("gram") != ""
     )

@@ -97,3 +97,140 @@ def product_review_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
             "summarized_at", "rating_counts", "recommended_count",
         )
     )
+
+
+# Reference SQL (DuckDB dialect, raw tables registered as views by name) that
+# states what the review jobs return; tests compare the jobs with it.
+# ``round(CAST(x AS DECIMAL(38, 12)), n)`` rounds half away from zero on the
+# decimal value, as the jobs do.
+
+STAGE_PRODUCTS_SQL = """
+SELECT product_id, product_name, primary_category, secondary_category, brand_name,
+       reviews, size, ingredients, price_usd
+FROM products
+WHERE primary_category = 'Skincare'
+"""
+
+STAGE_REVIEWS_SQL = """
+SELECT author_id, product_id, product_name, brand_name, rating, is_recommended,
+       submission_time, review_title, review_text, skin_type
+FROM reviews
+WHERE rating IS NOT NULL
+"""
+
+STAGE_REVIEW_SUMMARIES_SQL = """
+SELECT product_id, product_name, brand_name, total_review_count, avg_rating,
+       review_sample_size, summary, model_name, summarized_at
+FROM review_summaries
+"""
+
+REVIEW_VELOCITY_SQL = """
+SELECT r.product_id,
+       CAST(date_trunc('month', r.submission_time) AS DATE) AS review_month,
+       max(r.product_name) AS product_name,
+       max(r.brand_name) AS brand_name,
+       CAST(count(*) AS BIGINT) AS review_count
+FROM reviews r
+JOIN products p ON r.product_id = p.product_id AND p.primary_category = 'Skincare'
+WHERE r.rating IS NOT NULL
+GROUP BY 1, 2
+"""
+
+REVIEW_STABILITY_SQL = f"""
+WITH v AS ({REVIEW_VELOCITY_SQL}),
+b AS (
+  SELECT product_id, min(review_month) AS f, max(review_month) AS l FROM v GROUP BY 1
+),
+x AS (
+  SELECT v.*, b.l,
+         b.f + CAST(floor((b.l - b.f) / 2) AS INTEGER) AS mid,
+         CAST(b.l - INTERVAL 12 MONTH AS DATE) AS recent_from,
+         CAST(b.l - INTERVAL 24 MONTH AS DATE) AS prior_from
+  FROM v JOIN b USING (product_id)
+),
+g AS (
+  SELECT product_id,
+         max(product_name) AS product_name,
+         max(brand_name) AS brand_name,
+         min(review_month) AS first_review_month,
+         max(review_month) AS last_review_month,
+         CAST(count(*) AS BIGINT) AS active_months,
+         CAST(sum(review_count) AS BIGINT) AS total_reviews,
+         avg(review_count) AS mean_n,
+         stddev_samp(review_count) AS sd_n,
+         CAST(coalesce(sum(review_count) FILTER (WHERE review_month < mid), 0) AS BIGINT) AS first_half_reviews,
+         CAST(sum(review_count) FILTER (WHERE review_month >= mid) AS BIGINT) AS second_half_reviews,
+         avg(review_count) FILTER (WHERE review_month >= recent_from) AS recent_avg,
+         avg(review_count) FILTER (WHERE review_month >= prior_from AND review_month < recent_from) AS prior_avg
+  FROM x GROUP BY product_id
+)
+SELECT product_id, product_name, brand_name, first_review_month, last_review_month,
+       active_months, total_reviews,
+       CAST(round(CAST(mean_n AS DECIMAL(38, 12)), 1) AS DOUBLE) AS avg_monthly_reviews,
+       CAST(round(CAST(sd_n / nullif(mean_n, 0) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS cv_monthly_reviews,
+       first_half_reviews, second_half_reviews,
+       CAST(round(CAST(second_half_reviews / nullif(first_half_reviews, 0) AS DECIMAL(38, 12)), 2) AS DOUBLE)
+         AS half_life_growth_ratio,
+       CAST(round(CAST(recent_avg AS DECIMAL(38, 12)), 1) AS DOUBLE) AS avg_reviews_recent_12m,
+       CAST(round(CAST(prior_avg AS DECIMAL(38, 12)), 1) AS DOUBLE) AS avg_reviews_prior_12m,
+       CAST(round(CAST(recent_avg / nullif(prior_avg, 0) AS DECIMAL(38, 12)), 2) AS DOUBLE)
+         AS recent_vs_prior_year_ratio
+FROM g
+"""
+
+STABILITY_RANK_SQL = f"""
+SELECT *, CAST(rank() OVER (ORDER BY cv_monthly_reviews ASC NULLS FIRST, total_reviews DESC) AS INTEGER)
+          AS stability_rank
+FROM ({REVIEW_STABILITY_SQL})
+WHERE total_reviews >= 500
+"""
+
+PILOT_PRODUCT_COHORT_SQL = f"""
+SELECT product_id, product_name, brand_name, first_review_month, last_review_month, active_months,
+       total_reviews, avg_monthly_reviews, cv_monthly_reviews, half_life_growth_ratio,
+       recent_vs_prior_year_ratio, stability_rank,
+       CAST(row_number() OVER (ORDER BY total_reviews DESC, product_id) AS INTEGER) AS review_count_rank,
+       TRUE AS is_pilot_product
+FROM ({STABILITY_RANK_SQL})
+ORDER BY total_reviews DESC, product_id
+LIMIT 200
+"""
+
+TEXT_REVIEW_STATS_SQL = r"""
+SELECT r.product_id,
+       max(r.product_name) AS product_name,
+       max(r.brand_name) AS brand_name,
+       CAST(count(*) AS BIGINT) AS total_review_count,
+       CAST(round(CAST(avg(r.rating) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS avg_rating
+FROM reviews r
+JOIN products p ON r.product_id = p.product_id AND p.primary_category = 'Skincare'
+WHERE r.review_text IS NOT NULL AND regexp_replace(r.review_text, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') <> ''
+GROUP BY r.product_id
+"""
+
+RATING_HISTOGRAM_SQL = """
+WITH c AS (
+  SELECT product_id, rating, CAST(count(*) AS BIGINT) AS n,
+         count(*) FILTER (WHERE is_recommended = 1 AND NOT isnan(is_recommended)) AS rec
+  FROM reviews WHERE rating IS NOT NULL GROUP BY 1, 2
+)
+SELECT product_id,
+       list({'rating': rating, 'count': n} ORDER BY rating) AS rating_counts,
+       CAST(sum(rec) AS BIGINT) AS recommended_count
+FROM c GROUP BY product_id
+"""
+
+PRODUCT_REVIEW_SUMMARIES_SQL = f"""
+SELECT s.product_id, s.product_name, s.brand_name, p.price_usd, p.ingredients,
+       s.total_review_count, s.avg_rating, s.review_sample_size, s.summary, s.model_name,
+       s.summarized_at, h.rating_counts, h.recommended_count
+FROM review_summaries s
+JOIN products p ON s.product_id = p.product_id AND p.primary_category = 'Skincare'
+JOIN ({RATING_HISTOGRAM_SQL}) h ON s.product_id = h.product_id
+WHERE h.recommended_count > 0
+"""
+
+PENDING_SUMMARIES_SQL = f"""
+SELECT * FROM ({TEXT_REVIEW_STATS_SQL})
+WHERE product_id NOT IN (SELECT product_id FROM review_summaries WHERE product_id IS NOT NULL)
+"""
