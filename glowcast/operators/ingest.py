@@ -155,16 +155,21 @@ def wide_responses(conformed: DataFrame) -> DataFrame:
     """Wide fetch responses: per batch and date, one map entry per keyword.
 
     Keyword sets differ between batches, so the wide form is a map column
-    rather than one column per keyword; isPartial is true when any row of
-    that date is partial.
+    rather than one column per keyword. Like a fetched frame, every date of
+    a batch carries every keyword of that batch; a keyword without a value
+    that week holds NULL. isPartial is true when any row of that date is
+    partial. A batch holds a handful of keywords, so its grid of dates by
+    keywords stays small.
     """
     cells = conformed.groupBy("batch_id", "date", "search_keyword").agg(
-        F.min_by("search_interest", F.struct(F.col("search_interest").isNull(), F.col("search_interest"))).alias("v"),
-        F.max("is_partial").alias("p"),
+        F.min_by("search_interest", F.struct(F.col("search_interest").isNull(), F.col("search_interest"))).alias("v")
     )
-    return cells.groupBy("batch_id", "date").agg(
+    dates = conformed.groupBy("batch_id", "date").agg(F.max("is_partial").alias("isPartial"))
+    keywords = conformed.select("batch_id", "search_keyword").distinct()
+    grid = dates.join(keywords, "batch_id").join(cells, ["batch_id", "date", "search_keyword"], "left")
+    return grid.groupBy("batch_id", "date").agg(
         F.map_from_entries(F.collect_list(F.struct("search_keyword", "v"))).alias("responses"),
-        F.max("p").alias("isPartial"),
+        F.max("isPartial").alias("isPartial"),
     )
 
 

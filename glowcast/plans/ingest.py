@@ -207,3 +207,96 @@ def stream_landing_to_series(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "landing_stream")
     winners = RawTables(spark, data_dir).keyword_winners
     return run_stream(spark, table_path(data_dir, "interest_landing"), winners, folder, os.path.join(folder, "published"))
+
+
+# Reference SQL (DuckDB dialect, raw tables registered as views by name) that
+# states what the ingest jobs return; tests compare the jobs with it.
+
+CONFORM_LANDING_SQL = """
+WITH t AS (SELECT *, TRY_CAST(trim(search_interest) AS DOUBLE) AS num FROM interest_landing)
+SELECT batch_id, fetched_at, TRY_CAST(substr(date, 1, 10) AS DATE) AS date, search_keyword,
+       CASE WHEN NOT isnan(num) AND abs(num) < 9e18 AND num = floor(num) THEN CAST(num AS BIGINT) END
+         AS search_interest,
+       is_partial,
+       CASE WHEN lower(trim(is_anchor)) IN ('true', '1') THEN true
+            WHEN lower(trim(is_anchor)) IN ('false', '0') THEN false END AS is_anchor
+FROM t
+"""
+
+MERGE_LANDED_BATCHES_SQL = f"""
+SELECT date, search_keyword, search_interest, is_anchor
+FROM ({CONFORM_LANDING_SQL})
+QUALIFY row_number() OVER (
+  PARTITION BY date, search_keyword
+  ORDER BY batch_id, fetched_at, search_interest NULLS LAST) = 1
+"""
+
+_WINNER_PAIRS_SQL = """
+SELECT DISTINCT search_keyword AS kw, product_id AS pid FROM keyword_winners
+WHERE search_keyword IS NOT NULL AND product_id IS NOT NULL
+"""
+
+PUBLISH_PRODUCT_INTEREST_SQL = f"""
+SELECT m.date, w.pid AS product_id, m.search_keyword, m.search_interest, m.is_anchor
+FROM ({MERGE_LANDED_BATCHES_SQL}) m
+LEFT JOIN ({_WINNER_PAIRS_SQL}) w ON m.search_keyword = w.kw AND m.is_anchor IS NOT TRUE
+"""
+
+ATTACH_PRODUCT_IDS_SQL = f"""
+SELECT s.date, w.pid AS product_id, s.search_keyword, s.search_interest, s.is_anchor
+FROM product_interest s
+LEFT JOIN ({_WINNER_PAIRS_SQL}) w ON s.search_keyword = w.kw AND s.is_anchor IS NOT TRUE
+"""
+
+PENDING_FETCH_KEYWORDS_SQL = f"""
+SELECT search_keyword, min(review_count_rank) AS first_rank
+FROM keyword_winners
+WHERE search_keyword IS NOT NULL AND search_keyword <> '{PRODUCT_ANCHOR}'
+  AND search_keyword NOT IN (SELECT search_keyword FROM interest_landing WHERE search_keyword IS NOT NULL)
+GROUP BY 1
+"""
+
+PLAN_FETCH_BATCHES_SQL = f"""
+WITH k AS (
+  SELECT search_keyword, min(review_count_rank) AS f FROM keyword_winners
+  WHERE search_keyword IS NOT NULL GROUP BY 1
+),
+o AS (
+  SELECT search_keyword, row_number() OVER (ORDER BY f NULLS LAST, search_keyword) - 1 AS i
+  FROM k WHERE search_keyword <> '{PRODUCT_ANCHOR}'
+),
+b AS (
+  SELECT CAST(i // 4 + 1 AS BIGINT) AS batch_no, CAST(i % 4 + 1 AS INTEGER) AS position, search_keyword FROM o
+)
+SELECT * FROM b
+UNION ALL
+SELECT DISTINCT batch_no, CAST(0 AS INTEGER) AS position, '{PRODUCT_ANCHOR}' AS search_keyword FROM b
+"""
+
+INGEST_AUDIT_SQL = """
+SELECT 'candidates_llm' AS metric, CAST(count(*) FILTER (WHERE source = 'llm') AS BIGINT) AS value
+FROM keyword_candidates
+UNION ALL SELECT 'candidates_rule', count(*) FILTER (WHERE source = 'rule') FROM keyword_candidates
+UNION ALL SELECT 'candidate_products', count(DISTINCT product_id) FROM keyword_candidates
+UNION ALL SELECT 'candidate_keywords', count(DISTINCT search_keyword) FROM keyword_candidates
+UNION ALL SELECT 'winners', count(*) FROM keyword_winners
+UNION ALL SELECT 'winners_with_signal', count(*) FILTER (WHERE probe_avg_interest > 0) FROM keyword_winners
+UNION ALL SELECT 'shared_keywords', count(*) FROM (
+  SELECT search_keyword FROM keyword_winners WHERE search_keyword IS NOT NULL
+  GROUP BY 1 HAVING count(DISTINCT product_id) >= 2)
+UNION ALL SELECT 'series_rows', count(*) FROM product_interest WHERE product_id IS NOT NULL
+UNION ALL SELECT 'series_products', count(DISTINCT product_id) FROM product_interest
+"""
+
+UNPIVOT_WIDE_RESPONSES_SQL = f"""
+WITH c AS (
+  SELECT batch_id, date, search_keyword, min(search_interest) AS search_interest
+  FROM ({CONFORM_LANDING_SQL}) GROUP BY 1, 2, 3
+),
+d AS (SELECT DISTINCT batch_id, date FROM c),
+k AS (SELECT DISTINCT batch_id, search_keyword FROM c)
+SELECT d.batch_id, d.date, k.search_keyword, c.search_interest,
+       k.search_keyword = '{PRODUCT_ANCHOR}' AS is_anchor
+FROM d JOIN k ON d.batch_id = k.batch_id
+LEFT JOIN c ON c.batch_id = d.batch_id AND c.date IS NOT DISTINCT FROM d.date AND c.search_keyword = k.search_keyword
+"""
