@@ -300,3 +300,43 @@ SELECT d.batch_id, d.date, k.search_keyword, c.search_interest,
 FROM d JOIN k ON d.batch_id = k.batch_id
 LEFT JOIN c ON c.batch_id = d.batch_id AND c.date IS NOT DISTINCT FROM d.date AND c.search_keyword = k.search_keyword
 """
+
+ANCHOR_CHUNK_METRICS_SQL = f"""
+WITH c AS ({CONFORM_LANDING_SQL}),
+a AS (SELECT search_keyword, batch_id, CAST(search_interest AS DOUBLE) AS v FROM c WHERE is_anchor),
+plan AS (
+  SELECT anchor, chunk
+  FROM (SELECT DISTINCT search_keyword AS anchor FROM a) CROSS JOIN (SELECT DISTINCT batch_id AS chunk FROM c)
+),
+s AS (
+  SELECT search_keyword AS anchor, batch_id AS chunk, count(v) AS n,
+         avg(v) AS mean, median(v) AS median, stddev_pop(v) AS sd,
+         count(*) FILTER (WHERE v = 0) / count(*) AS zero_share,
+         count(*) FILTER (WHERE v <= 5) / count(*) AS low_share_le_5,
+         count(*) FILTER (WHERE v >= 90) / count(*) AS high_share_ge_90
+  FROM a GROUP BY 1, 2
+)
+SELECT p.anchor, CAST(p.chunk AS BIGINT) AS chunk,
+       CASE WHEN n > 0 THEN mean END AS mean,
+       CASE WHEN n > 0 THEN median END AS median,
+       CASE WHEN n > 0 AND mean <> 0 THEN sd / mean END AS cv,
+       CASE WHEN n > 0 THEN zero_share END AS zero_share,
+       CASE WHEN n > 0 THEN low_share_le_5 END AS low_share_le_5,
+       CASE WHEN n > 0 THEN high_share_ge_90 END AS high_share_ge_90
+FROM plan p LEFT JOIN s ON p.anchor = s.anchor AND p.chunk = s.chunk
+"""
+
+ANCHOR_SCORES_SQL = f"""
+WITH g AS (
+  SELECT anchor, CAST(count(*) AS BIGINT) AS chunks, CAST(count(mean) AS BIGINT) AS successful_chunks,
+         avg(mean) AS avg_mean, avg(median) AS avg_median, avg(cv) AS avg_cv,
+         avg(zero_share) AS avg_zero_share, avg(low_share_le_5) AS avg_low_share_le_5,
+         avg(high_share_ge_90) AS avg_high_share_ge_90
+  FROM ({ANCHOR_CHUNK_METRICS_SQL}) GROUP BY anchor
+)
+SELECT *,
+       0.35 * coalesce(avg_zero_share, 1) + 0.20 * coalesce(avg_low_share_le_5, 1)
+       + 0.20 * coalesce(avg_cv, 10) + 0.10 * coalesce(avg_high_share_ge_90, 1)
+       + 0.15 * coalesce(abs(avg_mean - 35) / 35, 2) AS score
+FROM g
+"""

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from glowcast.operators import quality as qc
+from glowcast.plans.ingredients import INGREDIENT_SERIES_SQL, INGREDIENT_TAGS_SQL
 from glowcast.plans.models import Models
+from glowcast.plans.products import PRODUCT_SERIES_SQL
 
 
 def check_series_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +111,50 @@ def quality_checks(m: Models, as_of: dt.date | None = None) -> list[tuple[str, s
 def mart_quality_suite(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Every declared assertion with its failing-row count and pass/fail status."""
     return qc.assertion_report(quality_checks(Models(spark, data_dir), as_of))
+
+
+# Reference SQL (DuckDB dialect, raw tables registered as views by name) that
+# states what the checks return; tests compare the checks with it.
+
+CHECK_SERIES_GRAIN_SQL = f"""
+SELECT 'product' AS dataset, date, product_id AS entity, CAST(count(*) AS BIGINT) AS row_count
+FROM ({PRODUCT_SERIES_SQL}) GROUP BY 2, 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'ingredient', date, ingredient_name, count(*)
+FROM ({INGREDIENT_SERIES_SQL}) GROUP BY 2, 3 HAVING count(*) > 1
+"""
+
+CHECK_INTEREST_BOUNDS_SQL = f"""
+SELECT 'product' AS dataset, date, product_id AS entity, raw_search_interest, normalized_search_interest
+FROM ({PRODUCT_SERIES_SQL})
+WHERE raw_search_interest NOT BETWEEN 0 AND 100 OR normalized_search_interest NOT BETWEEN 0 AND 300
+UNION ALL
+SELECT 'ingredient', date, ingredient_name, raw_search_interest, normalized_search_interest
+FROM ({INGREDIENT_SERIES_SQL})
+WHERE raw_search_interest NOT BETWEEN 0 AND 100 OR normalized_search_interest NOT BETWEEN 0 AND 400
+"""
+
+CHECK_SERIES_FRESHNESS_SQL = f"""
+SELECT 'product' AS dataset, max(date) AS latest_date, CAST(current_date - max(date) AS INTEGER) AS days_old
+FROM ({PRODUCT_SERIES_SQL}) HAVING max(date) < current_date - 45
+UNION ALL
+SELECT 'ingredient', max(date), CAST(current_date - max(date) AS INTEGER)
+FROM ({INGREDIENT_SERIES_SQL}) HAVING max(date) < current_date - 45
+"""
+
+CHECK_WINNER_NOT_NULL_SQL = """
+SELECT product_id, search_keyword FROM keyword_winners WHERE product_id IS NULL OR search_keyword IS NULL
+"""
+
+CHECK_UNIQUE_VALUES_SQL = """
+SELECT 'keyword_winners' AS table_name, product_id AS value, CAST(count(*) AS BIGINT) AS row_count
+FROM keyword_winners WHERE product_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'review_summaries', product_id, count(*)
+FROM review_summaries WHERE product_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+"""
+
+CHECK_TAG_TYPES_SQL = f"""
+SELECT ingredient_name, tag_name, tag_type FROM ({INGREDIENT_TAGS_SQL})
+WHERE tag_type IS NULL OR tag_type NOT IN ('purpose', 'benefit')
+"""
