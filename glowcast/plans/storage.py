@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from glowcast.plans.models import Models
+from glowcast.plans.products import PRODUCT_SERIES_SQL
 from glowcast.plans.quality import quality_checks
 from glowcast.operators import quality as qc
 from glowcast.session import run_folder
@@ -38,15 +39,19 @@ def materialize_model(
     return sinks.materialize(Models(spark, data_dir).product_series, target, partition_by, cluster_by)
 
 
+# Raw tables copied by default: the ones other systems read back.
+EXPORTED_TABLES = ["products", "reviews", "product_interest", "ingredient_interest", "keyword_winners"]
+
+
 def export_tables(
     spark: SparkSession,
     data_dir: str,
     names: list[str] | None = None,
     destination: str | None = None,
 ) -> DataFrame:
-    """Copy the named raw tables (default all) and report status and rows."""
+    """Copy the named raw tables (default ``EXPORTED_TABLES``) and report status and rows."""
     destination = destination or run_folder(spark, "export")
-    names = list(RAW_TABLES) if names is None else names
+    names = list(EXPORTED_TABLES) if names is None else names
 
     def open_table(name: str):
         if name not in RAW_TABLES or not sinks.table_exists(spark, os.path.join(data_dir, f"{name}.parquet")):
@@ -81,3 +86,20 @@ def build_models(
         stored = sinks.materialize(built, os.path.join(target, name))
         models.__dict__[name] = stored
     return qc.assertion_report(quality_checks(models, as_of))
+
+
+# Reference SQL (DuckDB dialect, raw tables registered as views by name) that
+# states what the storage jobs return; tests compare the jobs with it.
+
+LOAD_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {name}" for name in RAW_TABLES
+)
+
+EXPORT_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, 'copied' AS status, CAST(count(*) AS BIGINT) AS rows FROM {name}"
+    for name in EXPORTED_TABLES
+)
+
+WRITE_TABLE_SQL = PRODUCT_SERIES_SQL
+
+MATERIALIZE_MODEL_SQL = PRODUCT_SERIES_SQL
