@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from glowcast.functions.vocabulary import PRODUCT_ANCHOR
 from glowcast.operators import anchors as anc
 from glowcast.operators import ingest as ig
+from glowcast.plans.ingredients import INGREDIENT_TREND_COHORT_SQL
 from glowcast.plans.models import Models
 from glowcast.session import run_folder
 from glowcast.sources.sinks import table_exists, write_report, write_table
@@ -340,3 +341,15 @@ SELECT *,
        + 0.15 * coalesce(abs(avg_mean - 35) / 35, 2) AS score
 FROM g
 """
+
+TRACKING_LIST_SQL = f"""
+SELECT 'product' AS kind, product_id AS entity, search_keyword,
+       CAST(row_number() OVER (ORDER BY review_count_rank, product_id) AS INTEGER) AS position
+FROM keyword_winners
+UNION ALL
+SELECT 'ingredient', ingredient_name, search_keyword,
+       CAST(row_number() OVER (ORDER BY trend_rank) AS INTEGER)
+FROM ({INGREDIENT_TREND_COHORT_SQL})
+WHERE ingredient_name IS NOT NULL AND search_keyword IS NOT NULL AND trim(search_keyword) <> ''
+QUALIFY row_number() OVER (ORDER BY trend_rank) <= 100
+"""
