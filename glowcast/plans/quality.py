@@ -108,9 +108,30 @@ def quality_checks(m: Models, as_of: dt.date | None = None) -> list[tuple[str, s
     return checks
 
 
-def mart_quality_suite(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Every declared assertion with its failing-row count and pass/fail status."""
-    return qc.assertion_report(quality_checks(Models(spark, data_dir), as_of))
+# Model tables the assertions read, and the tables they are built from, in dependency order.
+CHECKED_MODELS = [
+    "products", "winners", "product_series", "ingredient_series", "velocity", "stability", "ranked",
+    "cohort", "pilot_products", "lookup", "aliases", "benefits", "tags", "bridge", "usage", "coverage",
+    "tag_coverage", "ingredient_cohort", "product_trends", "product_trends_wow", "ingredient_trends",
+    "ingredient_period_change", "ingredient_trends_wow", "tag_weekly", "tag_wow",
+    "ingredient_trends_by_tag", "dictionary",
+]
+
+
+def mart_quality_suite(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, target: str | None = None
+) -> DataFrame:
+    """Every declared assertion with its failing-row count and pass/fail status.
+
+    The checked marts are stored first (in ``target``, default a fresh run
+    folder), so the assertions scan stored tables and no mart is rebuilt
+    once per assertion.
+    """
+    from glowcast.plans.storage import store_models
+    from glowcast.session import run_folder
+
+    stored = store_models(Models(spark, data_dir), target or run_folder(spark, "checked_models"), CHECKED_MODELS)
+    return qc.assertion_report(quality_checks(stored, as_of))
 
 
 # Reference SQL (DuckDB dialect, raw tables registered as views by name) that

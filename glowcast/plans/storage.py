@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,13 +62,44 @@ def export_tables(
     return sinks.copy_tables(spark, names, open_table, destination)
 
 
-MART_NAMES = [
-    "products", "reviews", "winners", "product_series", "ingredient_series", "velocity", "stability",
-    "ranked", "cohort", "pilot_products", "lookup", "aliases", "benefits", "tags", "bridge", "usage",
-    "coverage", "tag_coverage", "ingredient_cohort", "title_matches", "product_trends",
-    "product_trends_wow", "ingredient_trends", "ingredient_period_change", "ingredient_trends_wow",
-    "tag_weekly", "tag_wow", "ingredient_trends_by_tag", "dictionary",
+# Model tables in dependency waves: a table reads only raw tables and tables
+# of earlier waves, so the tables of one wave can be built at the same time.
+MODEL_WAVES = [
+    ["products", "reviews", "winners", "product_series", "ingredient_series", "lookup", "velocity", "bridge"],
+    ["stability", "aliases", "benefits", "usage", "ingredient_period_change"],
+    ["ranked", "tags", "title_matches"],
+    ["cohort"],
+    ["pilot_products", "coverage", "tag_coverage"],
+    ["ingredient_cohort", "product_trends", "product_trends_wow", "dictionary"],
+    ["ingredient_trends", "ingredient_trends_wow"],
+    ["tag_weekly"],
+    ["tag_wow"],
+    ["ingredient_trends_by_tag"],
 ]
+MART_NAMES = [name for wave in MODEL_WAVES for name in wave]
+
+
+def store_models(models: Models, target: str, names: list[str] | None = None, threads: int = 4) -> Models:
+    """Write the named model tables under ``target``, wave by wave.
+
+    Each table is written and read back before the tables that use it are
+    built, so every later plan starts from stored tables instead of
+    recomputing its whole lineage. The tables of one wave run as concurrent
+    Spark jobs from ``threads`` driver threads. Returns the same ``Models``
+    with the stored tables in place of the lazy ones.
+    """
+    wanted = set(MART_NAMES if names is None else names)
+
+    def store(item: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
+        name, built = item
+        return name, sinks.materialize(built, os.path.join(target, name))
+
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        for wave in MODEL_WAVES:
+            plans = [(name, getattr(models, name)) for name in wave if name in wanted]
+            for name, stored in pool.map(store, plans):
+                models.__dict__[name] = stored
+    return models
 
 
 def build_models(
@@ -75,16 +107,10 @@ def build_models(
 ) -> DataFrame:
     """Build every model table in dependency order into ``target``, then run the assertions.
 
-    Each model is written and read back before the models that use it are
-    built, so every later plan starts from stored tables instead of
-    recomputing its whole lineage. Returns the assertion report.
+    Returns the assertion report, computed over the stored tables.
     """
     target = target or run_folder(spark, "models")
-    models = Models(spark, data_dir)
-    for name in MART_NAMES:
-        built = getattr(models, name)
-        stored = sinks.materialize(built, os.path.join(target, name))
-        models.__dict__[name] = stored
+    models = store_models(Models(spark, data_dir), target)
     return qc.assertion_report(quality_checks(models, as_of))
 
 
