@@ -77,6 +77,29 @@ def pending_summaries(
     return chosen
 
 
+def stale_summaries(summaries: DataFrame, stats: DataFrame, min_growth: float = 0.05) -> DataFrame:
+    """Summarized products whose texted reviews grew by ``min_growth`` or more since the summary.
+
+    The latest summary row of each product is compared with the current
+    review statistics; a summary of zero reviews is stale once any review
+    with text exists. Most new reviews first.
+    """
+    latest = summaries.groupBy("product_id").agg(
+        F.max_by(F.struct("summarized_at", "total_review_count"), F.col("summarized_at")).alias("s")
+    )
+    joined = latest.join(stats.select("product_id", "total_review_count"), "product_id")
+    then, now = F.coalesce(F.col("s.total_review_count"), F.lit(0)), F.col("total_review_count")
+    grown = now >= then * F.lit(1.0 + min_growth)
+    return joined.where(grown & (now > then)).select(
+        "product_id",
+        F.col("s.summarized_at").alias("summarized_at"),
+        then.alias("summary_review_count"),
+        now.alias("current_review_count"),
+        (now - then).alias("new_reviews"),
+        F.round(F.try_divide(now.cast("double"), then.cast("double")), 4).alias("growth_ratio"),
+    )
+
+
 def keyword_prompts(cohort: DataFrame, batch_size: int = 40) -> DataFrame:
     """One prompt per consecutive batch of ``batch_size`` cohort products in rank order."""
     batched = cohort.withColumn(

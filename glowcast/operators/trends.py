@@ -95,3 +95,19 @@ def tag_period_change(weekly: DataFrame) -> DataFrame:
         "tag_wow_search_interest_pct_change",
         pct_change("tag_wow_search_interest_delta", "tag_previous_avg_search_interest"),
     )
+
+
+def top_movers(changes: DataFrame, keys: list[str], k: int = 5) -> DataFrame:
+    """Per snapshot date, the ``k`` entities whose interest rose most from their previous week.
+
+    Rows without a previous value are skipped. Ties go to the smaller key.
+    The per-date limit runs as a window group limit, partly before the
+    shuffle, so each task ships at most ``k`` rows per date.
+    """
+    order = [F.col("wow_search_interest_delta").desc()] + [F.col(c).asc() for c in keys]
+    w = Window.partitionBy("snapshot_date").orderBy(*order)
+    return (
+        changes.where(F.col("wow_search_interest_delta").isNotNull())
+        .withColumn("mover_rank", F.row_number().over(w))
+        .where(F.col("mover_rank") <= k)
+    )

@@ -67,6 +67,16 @@ def product_trends_wow(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models(spark, data_dir).product_trends_wow
 
 
+def weekly_top_movers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per week, the ``k`` pilot products whose search interest rose most since their previous week."""
+    wow = Models(spark, data_dir).product_trends_wow
+    return tr.top_movers(wow, ["product_id"], k).select(
+        "snapshot_date", "mover_rank", "product_id", "product_name", "search_keyword",
+        "previous_search_interest", "current_search_interest", "wow_search_interest_delta",
+        "wow_search_interest_pct_change",
+    )
+
+
 # Reference SQL (DuckDB dialect, raw tables registered as views by name) that
 # states what the product trend jobs return; tests compare the jobs with it.
 
@@ -163,3 +173,13 @@ FROM ({PRODUCT_PERIOD_CHANGE_SQL}) c
 JOIN ({PILOT_PRODUCTS_SQL}) p ON c.product_id = p.product_id
 JOIN sig g ON c.product_id = g.product_id
 """
+
+WEEKLY_TOP_MOVERS_SQL = f"""
+SELECT snapshot_date, CAST(row_number() OVER w AS INTEGER) AS mover_rank, product_id, product_name,
+       search_keyword, previous_search_interest, current_search_interest, wow_search_interest_delta,
+       wow_search_interest_pct_change
+FROM ({PRODUCT_TRENDS_WOW_SQL})
+WHERE wow_search_interest_delta IS NOT NULL
+WINDOW w AS (PARTITION BY snapshot_date ORDER BY wow_search_interest_delta DESC, product_id)
+QUALIFY row_number() OVER w <= 5
+"""

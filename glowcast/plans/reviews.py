@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from glowcast.operators import reviews as rev
 from glowcast.operators import staging as stg
 from glowcast.operators.enrich import pending_summaries as pending
+from glowcast.operators.enrich import stale_summaries as stale
 from glowcast.plans.models import Models
 from glowcast.sources.tables import RawTables
 
@@ -99,6 +100,12 @@ def product_review_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_summaries(spark: SparkSession, data_dir: str, min_growth: float = 0.05) -> DataFrame:
+    """Summarized products whose texted reviews grew by ``min_growth`` since their latest summary."""
+    t = RawTables(spark, data_dir)
+    return stale(t.review_summaries, rev.text_review_stats(t.reviews, t.products), min_growth)
+
+
 # Reference SQL (DuckDB dialect, raw tables registered as views by name) that
 # states what the review jobs return; tests compare the jobs with it.
 # ``round(CAST(x AS DECIMAL(38, 12)), n)`` rounds half away from zero on the
@@ -234,3 +241,18 @@ PENDING_SUMMARIES_SQL = f"""
 SELECT * FROM ({TEXT_REVIEW_STATS_SQL})
 WHERE product_id NOT IN (SELECT product_id FROM review_summaries WHERE product_id IS NOT NULL)
 """
+
+STALE_SUMMARIES_SQL = f"""
+WITH latest AS (
+  SELECT product_id, arg_max(summarized_at, summarized_at) AS summarized_at,
+         arg_max(total_review_count, summarized_at) AS then_count
+  FROM review_summaries GROUP BY product_id
+),
+j AS (
+  SELECT l.product_id, l.summarized_at, coalesce(l.then_count, 0) AS t, s.total_review_count AS n
+  FROM latest l JOIN ({TEXT_REVIEW_STATS_SQL}) s ON l.product_id = s.product_id
+)
+SELECT product_id, summarized_at, t AS summary_review_count, n AS current_review_count,
+       n - t AS new_reviews, round(n / nullif(t, 0), 4) AS growth_ratio
+FROM j WHERE n > t AND n >= t * 1.05
+"""
