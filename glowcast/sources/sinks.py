@@ -8,7 +8,6 @@ result, and it never overwrites a folder while the same plan still reads it
 from __future__ import annotations
 
 import os
-import shutil
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -18,12 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
-def _local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -32,44 +25,37 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _reads_from(df: DataFrame, path: str) -> bool:
-    target = os.path.normpath(_local_path(path) or path)
-    for f in df.inputFiles():
-        local = _local_path(f) or f
-        if os.path.normpath(local).startswith(target + os.sep) or os.path.normpath(local) == target:
-            return True
-    return False
-
-
 def _restore_types(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this module created earlier in the same call."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def write_table(df: DataFrame, target: str, mode: str = "replace") -> DataFrame:
     """Replace (default) or append ``target`` with ``df``; return the target's rows.
 
-    An empty ``df`` leaves an existing target untouched in both modes.
+    The result is computed once: it is written to a new staging folder
+    while its rows are counted (``observe``), and only a non-empty result
+    is then copied into the target, so an empty result leaves an existing
+    target untouched in both modes. Staging also makes it safe to replace a
+    table the result itself reads from.
     """
     if mode not in ("replace", "append"):
         raise ValueError("mode must be 'replace' or 'append'")
     spark = df.sparkSession
-    exists = table_exists(spark, target)
-    if df.isEmpty():
-        if exists:
-            return _restore_types(spark.read.parquet(target), df.schema)
-        df.limit(0).write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
-    if mode == "append":
-        df.write.mode("append").parquet(target)
-    elif exists and _reads_from(df, target):
-        staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
-        df.write.parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(target)
-        local = _local_path(staging)
-        if local:
-            shutil.rmtree(local, ignore_errors=True)
-    else:
-        df.write.mode("overwrite").parquet(target)
+    staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    counted = Observation(f"write_{uuid.uuid4().hex}")
+    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
+    rows = int(counted.get["rows"])
+    if rows > 0 or not table_exists(spark, target):
+        staged = spark.read.parquet(staging)
+        staged.write.mode("overwrite" if mode == "replace" else "append").parquet(target)
+    _remove_own_folder(spark, staging)
     return _restore_types(spark.read.parquet(target), df.schema)
 
 
