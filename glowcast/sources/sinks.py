@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a readable Parquet table (checked on the file system first)."""
+    if not _path_exists(spark, path):
+        return False
     try:
         spark.read.parquet(path).schema
         return True
