@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from glowcast.functions.numeric import nan_to_null, round_half_up, safe_ratio
 from glowcast.functions.text import trim_space
 from glowcast.functions.vocabulary import SKINCARE_CATEGORY
-from glowcast.operators.ordering import global_offsets
 from glowcast.operators.staging import stage_products, stage_reviews
 
 
@@ -111,26 +110,28 @@ def stability_rank(stability: DataFrame, min_reviews: int = 500) -> DataFrame:
     """Keep products with ``min_reviews`` or more, then rank with gaps by
     rounded CV ascending (NULL first) and total reviews descending.
 
-    Ranks come from counting rows per distinct (CV, total) pair and summing
-    the counts of all earlier pairs, so no task holds every product.
+    A product's rank is 1 + the products with a smaller CV (NULL first) +
+    the products with the same CV and more reviews. The CV is rounded to
+    two places and cannot exceed the square root of the active months, so
+    there are at most a few thousand distinct CV values: their running
+    counts come from one small ordered window and are broadcast, and the
+    rank within a CV is a window partitioned by the CV. No task holds every
+    product and nothing is materialized eagerly.
     """
     kept = stability.where(F.col("total_reviews") >= min_reviews)
-    pairs = kept.groupBy("cv_monthly_reviews", "total_reviews").agg(F.count(F.lit(1)).alias("_n"))
-    ranked_pairs = global_offsets(
-        pairs,
-        [F.col("cv_monthly_reviews").asc_nulls_first(), F.col("total_reviews").desc()],
-        "_before",
-        weight=F.col("_n"),
-    ).select(
-        "cv_monthly_reviews",
-        "total_reviews",
-        (F.col("_before") + 1).cast("int").alias("stability_rank"),
+    cv = "cv_monthly_reviews"
+    before = Window.orderBy(F.col(cv).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        kept.groupBy(cv)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(F.col(cv).alias("_cv"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    )
+    within = Window.partitionBy(cv).orderBy(F.col("total_reviews").desc())
+    return (
+        kept.join(F.broadcast(offsets), kept[cv].eqNullSafe(offsets["_cv"]))
+        .withColumn("stability_rank", (F.col("_offset") + F.rank().over(within)).cast("int"))
+        .drop("_cv", "_offset")
     )
-    return kept.join(
-        ranked_pairs,
-        kept["cv_monthly_reviews"].eqNullSafe(ranked_pairs["cv_monthly_reviews"])
-        & (kept["total_reviews"] == ranked_pairs["total_reviews"]),
-    ).select(kept["*"], ranked_pairs["stability_rank"])
 
 
 COHORT_COLUMNS = [
