@@ -161,3 +161,38 @@ def test_merged_candidates_are_ranked_unique_and_at_most_three(spark, small_dir)
     )
     assert per_product.where("n > 3 OR n != d OR top != n").count() == 0
     assert merged.where("search_keyword = '' OR search_keyword IS NULL").count() == 0
+
+
+def _probe_keyword_list(products, min_reviews=500):
+    from test_text_rules import probe_form
+
+    rows = [
+        (r.reviews or 0, r.product_id, probe_form(r.brand_name, r.product_name))
+        for r in products.collect()
+        if r.primary_category == "Skincare" and (r.reviews or 0) >= min_reviews
+    ]
+    ordered, seen = [], set()
+    for _, _, keyword in sorted(rows, key=lambda x: (-x[0], x[1])):
+        if keyword and keyword not in seen:
+            ordered.append(keyword)
+            seen.add(keyword)
+    return ordered
+
+
+def test_product_probe_sample_top_half_and_reproducible_rest(spark, small_dir, odd_dir):
+    from glowcast.operators.anchors import product_probe_sample
+
+    for folder in (small_dir, odd_dir):
+        products = read_table(spark, folder, "products")
+        ordered = _probe_keyword_list(products)
+        for n in (3, len(ordered) + 3):
+            got = product_probe_sample(products, n=n, seed=42).collect()
+            if n == 3:
+                again = product_probe_sample(products, n=n, seed=42).collect()
+                assert sorted(map(tuple, got)) == sorted(map(tuple, again))
+            keywords = [r.search_keyword for r in got]
+            assert len(keywords) == len(set(keywords)) == min(n, len(ordered))
+            assert set(keywords) <= set(ordered)
+            if len(ordered) > n:
+                assert {r.search_keyword for r in got if r.is_top} == set(ordered[: n // 2])
+                assert {r.search_keyword for r in got if not r.is_top} <= set(ordered[n // 2:])
