@@ -19,7 +19,6 @@ from glowcast.functions.vocabulary import (
     ANCHOR_TARGET_MEAN,
     SKINCARE_CATEGORY,
 )
-from glowcast.operators.ordering import global_row_number
 from glowcast.operators.staging import stage_products
 
 METRICS = ["mean", "median", "cv", "zero_share", "low_share_le_5", "high_share_ge_90"]
@@ -101,7 +100,9 @@ def product_probe_sample(
 
     One product per keyword (the most reviewed). If ``n`` or fewer remain,
     all are returned; otherwise the first ``n // 2`` by reviews and
-    ``n - n // 2`` others ordered by a seeded hash of the keyword.
+    ``n - n // 2`` others ordered by a seeded hash of the keyword. Both picks
+    are distributed top-k selections, so the full list is never numbered
+    or gathered in one task.
     """
     reviews = F.coalesce(F.col("reviews"), F.lit(0))
     skin = stage_products(products, category).where(reviews >= min_reviews).select(
@@ -110,14 +111,16 @@ def product_probe_sample(
     first_per_keyword = skin.groupBy("search_keyword").agg(
         F.min_by(F.struct("_reviews", "product_id"), F.struct(-F.col("_reviews"), F.col("product_id"))).alias("p")
     ).select("search_keyword", F.col("p._reviews").alias("_reviews"), F.col("p.product_id").alias("product_id"))
-    order = [F.col("_reviews").desc(), F.col("product_id").asc()]
-    numbered = global_row_number(first_per_keyword, order, "_r")
     half = n // 2
-    top = numbered.where(F.col("_r") <= half).select("search_keyword", F.lit(True).alias("is_top"))
+    top = (
+        first_per_keyword.orderBy(F.col("_reviews").desc(), F.col("product_id").asc())
+        .limit(half)
+        .select("search_keyword")
+    )
     rest = (
-        numbered.where(F.col("_r") > half)
+        first_per_keyword.join(top, "search_keyword", "left_anti")
         .orderBy(F.xxhash64(F.lit(seed), F.col("search_keyword")), F.col("search_keyword"))
         .limit(n - half)
         .select("search_keyword", F.lit(False).alias("is_top"))
     )
-    return top.unionByName(rest)
+    return top.select("search_keyword", F.lit(True).alias("is_top")).unionByName(rest)
