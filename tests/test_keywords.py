@@ -196,3 +196,37 @@ def test_product_probe_sample_top_half_and_reproducible_rest(spark, small_dir, o
             if len(ordered) > n:
                 assert {r.search_keyword for r in got if r.is_top} == set(ordered[: n // 2])
                 assert {r.search_keyword for r in got if not r.is_top} <= set(ordered[n // 2:])
+
+
+def test_pick_winner_matches_plain_probe(spark, small_dir, odd_dir):
+    from glowcast.plans.keywords import pick_keyword_winner
+
+    for folder in (small_dir, odd_dir):
+        cands = read_table(spark, folder, "keyword_candidates").collect()
+        probes = read_table(spark, folder, "product_interest").collect()
+        latest = {}
+        for c in cands:
+            latest[c.product_id] = max(latest.get(c.product_id, c.generated_at), c.generated_at)
+        series = {}
+        for p in probes:
+            if p.product_id is not None and p.search_interest is not None:
+                series.setdefault((p.product_id, p.search_keyword), []).append(p.search_interest)
+        best = {}
+        for c in cands:
+            if c.generated_at != latest[c.product_id] or c.candidate_rank > 3:
+                continue
+            values = series.get((c.product_id, c.search_keyword), [])
+            avg = sum(values) / len(values) if values else 0.0
+            score = (avg, sum(v > 0 for v in values), float(max(values)) if values else 0.0, -c.candidate_rank)
+            if c.product_id not in best or score > best[c.product_id][0]:
+                best[c.product_id] = (score, c)
+        expected = {
+            pid: (c.search_keyword, c.candidate_rank, c.source, round(s[0], 9), s[1], s[2])
+            for pid, (s, c) in best.items()
+        }
+        got = {
+            r.product_id: (r.search_keyword, r.candidate_rank, r.candidate_source, round(r.probe_avg_interest, 9),
+                           r.probe_nonzero_weeks, r.probe_max_interest)
+            for r in pick_keyword_winner(spark, folder).collect()
+        }
+        assert got == expected
