@@ -83,6 +83,9 @@ COHORT_EXCLUDED_KEYS: list[str] = ["l(+)lacticacid"]
 # Default anchor keyword of product fetch batches.
 PRODUCT_ANCHOR = "face moisturizer"
 
+# Default anchor keyword of ingredient fetch batches.
+INGREDIENT_ANCHOR = "retinol"
+
 # Catalog category the product jobs keep.
 SKINCARE_CATEGORY = "Skincare"
 

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcast.functions.vocabulary import PRODUCT_ANCHOR
+from glowcast.functions.vocabulary import INGREDIENT_ANCHOR, PRODUCT_ANCHOR
 from glowcast.operators import anchors as anc
 from glowcast.operators import ingest as ig
 from glowcast.plans.ingredients import INGREDIENT_TREND_COHORT_SQL
@@ -147,6 +147,22 @@ def plan_fetch_batches(spark: SparkSession, data_dir: str, size: int = 4, anchor
     return ig.plan_fetch_batches(RawTables(spark, data_dir).keyword_winners, size, anchor)
 
 
+def plan_ingredient_fetch_batches(
+    spark: SparkSession, data_dir: str, size: int = 2, anchor: str | None = INGREDIENT_ANCHOR, limit: int = 100
+) -> DataFrame:
+    """Fetch batches of the ingredient tracking list: ``size`` keywords each, the anchor first.
+
+    Keywords come from the ingredient cohort in rank order (first ``limit``
+    usable rows); a keyword two ingredients share is fetched once.
+    """
+    m = Models(spark, data_dir)
+    tracked = ig.tracking_list(m.raw.keyword_winners, m.ingredient_cohort, ingredient_limit=limit)
+    keywords = tracked.where(F.col("kind") == "ingredient").select(
+        "search_keyword", F.col("position").cast("long").alias("review_count_rank")
+    )
+    return ig.plan_fetch_batches(keywords, size, anchor)
+
+
 def tracking_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products (chosen keywords) and cohort ingredients to fetch, in rank order."""
     m = Models(spark, data_dir)
@@ -353,3 +369,18 @@ FROM ({INGREDIENT_TREND_COHORT_SQL})
 WHERE ingredient_name IS NOT NULL AND search_keyword IS NOT NULL AND trim(search_keyword) <> ''
 QUALIFY row_number() OVER (ORDER BY trend_rank) <= 100
 """
+
+PLAN_INGREDIENT_FETCH_BATCHES_SQL = f"""
+WITH t AS (SELECT search_keyword, position FROM ({TRACKING_LIST_SQL}) WHERE kind = 'ingredient'),
+k AS (SELECT search_keyword, min(position) AS f FROM t GROUP BY 1),
+o AS (
+  SELECT search_keyword, row_number() OVER (ORDER BY f, search_keyword) - 1 AS i
+  FROM k WHERE search_keyword <> '{INGREDIENT_ANCHOR}'
+),
+b AS (
+  SELECT CAST(i // 2 + 1 AS BIGINT) AS batch_no, CAST(i % 2 + 1 AS INTEGER) AS position, search_keyword FROM o
+)
+SELECT * FROM b
+UNION ALL
+SELECT DISTINCT batch_no, CAST(0 AS INTEGER) AS position, '{INGREDIENT_ANCHOR}' AS search_keyword FROM b
+"""
