@@ -139,5 +139,4 @@ __all__ = [
     "read_csv",
     "read_table",
     "table_path",
-    "StringType",
 ]
