@@ -90,18 +90,17 @@ def ingredient_tags(aliases: DataFrame, benefits: DataFrame) -> DataFrame:
 def product_ingredient_bridge(products: DataFrame, category: str = SKINCARE_CATEGORY) -> DataFrame:
     """Distinct (ingredient key, product) pairs from in-category ingredient lists.
 
-    Lists split on comma-space only; tokens holding '[' are dropped.
+    Lists split on comma-space only; tokens holding '[' are dropped. The
+    catalog is keyed by product_id, so repeated keys can only come from one
+    product's own list; they are removed inside each row (``array_distinct``)
+    and the bridge needs no shuffle of its own.
     """
-    tokens = (
+    tokens = F.filter(F.split("ingredients", ", "), lambda t: (t != "") & ~t.contains("["))
+    keys = F.array_distinct(F.filter(F.transform(tokens, squash_key), lambda k: k != ""))
+    return (
         stage_products(products, category)
         .where(F.col("ingredients").isNotNull())
-        .select("product_id", F.explode(F.split("ingredients", ", ")).alias("token"))
-        .where((F.col("token") != "") & ~F.col("token").contains("["))
-    )
-    return (
-        tokens.select(squash_key("token").alias("ingredient_name"), "product_id")
-        .where(F.col("ingredient_name") != "")
-        .distinct()
+        .select(F.explode(keys).alias("ingredient_name"), "product_id")
     )
 
 
@@ -210,9 +209,9 @@ def title_alias_matches(products: DataFrame, aliases: DataFrame, min_len: int =
             F.lit(None).cast("string").alias("product_id"), "ingredient_name", "alias", "alias_source"
         ).limit(0)
     grams = _title_grams(titles, int(longest))
-    return grams.join(norm_aliases, "gram").select(
-        "product_id", "ingredient_name", "alias", "alias_source"
-    ).distinct()
+    # Grams are distinct per title and alias rows are distinct, so each
+    # (product, alias row) pair can match at most once: no distinct needed.
+    return grams.join(norm_aliases, "gram").select("product_id", "ingredient_name", "alias", "alias_source")
 
 
 def mention_pairs(bridge: DataFrame, lookup: DataFrame, matches: DataFrame) -> DataFrame:
