@@ -25,10 +25,12 @@ from glowcast.sources.tables import RawTables
 
 
 def conform_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed series rows from raw landed fetch rows: dates, lenient interest numbers and anchor flags."""
     return ig.conform_landing(RawTables(spark, data_dir).interest_landing)
 
 
 def merge_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One series row per week and keyword from landed batches, the earliest landed batch winning."""
     return ig.merge_landed_batches(ig.conform_landing(RawTables(spark, data_dir).interest_landing))
 
 
@@ -139,11 +141,13 @@ def resume_fetch_ingest(spark: SparkSession, data_dir: str, runs: int = 3) -> Da
 
 
 def pending_fetch_keywords(spark: SparkSession, data_dir: str, anchor: str | None = PRODUCT_ANCHOR) -> DataFrame:
+    """Chosen keywords still to fetch: not the anchor and not already landed."""
     t = RawTables(spark, data_dir)
     return ig.pending_fetch_keywords(t.keyword_winners, t.interest_landing, anchor)
 
 
 def plan_fetch_batches(spark: SparkSession, data_dir: str, size: int = 4, anchor: str | None = PRODUCT_ANCHOR) -> DataFrame:
+    """Numbered fetch batches of the chosen keywords in rank order, the anchor keyword first in each."""
     return ig.plan_fetch_batches(RawTables(spark, data_dir).keyword_winners, size, anchor)
 
 
@@ -172,20 +176,24 @@ def tracking_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpivot_wide_responses(
     spark: SparkSession, data_dir: str, anchor: str | None = PRODUCT_ANCHOR, drop_anchor: bool = False
 ) -> DataFrame:
+    """Long (batch, date, keyword, interest) rows from wide per-batch fetch responses, partial weeks kept."""
     conformed = ig.conform_landing(RawTables(spark, data_dir).interest_landing)
     return ig.unpivot_wide_responses(ig.wide_responses(conformed), anchor, drop_anchor)
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run totals of keyword generation, probing and series ingest as (metric, value) rows."""
     t = RawTables(spark, data_dir)
     return ig.ingest_audit(t.keyword_candidates, t.keyword_winners, t.product_interest)
 
 
 def anchor_chunk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of each anchor keyword's own weekly series in every landed fetch batch (empty when a batch lacks it)."""
     return anc.anchor_chunk_metrics(ig.conform_landing(RawTables(spark, data_dir).interest_landing))
 
 
 def anchor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per anchor keyword: chunk counts, averaged profile metrics and a weighted score (lower is better)."""
     return anc.anchor_scores(anchor_chunk_metrics(spark, data_dir))
 
 
@@ -213,6 +221,7 @@ def run_anchor_benchmark(landing: DataFrame, folder: str) -> DataFrame:
 
 
 def anchor_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole anchor study over landed batches, written as a CSV and text report; returns the scores, best first."""
     return run_anchor_benchmark(RawTables(spark, data_dir).interest_landing, run_folder(spark, "anchor_benchmark"))
 
 

@@ -21,30 +21,37 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comparable brand names: accents folded, white space trimmed and collapsed, lower case."""
     return kw.normalize_brands(_catalog(spark, data_dir))
 
 
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lower-case titles for keyword rules, without sizes, marketing words and trailing phrases."""
     return kw.clean_titles(_catalog(spark, data_dir))
 
 
 def normalize_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product title in keyword form: folded, lower case, symbols to spaces, '+' kept."""
     return kw.normalize_keywords(_catalog(spark, data_dir))
 
 
 def classify_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product type per product from the first matching title rule, else NULL."""
     return kw.classify_product_types(_catalog(spark, data_dir))
 
 
 def extract_hero_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first two distinctive words of each cleaned title."""
     return kw.extract_hero_words(_catalog(spark, data_dir))
 
 
 def rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three rule-built keyword candidates per product from brand, hero words and type."""
     return kw.rule_candidates(_catalog(spark, data_dir))
 
 
 def enforce_keyword_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored candidates with the mini and product-type-noun rules applied."""
     t = RawTables(spark, data_dir)
     return kw.enforce_keyword_rules(t.keyword_candidates, t.products)
 
@@ -77,6 +84,7 @@ def quarantined_keyword_replies(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model and rule keyword candidates merged per product, first occurrence winning, at most three."""
     t = RawTables(spark, data_dir)
     parsed, _ = kw.parse_keyword_replies(t.keyword_replies)
     return kw.merge_candidates(parsed, stg.stage_products(t.products))
@@ -91,6 +99,7 @@ def build_keyword_candidates(spark: SparkSession, data_dir: str, target: str) ->
 
 
 def generate_keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole candidate job for the pilot cohort, written as the candidates table."""
     return build_keyword_candidates(spark, data_dir, run_folder(spark, "keyword_candidates"))
 
 
@@ -100,18 +109,22 @@ def keyword_prompts(spark: SparkSession, data_dir: str, batch_size: int = 40) ->
 
 
 def stage_keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated keyword candidates with typed columns, nothing dropped."""
     return stg.stage_keyword_candidates(RawTables(spark, data_dir).keyword_candidates)
 
 
 def stage_keyword_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen keywords with a flag for whether probing found any search signal."""
     return stg.stage_keyword_winners(RawTables(spark, data_dir).keyword_winners)
 
 
 def candidates_for_top_products(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
+    """Every candidate row of the ``n`` best-ranked products (all products by default)."""
     return kw.candidates_for_top_products(RawTables(spark, data_dir).keyword_candidates, n)
 
 
 def probe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probed weekly-interest scores of each product's first three keyword candidates."""
     t = RawTables(spark, data_dir)
     return kw.probe_scores(t.keyword_candidates, t.product_interest)
 
@@ -127,14 +140,17 @@ def build_keyword_winners(spark: SparkSession, data_dir: str, target: str) -> Da
 
 
 def pick_keyword_winner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole probe job: the best-scoring keyword per product, written as the winners table."""
     return build_keyword_winners(spark, data_dir, run_folder(spark, "keyword_winners"))
 
 
 def first_keyword_winner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-probe mode: each product's first-ranked candidate wins, probe metrics left empty."""
     return kw.first_keyword_winner(RawTables(spark, data_dir).keyword_candidates)
 
 
 def product_probe_sample(spark: SparkSession, data_dir: str, n: int = 16, seed: int = 42) -> DataFrame:
+    """Probe keywords of heavily reviewed Skincare products: the top half plus a seeded draw."""
     return anc.product_probe_sample(_catalog(spark, data_dir), n=n, seed=seed)
 
 

@@ -24,6 +24,7 @@ def product_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_signal_flags(spark: SparkSession, data_dir: str, min_weeks: int = 13, peak: float = 90) -> DataFrame:
+    """Per product series row: active weeks, reliable and any-signal flags, and the weekly peak flag."""
     series = Models(spark, data_dir).product_series
     return tr.signal_flags(series, ["product_id"], min_weeks, peak).select(
         "date", "product_id", "active_weeks", "has_reliable_signal", "has_trends_signal", "is_weekly_peak"

@@ -13,11 +13,13 @@ from glowcast.plans.products import PRODUCT_SERIES_SQL
 
 
 def check_series_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated (date, product) and (date, ingredient) keys in the staged weekly series."""
     m = Models(spark, data_dir)
     return qc.check_series_grain(m.product_series, m.ingredient_series)
 
 
 def check_interest_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged series rows whose raw or normalized interest is out of range."""
     m = Models(spark, data_dir)
     return qc.check_interest_bounds(m.product_series, m.ingredient_series)
 
@@ -25,16 +27,19 @@ def check_interest_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_series_freshness(
     spark: SparkSession, data_dir: str, as_of: dt.date | None = None, days: int = 45
 ) -> DataFrame:
+    """Weekly series whose latest date is more than ``days`` before ``as_of``."""
     m = Models(spark, data_dir)
     return qc.check_freshness({"product": m.product_series, "ingredient": m.ingredient_series}, as_of, days)
 
 
 def check_winner_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen-keyword rows missing a product or a keyword."""
     winners = Models(spark, data_dir).raw.keyword_winners
     return qc.check_not_null(winners, ["product_id", "search_keyword"]).select("product_id", "search_keyword")
 
 
 def check_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated product ids among chosen keywords and stored summaries."""
     raw = Models(spark, data_dir).raw
     winners = qc.check_unique(raw.keyword_winners, "product_id").selectExpr(
         "'keyword_winners' AS table_name", "product_id AS value", "row_count"
@@ -46,6 +51,7 @@ def check_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_tag_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingredient tags whose type is neither purpose nor benefit."""
     tags = Models(spark, data_dir).tags
     return qc.check_accepted_values(tags, "tag_type", ["purpose", "benefit"]).select(
         "ingredient_name", "tag_name", "tag_type"

@@ -23,6 +23,7 @@ def stage_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_review_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored review summaries as a nine-column projection, repeats kept."""
     return stg.stage_review_summaries(RawTables(spark, data_dir).review_summaries)
 
 
