@@ -44,3 +44,31 @@ def test_keyword_normalization_laws(spark, texts):
         assert r.n == plain_normalize(r.t)
         assert r.nn == r.n
         assert re.fullmatch(r"(?:[a-z0-9+]+(?: [a-z0-9+]+)*)?", r.n)
+
+
+def test_half_counts_sum_to_total(spark, small_dir):
+    from glowcast.plans import reviews
+
+    stab = reviews.review_stability(spark, small_dir)
+    assert stab.where("first_half_reviews + second_half_reviews != total_reviews").count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    from glowcast.plans import ingest, keywords, reviews
+
+    jobs = [
+        lambda: reviews.stability_rank(spark, small_dir, min_reviews=30),
+        lambda: reviews.sample_reviews(spark, small_dir),
+        lambda: keywords.product_probe_sample(spark, small_dir),
+        lambda: ingest.plan_fetch_batches(spark, small_dir),
+    ]
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for partitions in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append([sorted(map(tuple, job().collect()), key=repr) for job in jobs])
+        assert all(results[0])
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
