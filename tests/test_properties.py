@@ -54,12 +54,14 @@ def test_half_counts_sum_to_total(spark, small_dir):
 
 
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
-    from glowcast.plans import ingest, keywords, reviews
+    from glowcast.operators.anchors import product_probe_sample
+    from glowcast.plans import ingest, reviews
+    from glowcast.sources.tables import read_table
 
     jobs = [
         lambda: reviews.stability_rank(spark, small_dir, min_reviews=30),
         lambda: reviews.sample_reviews(spark, small_dir),
-        lambda: keywords.product_probe_sample(spark, small_dir),
+        lambda: product_probe_sample(read_table(spark, small_dir, "products"), n=6, min_reviews=50),
         lambda: ingest.plan_fetch_batches(spark, small_dir),
     ]
     previous = spark.conf.get("spark.sql.shuffle.partitions")
