@@ -157,7 +157,12 @@ def pilot_cohort(ranked: DataFrame, n: int = 200) -> DataFrame:
 
 
 def has_text(c: Column) -> Column:
-    return c.isNotNull() & (trim_space(c) != "")
+    """Not NULL and not only white space.
+
+    An anchored match stops at the first visible character, so long review
+    texts are not rewritten just to be tested.
+    """
+    return c.isNotNull() & ~c.rlike(r"(?U)^\s*$")
 
 
 def text_review_stats(reviews: DataFrame, products: DataFrame, category: str = SKINCARE_CATEGORY) -> DataFrame:
