@@ -124,3 +124,17 @@ def test_scans_prune_columns_and_push_filters(spark, small_dir):
     assert "PushedFilters: [IsNotNull(primary_category), EqualTo(primary_category,Skincare)]" in plan
     stats = reviews.text_review_stats(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<product_id:string,product_name:string,brand_name:string,rating:bigint,review_text:string>" in stats
+
+
+def test_quality_suite_report_is_consistent(spark, small_dir):
+    from glowcast.plans.quality import mart_quality_suite
+
+    report = mart_quality_suite(spark, small_dir, as_of=dt.date(2026, 11, 15)).collect()
+    kinds = {r.assertion for r in report}
+    assert kinds == {"not_null", "unique", "accepted_values", "grain", "bounds", "freshness"}
+    for r in report:
+        assert r.status == ("pass" if r.failing_rows == 0 else "fail")
+    fresh = [r for r in report if r.assertion == "freshness"]
+    assert fresh and all(r.status == "pass" for r in fresh)
+    stale = mart_quality_suite(spark, small_dir, as_of=dt.date(2027, 3, 1)).where("assertion = 'freshness'")
+    assert stale.collect()[0].status == "fail"
