@@ -87,20 +87,27 @@ def ingredient_tags(aliases: DataFrame, benefits: DataFrame) -> DataFrame:
     return purpose.unionByName(benefit)
 
 
-def product_ingredient_bridge(products: DataFrame, category: str = SKINCARE_CATEGORY) -> DataFrame:
-    """Distinct (ingredient key, product) pairs from in-category ingredient lists.
+def product_ingredient_keys(products: DataFrame, category: str = SKINCARE_CATEGORY) -> DataFrame:
+    """Per in-category product with an ingredient list: its distinct ingredient keys, as an array.
 
     Lists split on comma-space only; tokens holding '[' are dropped. The
     catalog is keyed by product_id, so repeated keys can only come from one
     product's own list; they are removed inside each row (``array_distinct``)
-    and the bridge needs no shuffle of its own.
+    with no shuffle.
     """
     tokens = F.filter(F.split("ingredients", ", "), lambda t: (t != "") & ~t.contains("["))
     keys = F.array_distinct(F.filter(F.transform(tokens, squash_key), lambda k: k != ""))
     return (
         stage_products(products, category)
         .where(F.col("ingredients").isNotNull())
-        .select(F.explode(keys).alias("ingredient_name"), "product_id")
+        .select("product_id", keys.alias("ingredient_keys"))
+    )
+
+
+def product_ingredient_bridge(products: DataFrame, category: str = SKINCARE_CATEGORY) -> DataFrame:
+    """Distinct (ingredient key, product) pairs from in-category ingredient lists."""
+    return product_ingredient_keys(products, category).select(
+        F.explode("ingredient_keys").alias("ingredient_name"), "product_id"
     )
 
 
@@ -124,11 +131,15 @@ def ingredient_trend_candidates(usage: DataFrame) -> DataFrame:
     return usage.select("ingredient_name", "product_count", F.row_number().over(order).alias("trend_rank"))
 
 
-def ingredient_review_sentiment_base(reviews: DataFrame, bridge: DataFrame) -> DataFrame:
+def ingredient_review_sentiment_base(reviews: DataFrame, ingredient_keys: DataFrame) -> DataFrame:
     """Rated-review sentiment per ingredient, every review credited to each ingredient.
 
-    Sums and counts are taken per product first, then per ingredient, which
-    equals aggregating the review-by-ingredient product without building it.
+    Sums and counts are taken per product first and joined to each
+    product's array of ingredient keys (``product_ingredient_keys``), one
+    row per product; only then is the array exploded and summed per
+    ingredient. This equals aggregating the review-by-ingredient product
+    without building it, and the join shuffles one row per product rather
+    than one per (product, ingredient) pair.
     """
     rec = nan_to_null("is_recommended")
     per_product = stage_reviews(reviews).groupBy("product_id").agg(
@@ -140,7 +151,8 @@ def ingredient_review_sentiment_base(reviews: DataFrame, bridge: DataFrame) -> D
         F.count_if(F.col("rating") <= 2).alias("neg"),
     )
     per_ingredient = (
-        per_product.join(bridge, "product_id")
+        per_product.join(ingredient_keys, "product_id")
+        .select(F.explode("ingredient_keys").alias("ingredient_name"), "n", "rating_sum", "rec_sum", "rec_n", "pos", "neg")
         .groupBy("ingredient_name")
         .agg(
             F.sum("n").alias("review_count"),

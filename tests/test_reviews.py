@@ -60,25 +60,26 @@ def test_stability_rank_gaps_and_null_first(spark):
 def test_sentiment_worked_example(spark):
     rows = [("P1", 5, 1.0), ("P1", 4, 1.0), ("P1", 3, None), ("P1", 2, 0.0), ("P1", None, 1.0), ("P1", 4, float("nan"))]
     reviews = _reviews(spark, [(p, r, rec, dt.date(2024, 1, 1)) for p, r, rec in rows[:5]])
-    bridge = ing.product_ingredient_bridge(_products(spark, ["P1"], "Water, Oat Extract"))
-    out = {r.ingredient_name: r for r in ing.ingredient_review_sentiment_base(reviews, bridge).collect()}
+    keys = ing.product_ingredient_keys(_products(spark, ["P1"], "Water, Oat Extract"))
+    out = {r.ingredient_name: r for r in ing.ingredient_review_sentiment_base(reviews, keys).collect()}
     r = out["oatextract"]
     assert (r.review_count, r.avg_rating, r.recommend_rate, r.positive_reviews, r.negative_reviews,
             r.avg_sentiment_score) == (4, 3.5, 0.67, 2, 1, 0.25)
     nan_row = _reviews(spark, [("P1", 4, float("nan"), dt.date(2024, 1, 1))])
-    nan_out = ing.ingredient_review_sentiment_base(nan_row, bridge).collect()[0]
+    nan_out = ing.ingredient_review_sentiment_base(nan_row, keys).collect()[0]
     assert nan_out.recommend_rate is None
 
 
 def test_sentiment_equals_plain_join(spark, small_dir):
     reviews = read_table(spark, small_dir, "reviews")
-    bridge = ing.product_ingredient_bridge(read_table(spark, small_dir, "products"))
+    products = read_table(spark, small_dir, "products")
+    bridge = ing.product_ingredient_bridge(products)
     plain = (
         reviews.where(F.col("rating").isNotNull()).join(bridge, "product_id")
         .groupBy("ingredient_name")
         .agg(F.count("*").alias("n"), F.sum("rating").alias("s"), F.count_if(F.col("rating") >= 4).alias("pos"))
     )
-    fast = ing.ingredient_review_sentiment_base(reviews, bridge)
+    fast = ing.ingredient_review_sentiment_base(reviews, ing.product_ingredient_keys(products))
     joined = plain.join(fast, "ingredient_name", "full_outer")
     assert joined.where(
         "review_count IS NULL OR n IS NULL OR n != review_count OR pos != positive_reviews "
