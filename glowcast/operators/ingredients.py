@@ -268,13 +268,22 @@ def _flag_products(bridge_like: DataFrame, pilot_ids: DataFrame, tracked_ids: Da
 
 
 def ingredient_coverage(
-    lookup: DataFrame, bridge: DataFrame, pilot_ids: DataFrame, series: DataFrame
+    lookup: DataFrame, ingredient_keys: DataFrame, pilot_ids: DataFrame, series: DataFrame
 ) -> DataFrame:
-    """Per glossary key: the glossary's count and distinct pilot / tracked products using it."""
-    flagged = _flag_products(bridge, pilot_ids, series)
-    counts = flagged.groupBy("ingredient_name").agg(
-        F.count_if(F.col("_pilot")).alias("pilot_product_count"),
-        F.count_if(F.col("_tracked")).alias("trends_tracked_product_count"),
+    """Per glossary key: the glossary's count and distinct pilot / tracked products using it.
+
+    Products are flagged first, one row per product with its array of
+    ingredient keys (``product_ingredient_keys``); the array is exploded
+    only for the per-ingredient counts, which combine map-side.
+    """
+    flagged = _flag_products(ingredient_keys, pilot_ids, series)
+    counts = (
+        flagged.select(F.explode("ingredient_keys").alias("ingredient_name"), "_pilot", "_tracked")
+        .groupBy("ingredient_name")
+        .agg(
+            F.count_if(F.col("_pilot")).alias("pilot_product_count"),
+            F.count_if(F.col("_tracked")).alias("trends_tracked_product_count"),
+        )
     )
     return lookup.select("ingredient_name", "product_count").join(counts, "ingredient_name", "left").select(
         "ingredient_name",
@@ -284,11 +293,18 @@ def ingredient_coverage(
     )
 
 
-def tag_coverage(tags: DataFrame, bridge: DataFrame, pilot_ids: DataFrame, series: DataFrame) -> DataFrame:
-    """Per (tag, type): distinct catalog, pilot and tracked products with a tagged ingredient."""
-    tagged = tags.join(bridge, "ingredient_name").select("tag_name", "tag_type", "product_id").distinct()
-    flagged = _flag_products(tagged, pilot_ids, series)
-    return flagged.groupBy("tag_name", "tag_type").agg(
+def tag_coverage(tags: DataFrame, ingredient_keys: DataFrame, pilot_ids: DataFrame, series: DataFrame) -> DataFrame:
+    """Per (tag, type): distinct catalog, pilot and tracked products with a tagged ingredient.
+
+    Products are flagged once per product before their ingredient keys are
+    exploded and matched to the (glossary-sized) tag list; a product whose
+    ingredients share a tag counts once.
+    """
+    flagged = _flag_products(ingredient_keys, pilot_ids, series).select(
+        F.explode("ingredient_keys").alias("ingredient_name"), "product_id", "_pilot", "_tracked"
+    )
+    tagged = flagged.join(tags, "ingredient_name").select("tag_name", "tag_type", "product_id", "_pilot", "_tracked")
+    return tagged.distinct().groupBy("tag_name", "tag_type").agg(
         F.count(F.lit(1)).alias("catalog_product_count"),
         F.count_if(F.col("_pilot")).alias("pilot_product_count"),
         F.count_if(F.col("_tracked")).alias("trends_tracked_product_count"),
