@@ -138,3 +138,26 @@ def test_quality_suite_report_is_consistent(spark, small_dir):
     assert fresh and all(r.status == "pass" for r in fresh)
     stale = mart_quality_suite(spark, small_dir, as_of=dt.date(2027, 3, 1)).where("assertion = 'freshness'")
     assert stale.collect()[0].status == "fail"
+
+
+def test_raw_tables_fail_on_missing_or_mistyped_columns(spark):
+    from glowcast.sources.tables import SchemaMismatch, load_raw_tables
+
+    folder = run_folder(spark, "raw-schema-test")
+    # Made-up catalog rows for this test: one copy drops a column, one stores a number as text.
+    good = spark.createDataFrame(
+        [("P1", "Oat Balm", "Skincare", "Face", "Acme", 12, "1 oz", "Water, Oat", 10.0)],
+        "product_id string, product_name string, primary_category string, secondary_category string, "
+        "brand_name string, reviews int, size string, ingredients string, price_usd double",
+    )
+    good.withColumn("extra", F.lit(1)).write.parquet(os.path.join(folder, "ok", "products.parquet"))
+    good.drop("size").write.parquet(os.path.join(folder, "missing", "products.parquet"))
+    good.withColumn("reviews", F.col("reviews").cast("string")).write.parquet(
+        os.path.join(folder, "mistyped", "products.parquet")
+    )
+    counted = load_raw_tables(spark, os.path.join(folder, "ok"), ["products"]).collect()
+    assert [(r.table_name, r.rows) for r in counted] == [("products", 1)]
+    assert read_table(spark, os.path.join(folder, "ok"), "products").columns[-1] == "price_usd"
+    for case in ("missing", "mistyped"):
+        with pytest.raises(SchemaMismatch, match="products"):
+            load_raw_tables(spark, os.path.join(folder, case), ["products"])
