@@ -161,3 +161,36 @@ def test_raw_tables_fail_on_missing_or_mistyped_columns(spark):
     for case in ("missing", "mistyped"):
         with pytest.raises(SchemaMismatch, match="products"):
             load_raw_tables(spark, os.path.join(folder, case), ["products"])
+
+
+def test_csv_reader_round_trip_with_quoted_multiline_fields(spark):
+    from glowcast.sources.schemas import INGREDIENT_SEED
+    from glowcast.sources.tables import read_csv
+
+    # Made-up glossary rows for this test, with commas, quotes and a line break inside fields.
+    rows = [
+        ("Niacinamide", 12, "Brightening, Soothing", "Vitamin B3", 'A "vitamin".\nSecond line.'),
+        ("1,2-Hexanediol", 3, None, "", "Solvent"),
+    ]
+    df = spark.createDataFrame(rows, INGREDIENT_SEED)
+    path = run_folder(spark, "seed-csv")
+    df.write.option("header", True).option("escape", '"').csv(path)
+    back = read_csv(spark, path, INGREDIENT_SEED)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(
+        [tuple(None if v == "" else v for v in r) for r in rows], key=repr
+    )
+
+
+def test_anchor_report_files(spark, small_dir):
+    from glowcast.plans.ingest import run_anchor_benchmark
+
+    folder = run_folder(spark, "anchor-report")
+    scores = run_anchor_benchmark(read_table(spark, small_dir, "interest_landing"), folder).collect()
+    metrics = spark.read.option("header", True).csv(os.path.join(folder, "chunk_metrics"))
+    written = spark.read.option("header", True).csv(os.path.join(folder, "scores"))
+    keywords = spark.read.text(os.path.join(folder, "probe_keywords"))
+    assert written.count() == len(scores) and "score" in written.columns
+    assert metrics.columns[:2] == ["anchor", "chunk"] and metrics.count() > 0
+    landed = read_table(spark, small_dir, "interest_landing")
+    assert keywords.count() == landed.where("lower(trim(is_anchor)) NOT IN ('true', '1')").select(
+        "search_keyword").distinct().count()
