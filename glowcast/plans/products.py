@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from glowcast.operators import quality as qc
+from glowcast.operators import staging as stg
 from glowcast.operators import trends as tr
 from glowcast.plans.reviews import PILOT_PRODUCT_COHORT_SQL
 from glowcast.plans.models import Models
 from glowcast.session import run_folder
 from glowcast.sources.sinks import materialize
+from glowcast.sources.tables import RawTables
 
 
 def product_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,11 @@ def product_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models(spark, data_dir).product_series
 
 
+def stage_product_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly product interest without anchor rows; rows of keywords no product uses keep a NULL id."""
+    return stg.stage_product_interest(RawTables(spark, data_dir).product_interest)
+
+
 def product_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change from each product's previous observed week."""
     series = Models(spark, data_dir).product_series
@@ -89,6 +96,12 @@ FROM product_interest
 WHERE is_anchor IS NOT TRUE AND product_id IS NOT NULL
 """
 
+STAGE_PRODUCT_INTEREST_SQL = """
+SELECT date, product_id, search_keyword, search_interest
+FROM product_interest
+WHERE is_anchor IS NOT TRUE
+"""
+
 PRODUCT_PERIOD_CHANGE_SQL = f"""
 SELECT product_id, date AS snapshot_date,
        lag(date) OVER w AS previous_snapshot_date,
