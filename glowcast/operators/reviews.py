@@ -102,7 +102,11 @@ def review_stability(monthly: DataFrame) -> DataFrame:
         ),
         round_half_up(recent_avg, 1).alias("avg_reviews_recent_12m"),
         round_half_up(prior_avg, 1).alias("avg_reviews_prior_12m"),
-        round_half_up(safe_ratio(recent_avg, prior_avg), 2).alias("recent_vs_prior_year_ratio"),
+        # (recent_sum / recent_months) / (prior_sum / prior_months) as one division of exact
+        # integers, so a ratio such as 27/40 rounds from 0.675 rather than from 0.67499...
+        round_half_up(
+            safe_ratio(F.col("_recent_sum") * F.col("_prior_cnt"), F.col("_recent_cnt") * F.col("_prior_sum")), 2
+        ).alias("recent_vs_prior_year_ratio"),
     )
 
 
