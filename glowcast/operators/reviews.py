@@ -40,6 +40,9 @@ def review_velocity(reviews: DataFrame, products: DataFrame, category: str = SKI
     )
 
 
+_EXACT = "decimal(38,0)"
+
+
 def review_stability(monthly: DataFrame) -> DataFrame:
     """Lifetime volume, variation, half growth and year-over-year ratio per product.
 
@@ -70,7 +73,7 @@ def review_stability(monthly: DataFrame) -> DataFrame:
         F.max(m).alias("last_review_month"),
         F.count(F.lit(1)).alias("active_months"),
         F.sum(n).alias("total_reviews"),
-        F.sum(n * n).alias("_sum_sq"),
+        F.sum(n.cast(_EXACT) * n.cast(_EXACT)).alias("_sum_sq"),
         F.coalesce(F.sum(F.when(m < F.col("_mid"), n)), F.lit(0)).alias("first_half_reviews"),
         F.coalesce(F.sum(F.when(m >= F.col("_mid"), n)), F.lit(0)).alias("second_half_reviews"),
         F.sum(F.when(recent, n)).alias("_recent_sum"),
@@ -80,9 +83,19 @@ def review_stability(monthly: DataFrame) -> DataFrame:
     )
     k, total = F.col("active_months"), F.col("total_reviews")
     mean = total / k
-    # sample variance = (k * sum(n^2) - sum(n)^2) / (k * (k - 1)), exact in integers
-    spread = (k * F.col("_sum_sq") - total * total).cast("double")
-    variance = F.when(k > 1, spread / (k * (k - 1)).cast("double"))
+    # cv^2 = sample variance / mean^2 = (k * sum(n^2) - sum(n)^2) * k / ((k - 1) * sum(n)^2).
+    # The sums are exact 38-digit decimals (a product holding a third of a very large review
+    # table would overflow 64-bit integers here), and the cv is one square root of one ratio.
+    k_exact, total_exact = k.cast(_EXACT), total.cast(_EXACT)
+    spread = k_exact * F.col("_sum_sq") - total_exact * total_exact
+    cv = F.when(
+        k > 1,
+        F.sqrt(
+            F.try_divide(
+                (spread * k_exact).cast("double"), ((k_exact - 1) * total_exact * total_exact).cast("double")
+            )
+        ),
+    )
     recent_avg = safe_ratio(F.col("_recent_sum"), F.col("_recent_cnt"))
     prior_avg = safe_ratio(F.col("_prior_sum"), F.col("_prior_cnt"))
     return agg.select(
@@ -94,7 +107,7 @@ def review_stability(monthly: DataFrame) -> DataFrame:
         "active_months",
         "total_reviews",
         round_half_up(mean, 1).alias("avg_monthly_reviews"),
-        round_half_up(safe_ratio(F.sqrt(variance), mean), 2).alias("cv_monthly_reviews"),
+        round_half_up(cv, 2).alias("cv_monthly_reviews"),
         F.col("first_half_reviews").cast("long").alias("first_half_reviews"),
         F.col("second_half_reviews").cast("long").alias("second_half_reviews"),
         round_half_up(safe_ratio(F.col("second_half_reviews"), F.col("first_half_reviews")), 2).alias(

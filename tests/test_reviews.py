@@ -133,3 +133,17 @@ def test_pending_summaries_limit_before_skip(spark, limit, expected):
     assert got == expected
     named = enr.pending_summaries(stats, done, max_products=1, product_id="B").collect()
     assert [r.product_id for r in named] == ["B"]
+
+
+def test_stability_survives_huge_monthly_counts(spark):
+    import statistics
+
+    counts = [3_000_000_000, 3_500_000_000, 2_900_000_000, 4_100_000_000]
+    monthly = spark.createDataFrame(
+        [("P1", dt.date(2024, i + 1, 1), "n", "b", c) for i, c in enumerate(counts)],
+        "product_id string, review_month date, product_name string, brand_name string, review_count long",
+    )
+    s = rev.review_stability(monthly).collect()[0]
+    assert s.total_reviews == sum(counts)
+    expected = statistics.stdev(counts) / statistics.mean(counts)
+    assert s.cv_monthly_reviews == round(expected, 2)
