@@ -11,12 +11,12 @@ import sys
 import tempfile
 
 import pytest
+from pyspark.sql import SparkSession
 
+# The tests import their helper modules and the package by plain name.
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from pyspark.sql import SparkSession  # noqa: E402
-
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
