@@ -158,3 +158,17 @@ def test_plan_fetch_batches_anchor_first(spark):
     ]
     solo = ig.plan_fetch_batches(winners, anchor=None).orderBy("batch_no").collect()
     assert [(r.batch_no, r.position) for r in solo][:2] == [(1, 1), (2, 1)]
+
+
+def test_stream_picks_up_new_landings_after_restart(spark, small_dir):
+    landing = read_table(spark, small_dir, "interest_landing")
+    cut = landing.approxQuantile("batch_id", [0.5], 0.0)[0]
+    folder = run_folder(spark, "stream-two-files")
+    landed = os.path.join(folder, "landing")
+    landing.where(F.col("batch_id") <= cut).write.mode("append").parquet(landed)
+    first = _sorted(drain_landing(spark, landed, os.path.join(folder, "state")))
+    early = _sorted(ig.merge_landed_batches(ig.conform_landing(landing.where(F.col("batch_id") <= cut))))
+    assert first == early
+    landing.where(F.col("batch_id") > cut).write.mode("append").parquet(landed)
+    both = _sorted(drain_landing(spark, landed, os.path.join(folder, "state")))
+    assert both == _sorted(ig.merge_landed_batches(ig.conform_landing(landing)))
