@@ -15,8 +15,8 @@ import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
 
-_ODD = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_ODD, -1, 1 << 64)
+ODD = 0x9E3779B97F4A7C15 | 1
+INVERSE = pow(ODD, -1, 1 << 64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
@@ -32,7 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(ODD))
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -71,12 +71,12 @@ def words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     after[:-1] |= space[1:]
     starts, ends = np.flatnonzero(~space & before), np.flatnonzero(~space & after) + 1
 
-    powers = np.full(len(data), _ODD, dtype=np.uint64)
+    powers = np.full(len(data), ODD, dtype=np.uint64)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers, out=sums[1:])
-    undo = np.full(len(data), _INVERSE, dtype=np.uint64)
+    np.cumsum(BYTE_VALUES[data] * powers, out=sums[1:])
+    undo = np.full(len(data), INVERSE, dtype=np.uint64)
     undo[0] = 1
     np.multiply.accumulate(undo, out=undo)
     return mix((sums[ends] - sums[starts]) * undo[starts]), np.searchsorted(starts, offsets)
@@ -86,7 +86,7 @@ def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of the ``n`` words that begin at each word; the last ``n - 1`` entries run past the end and mean nothing."""
     out = np.full(len(hashes), n, dtype=np.uint64)
     for i in range(min(n, len(hashes))):
-        out[: len(hashes) - i] = mix(out[: len(hashes) - i] * np.uint64(_ODD) + hashes[i:])
+        out[: len(hashes) - i] = mix(out[: len(hashes) - i] * np.uint64(ODD) + hashes[i:])
     return out
 
 
