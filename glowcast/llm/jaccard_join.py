@@ -32,6 +32,10 @@ from glowcast.llm.scratch import stored
 
 #: Cost model: chance that a shingle of one set is in an unrelated one, and index entries one comparison is worth.
 SHARED, COMPARISON = 0.2, 20.0
+#: Counters for how common a shingle is; they only order shingles, so that sharing one costs time and no link.
+BINS = 1 << 17
+#: Columns that hold, for 256 classes of shingles, whether a set has an odd number of them.
+PARITY = ("odd0", "odd1", "odd2", "odd3")
 
 
 def size_bands(largest: int, share: tuple[int, int]) -> np.ndarray:
@@ -131,6 +135,43 @@ def _linked(a: Column, b: Column, share: tuple[int, int]) -> Column:
     return common * sum(share) >= share[0] * (F.size(a) + F.size(b))
 
 
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """About how many sets hold an item: counts by hash, ``BINS`` in all."""
+    counts = sets.select(F.explode("items").alias("item")).groupBy(F.pmod("item", F.lit(BINS)).alias("bin")).count().toArrow()
+    out = np.zeros(BINS, dtype=np.int64)
+    out[counts["bin"].to_numpy()] = counts["count"].to_numpy()
+    return out
+
+
+def _comparison(frequencies: np.ndarray, share: tuple[int, int]):
+    """Compare sets with their hub; also give each set's prefix, in the hub's order of items.
+
+    Items that the hub lacks come first, and rare ones before common ones: copies
+    of one text differ by few items and rarely by the same, and a passage that
+    many texts share stays out of their prefixes.
+    """
+    num, den = share
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked, sizes, prefixes, parities = [], [], [], []
+            for i in range(batch.num_rows):
+                items, hub = (np.sort(batch.column(c)[i].values.to_numpy()) for c in ("items", "hub_items"))
+                shared = hub[np.minimum(np.searchsorted(hub, items), len(hub) - 1)] == items
+                linked.append(int(shared.sum()) * (num + den) >= num * (len(items) + len(hub)))
+                order = np.lexsort((items, frequencies[items % BINS], shared))
+                prefixes.append(items[order[: len(items) - -(-len(items) * num // den) + 1]])
+                sizes.append(len(items))
+                odd = np.bincount((mix(items.view(np.uint64)) >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+                parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+            offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*prefixes, np.zeros(0, np.int64)])))
+            bits = [pa.array([p[k] for p in parities], pa.int64()) for k in range(len(PARITY))]
+            yield pa.record_batch([batch.column("set_id"), batch.column("hub"), pa.array(sizes, pa.int32()), pa.array(linked, pa.bool_()), lists, *bits], names=["set_id", "hub", "size", "linked", "prefix", *PARITY])
+
+    return compare
+
+
 def similar_documents(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80, 100)) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
@@ -148,17 +189,9 @@ def similar_documents(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80,
     wanted = sketches.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(named, "set_id", "left_semi")
     sets = stored(_sets(docs, wanted, n), "sets")
 
-    num, den = share
     hubs = sets.select(F.col("set_id").alias("hub"), F.col("items").alias("hub_items"))
-    prefix = F.size("items") - F.ceil(F.size("items") * num / den) + 1
-    # Shingles that the hub lacks come first: copies of one text differ by few of them and rarely by the same.
-    ordered = F.concat(F.array_sort(F.array_except("items", "hub_items")), F.array_sort(F.array_intersect("items", "hub_items")))
-    compared = stored(
-        pairs.join(sets, "set_id").join(hubs, "hub").select(
-            "set_id", "hub", F.size("items").alias("size"), _linked(F.col("items"), F.col("hub_items"), share).alias("linked"), F.slice(ordered, F.lit(1), prefix.cast("int")).alias("prefix")
-        ),
-        "compared",
-    )
+    met = pairs.join(sets, "set_id").join(hubs, "hub").select("set_id", "hub", "items", "hub_items")
+    compared = stored(met.mapInArrow(_comparison(_frequencies(sets), share), "set_id long, hub long, size int, linked boolean, prefix array<long>, " + ", ".join(f"{p} long" for p in PARITY)), "compared")
     links = compared.where("linked").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
     roots = connected_components(links)
 
@@ -177,14 +210,17 @@ def _pairs_between_components(compared: DataFrame, roots: DataFrame, share: tupl
     """Pairs ``(a, b)`` that met at one hub, are still apart and may reach the threshold.
 
     Two sets that reach it share a shingle within their prefixes, in any common
-    order of shingles. The place of the first shared one bounds the overlap.
+    order of shingles. The place of the first shared one bounds the overlap, and
+    each class whose parity differs holds a shingle that only one of the two has.
     """
     roots = roots.withColumnRenamed("node", "set_id")
     placed = compared.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     split = placed.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("hub")
-    keys = placed.join(split, "hub", "left_semi").select("hub", "set_id", "root", "size", F.posexplode("prefix").alias("place", "item"))
+    keys = placed.join(split, "hub", "left_semi").select("hub", "set_id", "root", "size", *PARITY, F.posexplode("prefix").alias("place", "item"))
     a, b = keys.alias("x"), keys.alias("y")
     num, both = share[0], sum(share)
+    apart = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITY), F.lit(0))
+    near = apart * both <= (share[1] - num) * (F.col("x.size") + F.col("y.size"))
     reachable = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) * both >= num * (F.col("x.size") + F.col("y.size"))
     met = (F.col("x.hub") == F.col("y.hub")) & (F.col("x.item") == F.col("y.item")) & (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.root") != F.col("y.root"))
-    return a.join(b, met & reachable).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+    return a.join(b, met & reachable & near).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
