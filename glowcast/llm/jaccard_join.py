@@ -31,7 +31,7 @@ from glowcast.llm.grams import mix, shingle_sets, slices
 from glowcast.llm.scratch import stored
 
 #: Cost model: chance that a shingle of one set is in an unrelated one, and index entries one comparison is worth.
-SHARED, COMPARISON = 0.2, 20.0
+SHARED, COMPARISON = 0.02, 20.0
 #: Counters for how common a shingle is; they only order shingles, so that sharing one costs time and no link.
 BINS = 1 << 17
 #: Columns that hold, for 256 classes of shingles, whether a set has an odd number of them.
@@ -181,13 +181,14 @@ def similar_documents(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80,
     a component unless its component has no other. Repeated rows stay repeated.
     """
     sketches = stored(_sketches(docs, n, share), "sketches")
-    entries = sketches.select("set_id", F.explode("entries").alias("entry"))
-    crowded = entries.groupBy("entry").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
+    # Copies of one set count once from here on, so a large group of them fills no task.
+    firsts = sketches.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    entries = sketches.join(firsts, ["set_id", "doc_id"], "left_semi").select("set_id", F.explode("entries").alias("entry")).repartition("entry")
+    crowded = entries.groupBy("entry").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("entry", "hub")
     pairs = stored(entries.join(crowded, "entry").where("set_id != hub").select("set_id", "hub").distinct(), "pairs")
 
     named = pairs.select("set_id").union(pairs.select("hub")).distinct()
-    wanted = sketches.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(named, "set_id", "left_semi")
-    sets = stored(_sets(docs, wanted, n), "sets")
+    sets = stored(_sets(docs, firsts.join(named, "set_id", "left_semi"), n), "sets")
 
     hubs = sets.select(F.col("set_id").alias("hub"), F.col("items").alias("hub_items"))
     met = pairs.join(sets, "set_id").join(hubs, "hub").select("set_id", "hub", "items", "hub_items")

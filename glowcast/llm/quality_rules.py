@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
-BLANK = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,10 +31,6 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.length(F.translate(text, characters, ""))
-
-
 def _repeated_windows(words: Column, n: int = 3) -> Column:
     """Words inside n-word windows that occur at least twice in the text, first occurrence included."""
 
@@ -58,20 +53,21 @@ def _repeated_windows(words: Column, n: int = 3) -> Column:
 def text_counts(text: Column) -> dict[str, Column]:
     """Counts over one text; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, BLANK, "")) > 0)
-    whole = _bind(_words(text), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _repeated_windows(w).alias("n_repeat_words")))
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    letters = lambda w: F.aggregate(w, F.lit(0).cast("long"), lambda a, x: a + F.length(x))
+    names = ("n_words", "word_chars", "n_repeat_words")
+    whole = lambda w: F.struct(*(c.alias(n) for n, c in zip(names, (F.size(w).cast("long"), letters(w), _repeated_windows(w)), strict=True)))
     return {
-        "_words": whole,
-        "word_chars": _without(text, BLANK).cast("long"),
-        "n_symbols": (F.length(text) - _without(text, SYMBOLS)).cast("long"),
+        "_words": _bind(_words(text), whole),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": _bind(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")),
     }
 
 
 def shape_pairs(text: Column) -> Column:
     """Bucket of each pair of neighbouring word shapes; a single word makes one pair with nothing."""
-    shape = F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\p{Ll}\p{Lo}\p{M}]+", "a"), r"\p{Lu}{2,}", "AA")
-    shape = F.regexp_replace(shape, r"\p{N}+", "0")
+    shape = F.regexp_replace(F.coalesce(text, F.lit("")), r"[a-z\x{80}-\x{10FFFF}]+", "a")
+    shape = F.regexp_replace(F.regexp_replace(shape, "[A-Z]{2,}", "AA"), "[0-9]+", "0")
     pair = lambda w: F.slice(
         F.transform(w, lambda x, i: F.pmod(F.xxhash64(x, F.get(w, i + 1)), F.lit(BUCKETS)).cast("int")), F.lit(1), F.greatest(F.size(w) - 1, F.least(F.size(w), F.lit(1)))
     )
@@ -112,6 +108,6 @@ def judged(docs: DataFrame, weights: list[float], threshold: float = -0.5) -> Da
     table = F.from_json(F.lit(json.dumps([round(w, 6) for w in weights])), "array<double>")
     mean = lambda p: F.aggregate(p, F.lit(0.0), lambda a, b: a + F.get(table, b)) / F.greatest(F.size(p), F.lit(1))
     out = docs.withColumns(text_counts(F.col("text")) | {"llr": _bind(shape_pairs(F.col("text")), mean)})
-    out = out.withColumns({k: F.col(f"_words.{k}") for k in ("n_words", "n_repeat_words")}).drop("_words")
+    out = out.withColumns({k: F.col(f"_words.{k}") for k in ("n_words", "word_chars", "n_repeat_words")}).drop("_words")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return out.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold))
