@@ -83,7 +83,7 @@ def _descend(good: np.ndarray, mixed: np.ndarray, prior: float | None, steps: in
             slope = prior * on_good + on_bad if bad >= 0 else -on_bad
         slope = slope + decay * w
         m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope**2
-        w -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+        w -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     return w[:-1], float(w[-1])
 
 
@@ -95,8 +95,7 @@ def class_prior(good: np.ndarray, mixed: np.ndarray) -> float:
         return 0.5
     levels = np.quantile(g, np.linspace(0, 0.8, 41))
     above = lambda x: 1 - np.searchsorted(x, levels) / len(x)
-    slack = np.sqrt(1 / len(u)) + np.sqrt(1 / len(g))
-    return float(np.clip(((above(u) + slack / 2) / above(g)).min(), 0.05, 0.98))
+    return float(np.clip((above(u) / above(g)).min(), 0.05, 0.98))
 
 
 def fit(docs: DataFrame, good: DataFrame, sample: int = SAMPLE) -> QualityModel:
@@ -125,11 +124,8 @@ def fit(docs: DataFrame, good: DataFrame, sample: int = SAMPLE) -> QualityModel:
         return QualityModel(np.zeros(HASHED + EXTRA), 0.0, 0.5)
     shuffle = np.random.default_rng(1).permutation
     known, mixed = known[shuffle(len(known))], mixed[shuffle(len(mixed))]
-    middle, spread = mixed.mean(axis=0), mixed.std(axis=0) + 0.01
-    known, mixed = (known - middle) / spread, (mixed - middle) / spread
     prior = class_prior(known, mixed)
-    weights, bias = _descend(known, mixed, prior)
-    return QualityModel(weights / spread, bias - float(weights @ (middle / spread)), prior)
+    return QualityModel(*_descend(known, mixed, prior), prior)
 
 
 def scored(docs: DataFrame, model: QualityModel) -> DataFrame:
