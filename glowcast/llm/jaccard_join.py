@@ -11,6 +11,9 @@ threshold. Candidates come from a pigeonhole over a partitioned universe:
   to more than ``d``: an exact segment counts one, a segment that is indexed
   with all its one-deletion neighbours counts two. ``allocate`` chooses how many
   of each a band gets, weighing index entries against expected candidates.
+* Segments with few shingles agree by chance. So there are some exact segments to
+  spare, and a set indexes only its largest ones. Segments that agree are equally
+  large, so both sets rank them alike and the first one that agrees is in both.
 * Sets that share an index entry are compared with the entry's smallest member
   first, so a group of copies costs one comparison each and not one per pair.
   Sets left in different components are compared exactly too, through a
@@ -62,6 +65,11 @@ def allocate(top: int, share: tuple[int, int], documents: int) -> tuple[int, int
     return max(0, need - 2 * fuzzy), fuzzy
 
 
+def spare(exact: int) -> int:
+    """Exact segments that a set has beyond those that it indexes."""
+    return (exact + 1) // 3 if exact > 1 else 0
+
+
 def index_entries(sets: list[np.ndarray], share: tuple[int, int], documents: int) -> tuple[np.ndarray, np.ndarray]:
     """Index entries of all sets in a row, and each entry's set number."""
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
@@ -75,7 +83,8 @@ def index_entries(sets: list[np.ndarray], share: tuple[int, int], documents: int
     for above in (0, 1):  # as the larger or equal partner, and as the smaller one of the next band
         exact = np.array([plans[int(b)][0] if n else 0 for b, n in zip(band + above, sizes, strict=True)], dtype=np.int64)
         fuzzy = np.array([plans[int(b)][1] if n else 0 for b, n in zip(band + above, sizes, strict=True)], dtype=np.int64)
-        count = exact + fuzzy
+        whole = exact + np.array([spare(int(e)) for e in exact], dtype=np.int64)
+        count = whole + fuzzy
         first = np.concatenate([[0], np.cumsum(count)])
         number = (place % np.maximum(count, 1)[item_set].astype(np.uint64)).astype(np.int64)
         segment = first[item_set] + number
@@ -85,9 +94,12 @@ def index_entries(sets: list[np.ndarray], share: tuple[int, int], documents: int
         value = low.astype(np.uint64) + (high.astype(np.uint64) << np.uint64(32))
         owner = np.repeat(np.arange(len(sets)), count)
         salt = mix(((band + above)[owner] << 32).astype(np.uint64) + (np.arange(first[-1]) - first[owner]).astype(np.uint64))
-        entries.append(mix(value ^ salt))
-        owners.append(owner)
-        loose = number >= exact[item_set]
+        place_in_set = np.arange(first[-1]) - first[owner]
+        size = np.where(place_in_set < whole[owner], np.bincount(segment, minlength=first[-1]), len(items) + 1)
+        kept = np.lexsort((place_in_set, -size, owner))[place_in_set < (exact + fuzzy)[owner]]
+        entries.append(mix(value ^ salt)[kept])
+        owners.append(owner[kept])
+        loose = number >= whole[item_set]
         entries.append(mix((value[segment[loose]] - items[loose]) ^ salt[segment[loose]]))
         owners.append(item_set[loose])
     return np.concatenate(entries), np.concatenate(owners)
@@ -116,23 +128,39 @@ def _sketches(docs: DataFrame, n: int, share: tuple[int, int]) -> DataFrame:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``(set_id, items)`` of the wanted ``(doc_id, set_id)`` rows."""
+    """``(set_id, items, size)`` and the parities of the wanted ``(doc_id, set_id)`` rows."""
 
     def items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 sets = shingle_sets(part.column("text"), n)
-                offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-                flat = np.concatenate(sets).view(np.int64)
-                yield pa.record_batch([part.column("set_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], names=["set_id", "items"])
+                sizes = np.array([len(s) for s in sets])
+                flat = np.concatenate(sets)
+                kind = np.repeat(np.arange(len(sets)) * 256, sizes) + (mix(flat) >> np.uint64(56)).astype(np.int64)
+                odd = (np.bincount(kind, minlength=len(sets) * 256) & 1).astype(np.uint8).reshape(-1, 256)
+                bits = np.packbits(odd, axis=1).view(np.int64)
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(flat.view(np.int64)))
+                columns = [part.column("set_id"), lists, pa.array(sizes, pa.int32()), *(pa.array(np.ascontiguousarray(b)) for b in bits.T)]
+                yield pa.record_batch(columns, names=["set_id", "items", "size", *PARITY])
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text")
-    return texts.mapInArrow(items, "set_id long, items array<long>").dropDuplicates(["set_id"])
+    return texts.mapInArrow(items, "set_id long, items array<long>, size int, " + ", ".join(f"{p} long" for p in PARITY)).dropDuplicates(["set_id"])
 
 
-def _linked(a: Column, b: Column, share: tuple[int, int]) -> Column:
-    common = F.size(F.array_intersect(a, b))
-    return common * sum(share) >= share[0] * (F.size(a) + F.size(b))
+def _near(x: str, y: str, share: tuple[int, int]) -> Column:
+    """Whether two sets can reach the threshold: each class whose parity differs holds a shingle that only one has."""
+    apart = sum((F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in PARITY), F.lit(0))
+    return apart * sum(share) <= (share[1] - share[0]) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
+
+
+def _links(pairs: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """The pairs ``(a, b)`` that reach the threshold; shingles are fetched only for those whose parities allow it."""
+    x, y = (sets.select("set_id", "size", *PARITY).alias(c) for c in "xy")
+    near = pairs.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id")).where(_near("x", "y", share)).select("a", "b")
+    left, right = (sets.select(F.col("set_id").alias(c), F.col("items").alias(f"{c}_items")) for c in "ab")
+    common = F.size(F.array_intersect("a_items", "b_items"))
+    linked = common * sum(share) >= share[0] * (F.size("a_items") + F.size("b_items"))
+    return near.join(left, "a").join(right, "b").where(linked).select("a", "b")
 
 
 def _frequencies(sets: DataFrame) -> np.ndarray:
@@ -143,8 +171,8 @@ def _frequencies(sets: DataFrame) -> np.ndarray:
     return out
 
 
-def _comparison(frequencies: np.ndarray, share: tuple[int, int]):
-    """Compare sets with their hub; also give each set's prefix, in the hub's order of items.
+def _prefixes(frequencies: np.ndarray, share: tuple[int, int]):
+    """Each set's prefix in its hub's order of items.
 
     Items that the hub lacks come first, and rare ones before common ones: copies
     of one text differ by few items and rarely by the same, and a passage that
@@ -152,24 +180,19 @@ def _comparison(frequencies: np.ndarray, share: tuple[int, int]):
     """
     num, den = share
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, sizes, prefixes, parities = [], [], [], []
+            prefixes = []
             for i in range(batch.num_rows):
                 items, hub = (np.sort(batch.column(c)[i].values.to_numpy()) for c in ("items", "hub_items"))
                 shared = hub[np.minimum(np.searchsorted(hub, items), len(hub) - 1)] == items
-                linked.append(int(shared.sum()) * (num + den) >= num * (len(items) + len(hub)))
                 order = np.lexsort((items, frequencies[items % BINS], shared))
                 prefixes.append(items[order[: len(items) - -(-len(items) * num // den) + 1]])
-                sizes.append(len(items))
-                odd = np.bincount((mix(items.view(np.uint64)) >> np.uint64(56)).astype(np.int64), minlength=256) & 1
-                parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*prefixes, np.zeros(0, np.int64)])))
-            bits = [pa.array([p[k] for p in parities], pa.int64()) for k in range(len(PARITY))]
-            yield pa.record_batch([batch.column("set_id"), batch.column("hub"), pa.array(sizes, pa.int32()), pa.array(linked, pa.bool_()), lists, *bits], names=["set_id", "hub", "size", "linked", "prefix", *PARITY])
+            yield pa.record_batch([batch.column("set_id"), batch.column("hub"), lists], names=["set_id", "hub", "prefix"])
 
-    return compare
+    return prefix
 
 
 def similar_documents(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80, 100)) -> DataFrame:
@@ -190,38 +213,46 @@ def similar_documents(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80,
     named = pairs.select("set_id").union(pairs.select("hub")).distinct()
     sets = stored(_sets(docs, firsts.join(named, "set_id", "left_semi"), n), "sets")
 
-    hubs = sets.select(F.col("set_id").alias("hub"), F.col("items").alias("hub_items"))
-    met = pairs.join(sets, "set_id").join(hubs, "hub").select("set_id", "hub", "items", "hub_items")
-    compared = stored(met.mapInArrow(_comparison(_frequencies(sets), share), "set_id long, hub long, size int, linked boolean, prefix array<long>, " + ", ".join(f"{p} long" for p in PARITY)), "compared")
-    links = compared.where("linked").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
+    # One comparison per set joins most copies; only what is still apart is compared further.
+    met = pairs.select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
+    links = stored(_links(met.groupBy("a").agg(F.min("b").alias("b")), sets, share), "links")
     roots = connected_components(links)
-
-    rest = _pairs_between_components(compared, roots, share)
-    left, right = (sets.select(F.col("set_id").alias(c), F.col("items").alias(f"{c}_items")) for c in "ab")
-    more = stored(rest.join(left, "a").join(right, "b").where(_linked(F.col("a_items"), F.col("b_items"), share)).select("a", "b"), "links")
-    if not more.isEmpty():
-        roots = connected_components(links.union(more))
+    for candidates in (lambda: _apart(met, roots), lambda: _pairs_between_components(pairs, sets, roots, share)):
+        more = stored(_links(candidates(), sets, share), "links")
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = connected_components(links)
 
     rooted = sketches.drop("entries").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return rooted.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
-def _pairs_between_components(compared: DataFrame, roots: DataFrame, share: tuple[int, int]) -> DataFrame:
+def _rooted(rows: DataFrame, roots: DataFrame, node: str, root: str) -> DataFrame:
+    """``rows`` with the component of the set in column ``node``."""
+    named = roots.select(F.col("node").alias(node), F.col("root").alias(root))
+    return rows.join(named, node, "left").withColumn(root, F.coalesce(root, node))
+
+
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    return _rooted(_rooted(pairs, roots, "a", "a_root"), roots, "b", "b_root").where("a_root != b_root").select("a", "b")
+
+
+def _pairs_between_components(pairs: DataFrame, sets: DataFrame, roots: DataFrame, share: tuple[int, int]) -> DataFrame:
     """Pairs ``(a, b)`` that met at one hub, are still apart and may reach the threshold.
 
     Two sets that reach it share a shingle within their prefixes, in any common
-    order of shingles. The place of the first shared one bounds the overlap, and
-    each class whose parity differs holds a shingle that only one of the two has.
+    order of shingles, and the place of the first shared one bounds the overlap.
     """
-    roots = roots.withColumnRenamed("node", "set_id")
-    placed = compared.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    placed = _rooted(pairs, roots, "set_id", "root")
     split = placed.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("hub")
-    keys = placed.join(split, "hub", "left_semi").select("hub", "set_id", "root", "size", *PARITY, F.posexplode("prefix").alias("place", "item"))
+    members = stored(placed.join(split, "hub", "left_semi"), "members")
+    hubs = sets.select(F.col("set_id").alias("hub"), F.col("items").alias("hub_items"))
+    met = members.select("set_id", "hub").join(sets.select("set_id", "items"), "set_id").join(hubs, "hub").select("set_id", "hub", "items", "hub_items")
+    prefixes = stored(met.mapInArrow(_prefixes(_frequencies(sets), share), "set_id long, hub long, prefix array<long>"), "prefixes")
+
+    keys = prefixes.join(members, ["set_id", "hub"]).join(sets.drop("items"), "set_id").select("hub", "set_id", "root", "size", *PARITY, F.posexplode("prefix").alias("place", "item"))
     a, b = keys.alias("x"), keys.alias("y")
-    num, both = share[0], sum(share)
-    apart = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITY), F.lit(0))
-    near = apart * both <= (share[1] - num) * (F.col("x.size") + F.col("y.size"))
-    reachable = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) * both >= num * (F.col("x.size") + F.col("y.size"))
+    reachable = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) * sum(share) >= share[0] * (F.col("x.size") + F.col("y.size"))
     met = (F.col("x.hub") == F.col("y.hub")) & (F.col("x.item") == F.col("y.item")) & (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.root") != F.col("y.root"))
-    return a.join(b, met & reachable & near).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+    return a.join(b, met & reachable & _near("x", "y", share)).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
