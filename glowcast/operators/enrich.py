@@ -97,7 +97,7 @@ def stale_summaries(summaries: DataFrame, stats: DataFrame, min_growth: float =
         now.alias("current_review_count"),
         (now - then).alias("new_reviews"),
         F.round(F.try_divide(now.cast("double"), then.cast("double")), 4).alias("growth_ratio"),
-    )
+    ).orderBy(F.desc("new_reviews"), "product_id")
 
 
 def keyword_prompts(cohort: DataFrame, batch_size: int = 40) -> DataFrame:
@@ -111,7 +111,8 @@ def keyword_prompts(cohort: DataFrame, batch_size: int = 40) -> DataFrame:
         ).alias("_items")
     )
     payload = F.to_json(
-        F.transform("_items", lambda x: F.struct(x["product_id"], x["brand_name"], x["product_name"]))
+        F.transform("_items", lambda x: F.struct(x["product_id"], x["brand_name"], x["product_name"])),
+        {"ignoreNullFields": "false"},
     )
     return grouped.select(
         "batch_no",

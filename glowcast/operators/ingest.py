@@ -23,8 +23,12 @@ SERIES_COLUMNS = ["date", "product_id", "search_keyword", "search_interest", "is
 
 
 def parse_interest(text: Column) -> Column:
-    """Lenient interest: a whole number ('37', '37.0') as an integer, else NULL."""
-    d = F.trim(text).try_cast("double")
+    """Lenient interest: a whole number ('37', '37.0') as an integer, else NULL.
+
+    The pattern comes first because a cast alone reads '12d' and '7f' as numbers.
+    """
+    trimmed = F.trim(text)
+    d = F.when(trimmed.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), trimmed.try_cast("double"))
     whole = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < 9.0e18) & (d == F.floor(d))
     return F.when(whole, d.cast("long"))
 
@@ -124,9 +128,10 @@ def plan_fetch_batches(
     Without an anchor every keyword is its own batch. Batch numbers come
     from a distributed global numbering, not a single-partition window.
     """
+    if size < 1:
+        raise ValueError("a batch needs room for at least one keyword")
     if anchor is None:
         size = 1
-    size = min(size, 4)
     order = [F.col("_first").asc_nulls_last(), F.col("search_keyword").asc()]
     keywords = (
         winners.where(F.col("search_keyword").isNotNull())
@@ -165,7 +170,7 @@ def wide_responses(conformed: DataFrame) -> DataFrame:
         F.min_by("search_interest", F.struct(F.col("search_interest").isNull(), F.col("search_interest"))).alias("v")
     )
     dates = conformed.groupBy("batch_id", "date").agg(F.max("is_partial").alias("isPartial"))
-    keywords = conformed.select("batch_id", "search_keyword").distinct()
+    keywords = conformed.where(F.col("search_keyword").isNotNull()).select("batch_id", "search_keyword").distinct()
     grid = dates.join(keywords, "batch_id").join(cells, ["batch_id", "date", "search_keyword"], "left")
     return grid.groupBy("batch_id", "date").agg(
         F.map_from_entries(F.collect_list(F.struct("search_keyword", "v"))).alias("responses"),
@@ -197,6 +202,20 @@ def melt_columns(wide: DataFrame, keywords: list[str], anchor: str | None = PROD
     return long.withColumn("is_anchor", is_anchor)
 
 
+def tracked_keywords(cohort: DataFrame, limit: int | None = 100) -> DataFrame:
+    """The first ``limit`` cohort ingredients with a usable keyword, numbered in rank order."""
+    order = [F.col("trend_rank").asc(), F.col("ingredient_name").asc()]
+    usable = cohort.where(F.col("ingredient_name").isNotNull() & (F.trim("search_keyword") != ""))
+    if limit is not None:
+        usable = usable.orderBy(*order).limit(limit)
+    return usable.select(
+        F.lit("ingredient").alias("kind"),
+        F.col("ingredient_name").alias("entity"),
+        "search_keyword",
+        F.row_number().over(Window.orderBy(*order)).alias("position"),
+    )
+
+
 def tracking_list(
     winners: DataFrame,
     cohort: DataFrame,
@@ -204,31 +223,17 @@ def tracking_list(
     ingredient_limit: int | None = 100,
 ) -> DataFrame:
     """Products and ingredients to fetch, in rank order, numbered within kind."""
-    p_order = [F.col("review_count_rank").asc_nulls_last(), F.col("product_id").asc()]
+    order = [F.col("review_count_rank").asc_nulls_last(), F.col("product_id").asc()]
     products = winners.select("product_id", "search_keyword", "review_count_rank")
     if product_limit is not None:
-        products = products.orderBy(*p_order).limit(product_limit)
-    products = global_row_number(products, p_order, "position").select(
+        products = products.orderBy(*order).limit(product_limit)
+    products = global_row_number(products, order, "position").select(
         F.lit("product").alias("kind"),
         F.col("product_id").alias("entity"),
         "search_keyword",
         "position",
     )
-    i_order = [F.col("trend_rank").asc(), F.col("ingredient_name").asc()]
-    ingredients = cohort.where(
-        F.col("ingredient_name").isNotNull()
-        & F.col("search_keyword").isNotNull()
-        & (F.trim("search_keyword") != "")
-    ).select("ingredient_name", "search_keyword", "trend_rank")
-    if ingredient_limit is not None:
-        ingredients = ingredients.orderBy(*i_order).limit(ingredient_limit)
-    ingredients = ingredients.select(
-        F.lit("ingredient").alias("kind"),
-        F.col("ingredient_name").alias("entity"),
-        "search_keyword",
-        F.row_number().over(Window.orderBy(*i_order)).alias("position"),
-    )
-    return products.unionByName(ingredients)
+    return products.unionByName(tracked_keywords(cohort, ingredient_limit))
 
 
 def ingest_audit(candidates: DataFrame, winners: DataFrame, interest: DataFrame) -> DataFrame:

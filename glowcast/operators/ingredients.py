@@ -311,6 +311,14 @@ def tag_coverage(tags: DataFrame, ingredient_keys: DataFrame, pilot_ids: DataFra
     )
 
 
+def _search_keyword(ambiguous: list[str] | None, suffix: str) -> Column:
+    ambiguous = AMBIGUOUS_INGREDIENT_KEYS if ambiguous is None else ambiguous
+    return F.when(
+        F.col("ingredient_name").isin(ambiguous),
+        F.concat(strip_parentheticals(F.col("ingredient_name_raw")), F.lit(suffix)),
+    ).otherwise(F.col("ingredient_name_raw"))
+
+
 def ingredient_search_keywords(
     lookup: DataFrame,
     ambiguous: list[str] | None = None,
@@ -318,39 +326,31 @@ def ingredient_search_keywords(
 ) -> DataFrame:
     """Search keyword per key: the raw name, or for ambiguous keys the name
     without parentheticals plus ``suffix``."""
-    ambiguous = AMBIGUOUS_INGREDIENT_KEYS if ambiguous is None else ambiguous
-    keyword = F.when(
-        F.col("ingredient_name").isin(ambiguous),
-        F.concat(strip_parentheticals(F.col("ingredient_name_raw")), F.lit(suffix)),
-    ).otherwise(F.col("ingredient_name_raw"))
-    return lookup.select("ingredient_name", "ingredient_name_raw", keyword.alias("search_keyword"))
+    keyword = _search_keyword(ambiguous, suffix).alias("search_keyword")
+    return lookup.select("ingredient_name", "ingredient_name_raw", keyword)
 
 
 def ingredient_trend_cohort(
     lookup: DataFrame,
-    coverage: DataFrame,
     n: int = 100,
     exclude: list[str] | None = None,
     ambiguous: list[str] | None = None,
     suffix: str = SKINCARE_SUFFIX,
 ) -> DataFrame:
-    """Top ``n`` glossary keys by glossary product count (exclusions removed first)."""
+    """Top ``n`` glossary keys by glossary product count (exclusions removed first).
+
+    The glossary alone decides, so no job that only needs to know which
+    ingredients are tracked reads products or reviews.
+    """
     exclude = COHORT_EXCLUDED_KEYS if exclude is None else exclude
     order = [F.col("product_count").desc(), F.col("ingredient_name").asc()]
-    joined = lookup.join(
-        coverage.select("ingredient_name", "pilot_product_count", "trends_tracked_product_count"),
-        "ingredient_name",
-    ).where(~F.col("ingredient_name").isin(exclude))
-    top = joined.orderBy(*order).limit(n)
-    keywords = ingredient_search_keywords(top, ambiguous, suffix).select("ingredient_name", "search_keyword")
-    return top.join(keywords, "ingredient_name").select(
+    top = lookup.where(~F.col("ingredient_name").isin(exclude)).orderBy(*order).limit(n)
+    return top.select(
         "ingredient_name",
         "ingredient_name_raw",
         "product_count",
-        "pilot_product_count",
-        "trends_tracked_product_count",
         F.row_number().over(Window.orderBy(*order)).alias("trend_rank"),
-        "search_keyword",
+        _search_keyword(ambiguous, suffix).alias("search_keyword"),
         "benefits",
         "commonly_known_as",
         "ingredient_definition",

@@ -64,9 +64,9 @@ def hero_words(clean: Column, type_label: Column) -> Column:
     return F.when(lead, phrase).otherwise(F.slice(toks, 1, 2))
 
 
-def rule_candidate_array(brand_norm: Column, heroes: Column, type_label: Column) -> Column:
-    """Up to three rule keywords: brand + hero 1 + type; brand + both heroes + type;
-    brand + heroes; brand + type. Normalized, deduplicated, first three kept."""
+def rule_candidate_array(brand_norm: Column, heroes: Column, type_label: Column, limit: int = 3) -> Column:
+    """Up to ``limit`` rule keywords: brand + hero 1 + type; brand + both heroes + type;
+    brand + heroes; brand + type. Normalized and deduplicated, the first ones kept."""
     b = F.coalesce(brand_norm, F.lit(""))
     has_type = type_label.isNotNull() & (type_label != "")
     h1 = F.get(heroes, 0)
@@ -77,7 +77,7 @@ def rule_candidate_array(brand_norm: Column, heroes: Column, type_label: Column)
         F.when(F.size(heroes) >= 1, keyword_text(F.concat_ws(" ", b, both))),
         F.when(has_type, keyword_text(F.concat_ws(" ", b, type_label))),
     )
-    return F.slice(F.array_distinct(F.filter(parts, lambda x: x.isNotNull() & (x != ""))), 1, 3)
+    return F.slice(F.array_distinct(F.filter(parts, lambda x: x.isNotNull() & (x != ""))), 1, limit)
 
 
 def _first_per_keyword(items: Column) -> Column:
@@ -157,10 +157,10 @@ def extract_hero_words(products: DataFrame) -> DataFrame:
     return feats.select("product_id", "clean_title", "rule_type", F.col("rule_hero_words").alias("hero_words"))
 
 
-def rule_candidates(products: DataFrame) -> DataFrame:
-    """One row per product and rule candidate, ranked from 1 (at most three)."""
+def rule_candidates(products: DataFrame, limit: int = 3) -> DataFrame:
+    """One row per product and rule candidate, ranked from 1 (at most ``limit``)."""
     feats = title_features(products.select("product_id", "product_name", "brand_name"))
-    arr = rule_candidate_array(F.col("brand_normalized"), F.col("rule_hero_words"), F.col("rule_type"))
+    arr = rule_candidate_array(F.col("brand_normalized"), F.col("rule_hero_words"), F.col("rule_type"), limit)
     return feats.select("product_id", F.posexplode(arr).alias("pos", "search_keyword")).select(
         "product_id", (F.col("pos") + 1).cast("long").alias("candidate_rank"), "search_keyword"
     )
@@ -189,13 +189,19 @@ def enforce_keyword_rules(candidates: DataFrame, products: DataFrame) -> DataFra
 def parse_keyword_replies(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Model replies to one row per product (last answer wins) and the quarantine.
 
-    A reply must be a JSON object with a list field 'products'; other
-    non-NULL replies (truncated, fenced, another top field) go to the
-    quarantine with their batch_id. A string where a list is expected
-    becomes a one-item list; a missing list becomes empty.
+    A reply must be one JSON object with a list field 'products'; other
+    non-NULL replies (truncated, fenced, followed by prose, single-quoted,
+    another top field) go to the quarantine with their batch_id. In a
+    product, a string where a list is expected becomes a one-item list; a
+    missing list becomes empty.
     """
-    products_field = F.from_json(F.col("reply"), "struct<products:string>")["products"]
-    items = F.from_json(products_field, "array<string>")
+    # Parsed as the only element of a list, so that text after the object is an error.
+    whole = F.from_json(
+        F.concat(F.lit("["), F.col("reply"), F.lit("]")),
+        "array<struct<products:array<string>>>",
+        {"allowSingleQuotes": "false"},
+    )
+    items = F.when(F.size(whole) == 1, F.get(whole, 0)["products"])
     present = replies.where(F.col("reply").isNotNull()).withColumn("_items", items)
     quarantine = present.where(F.col("_items").isNull()).select(
         "batch_id", "reply", F.lit("reply is not an object with a products list").alias("reason")
@@ -239,7 +245,7 @@ def merge_candidates(parsed: DataFrame, products: DataFrame, limit: int = 3) ->
     joined = feats.join(parsed.select("product_id", "candidates"), "product_id", "left").withColumn(
         "_folded", fold_accents_array(F.col("candidates"))
     )
-    rules = rule_candidate_array(F.col("brand_normalized"), F.col("rule_hero_words"), F.col("rule_type"))
+    rules = rule_candidate_array(F.col("brand_normalized"), F.col("rule_hero_words"), F.col("rule_type"), limit)
     merged = merge_candidate_array(F.col("_folded"), rules, limit)
     return joined.select("product_id", F.posexplode(merged).alias("pos", "c")).select(
         "product_id",
@@ -249,11 +255,13 @@ def merge_candidates(parsed: DataFrame, products: DataFrame, limit: int = 3) ->
     )
 
 
-def keyword_candidates(cohort: DataFrame, parsed: DataFrame | None, generated_at: Column | None = None) -> DataFrame:
+def keyword_candidates(
+    cohort: DataFrame, parsed: DataFrame | None, generated_at: Column | None = None, limit: int = 3
+) -> DataFrame:
     """Ranked keyword candidates per cohort product from model replies and title rules.
 
     Type is the model's, else the rule type. Rule and model candidates are
-    merged and capped at three, then the mini/type rules apply and repeats
+    merged, the first ``limit`` kept, then the mini/type rules apply and repeats
     created by them are dropped (no refill). Without replies, rules only.
     """
     generated_at = F.current_timestamp() if generated_at is None else generated_at
@@ -279,8 +287,8 @@ def keyword_candidates(cohort: DataFrame, parsed: DataFrame | None, generated_at
         )
     joined = joined.withColumn("_m_folded", fold_accents_array(F.col("_m_candidates")))
     kind = F.coalesce(F.when(F.col("_m_type") != "", F.col("_m_type")), F.col("rule_type"))
-    rules = rule_candidate_array(F.col("brand_normalized"), F.col("rule_hero_words"), F.col("rule_type"))
-    merged = merge_candidate_array(F.col("_m_folded"), rules, 3)
+    rules = rule_candidate_array(F.col("brand_normalized"), F.col("rule_hero_words"), F.col("rule_type"), limit)
+    merged = merge_candidate_array(F.col("_m_folded"), rules, limit)
     enforced = F.transform(
         merged,
         lambda x: F.struct(

@@ -232,11 +232,9 @@ def sample_reviews(
     Rows are ordered by a hash of the seed and the row's content, so a rerun
     picks the same rows. The per-product limit runs as a window group limit,
     partially before the shuffle, so a hot product ships at most ``n`` rows
-    per map task.
+    per map task. The catalog is joined after it: a semi join would be
+    planned below the limit and shuffle every review text.
     """
-    eligible = reviews.where(has_text(F.col("review_text"))).join(
-        _catalog_ids(products, category), "product_id", "left_semi"
-    )
     content = [
         "author_id", "rating", "is_recommended", "submission_time", "review_title",
         "review_text", "skin_type", "product_name", "brand_name",
@@ -244,8 +242,10 @@ def sample_reviews(
     draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in content])
     order = Window.partitionBy("product_id").orderBy(draw, *[F.col(c).asc_nulls_first() for c in content])
     return (
-        eligible.withColumn("sample_no", F.row_number().over(order))
+        reviews.where(has_text(F.col("review_text")))
+        .withColumn("sample_no", F.row_number().over(order))
         .where(F.col("sample_no") <= n)
+        .join(_catalog_ids(products, category).distinct(), "product_id")
         .select("product_id", "sample_no", "rating", "review_title", "review_text")
     )
 

@@ -100,14 +100,19 @@ def tag_period_change(weekly: DataFrame) -> DataFrame:
 def top_movers(changes: DataFrame, keys: list[str], k: int = 5) -> DataFrame:
     """Per snapshot date, the ``k`` entities whose interest rose most from their previous week.
 
-    Rows without a previous value are skipped. Ties go to the smaller key.
-    The per-date limit runs as a window group limit, partly before the
-    shuffle, so each task ships at most ``k`` rows per date.
+    Only rises count; a week may have fewer than ``k``. An entity with several
+    rows in a week takes one place, with its largest rise. Ties go to the
+    smaller key. The per-date limit runs as a window group limit, partly
+    before the shuffle, so each task ships at most ``k`` rows per date.
     """
-    order = [F.col("wow_search_interest_delta").desc()] + [F.col(c).asc() for c in keys]
-    w = Window.partitionBy("snapshot_date").orderBy(*order)
+    rise = F.col("wow_search_interest_delta").desc()
+    w = Window.partitionBy("snapshot_date").orderBy(rise, *keys)
+    own = Window.partitionBy("snapshot_date", *keys).orderBy(rise, F.desc("current_search_interest"))
     return (
-        changes.where(F.col("wow_search_interest_delta").isNotNull())
+        changes.where(F.col("wow_search_interest_delta") > 0)
+        .withColumn("_own", F.row_number().over(own))
+        .where(F.col("_own") == 1)
+        .drop("_own")
         .withColumn("mover_rank", F.row_number().over(w))
         .where(F.col("mover_rank") <= k)
     )

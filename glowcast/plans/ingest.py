@@ -159,18 +159,19 @@ def plan_ingredient_fetch_batches(
     Keywords come from the ingredient cohort in rank order (first ``limit``
     usable rows); a keyword two ingredients share is fetched once.
     """
-    m = Models(spark, data_dir)
-    tracked = ig.tracking_list(m.raw.keyword_winners, m.ingredient_cohort, ingredient_limit=limit)
-    keywords = tracked.where(F.col("kind") == "ingredient").select(
+    tracked = ig.tracked_keywords(Models(spark, data_dir, ingredient_cohort_size=limit).tracked_ingredients, limit)
+    keywords = tracked.select(
         "search_keyword", F.col("position").cast("long").alias("review_count_rank")
     )
     return ig.plan_fetch_batches(keywords, size, anchor)
 
 
-def tracking_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracking_list(
+    spark: SparkSession, data_dir: str, product_limit: int | None = None, ingredient_limit: int = 100
+) -> DataFrame:
     """Products (chosen keywords) and cohort ingredients to fetch, in rank order."""
-    m = Models(spark, data_dir)
-    return ig.tracking_list(m.raw.keyword_winners, m.ingredient_cohort)
+    m = Models(spark, data_dir, ingredient_cohort_size=ingredient_limit)
+    return ig.tracking_list(m.raw.keyword_winners, m.tracked_ingredients, product_limit, ingredient_limit)
 
 
 def unpivot_wide_responses(
@@ -320,7 +321,7 @@ WITH c AS (
   FROM ({CONFORM_LANDING_SQL}) GROUP BY 1, 2, 3
 ),
 d AS (SELECT DISTINCT batch_id, date FROM c),
-k AS (SELECT DISTINCT batch_id, search_keyword FROM c)
+k AS (SELECT DISTINCT batch_id, search_keyword FROM c WHERE search_keyword IS NOT NULL)
 SELECT d.batch_id, d.date, k.search_keyword, c.search_interest,
        k.search_keyword = '{PRODUCT_ANCHOR}' AS is_anchor
 FROM d JOIN k ON d.batch_id = k.batch_id

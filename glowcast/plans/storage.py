@@ -64,8 +64,10 @@ def export_tables(
 
 # Model tables in dependency waves: a table reads only raw tables and tables
 # of earlier waves, so the tables of one wave can be built at the same time.
+# Staged products, reviews and winners are plain projections of raw tables and
+# are never stored: a copy of the reviews would be as large as the reviews.
 MODEL_WAVES = [
-    ["products", "reviews", "winners", "product_series", "ingredient_series", "lookup", "velocity", "bridge"],
+    ["product_series", "ingredient_series", "lookup", "velocity", "bridge"],
     ["stability", "aliases", "benefits", "usage", "ingredient_period_change"],
     ["ranked", "tags", "title_matches"],
     ["cohort"],

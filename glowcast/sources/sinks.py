@@ -77,7 +77,10 @@ def materialize(
     """Rebuild ``target`` in full from ``df``, laid out by partition and cluster keys.
 
     The layout keys are range-partitioned, not hash-partitioned, so one hot
-    partition value is still split across several writer tasks.
+    partition value is still split across several writer tasks. Folders of
+    text columns are named by a copy of the column (``<name>_part``): folder
+    names cannot tell an empty text from NULL, or the text 007 from a number,
+    so the column itself stays in the files.
     """
     partition_by = list(partition_by or [])
     cluster_by = list(cluster_by or [])
@@ -85,9 +88,10 @@ def materialize(
     out = df
     if layout:
         out = out.repartitionByRange(*layout).sortWithinPartitions(*layout)
-    writer = out.write.mode("overwrite")
+    copies = {c: f"{c}_part" for c in partition_by if isinstance(df.schema[c].dataType, StringType)}
+    writer = out.select("*", *(F.col(c).alias(copy) for c, copy in copies.items())).write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*(copies.get(c, c) for c in partition_by))
     writer.parquet(target)
     return _restore_types(df.sparkSession.read.parquet(target), df.schema)
 
@@ -117,8 +121,9 @@ def copy_tables(
     for name in names:
         try:
             df = open_table(name)
-        except AnalysisException:
-            df = None
+        except Exception:
+            report.append((name, "failed", None))
+            continue
         if df is None:
             report.append((name, "missing", None))
             continue

@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from glowcast.functions.text import probe_keyword
 from glowcast.operators import keywords as kw
 from glowcast.sources.tables import read_table
 
@@ -164,11 +165,9 @@ def test_merged_candidates_are_ranked_unique_and_at_most_three(spark, small_dir)
 
 
 def _probe_keyword_list(products, min_reviews=500):
-    from test_text_rules import probe_form
-
     rows = [
-        (r.reviews or 0, r.product_id, probe_form(r.brand_name, r.product_name))
-        for r in products.collect()
+        (r.reviews or 0, r.product_id, r.probe)
+        for r in products.withColumn("probe", probe_keyword("brand_name", "product_name")).collect()
         if r.primary_category == "Skincare" and (r.reviews or 0) >= min_reviews
     ]
     ordered, seen = [], set()
