@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from glowcast.llm.grams import mix, slices
 from glowcast.llm.scratch import stored
-from glowcast.llm.tokens import encoder, with_end
+from glowcast.llm.tokens import ENCODED, encoder, with_end
 
 #: Remainders per inverted index, and the BM25 constants for term saturation and length.
 SHARD_DOCS, K1, B = 1024, 1.2, 0.75
@@ -42,7 +42,7 @@ def _cut(docs: DataFrame, tokenizer: str, end: int, length: int) -> DataFrame:
         sequence = TaskContext.get().partitionId() << 40
         types = [pa.int64()] * 8 + [pa.binary()]
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=ENCODED):
                 ids, first = with_end(*encoder(tokenizer).encode(part.column("text")), end)
                 ids, rows = ids.astype("<u4"), []
                 keys = mix(ids.astype(np.uint64)) >> np.uint64(1)

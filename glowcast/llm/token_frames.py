@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from glowcast.llm.grams import slices
 from glowcast.llm.scratch import file_system, new_folder, stored
-from glowcast.llm.tokens import encoder, with_end
+from glowcast.llm.tokens import ENCODED, encoder, with_end
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
@@ -117,7 +117,7 @@ def write_frames(docs: DataFrame, tokenizer: str, end: int, folder: str | None =
         path = f"{root}/part-{context.partitionId():06d}-{context.taskAttemptId()}.ids.zst"
         writer, tokens = None, 0
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=ENCODED):
                 writer = writer or FrameWriter(files.open_output_stream(path, compression=None))
                 ids, first = with_end(*encoder(tokenizer).encode(part.column("text")), end)
                 for doc_id, a, b in zip(part.column("doc_id").to_pylist(), first[:-1], first[1:], strict=True):

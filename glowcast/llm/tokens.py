@@ -17,8 +17,12 @@ import pyarrow as pa
 
 from glowcast.llm.grams import text_bytes
 
-#: Pieces kept from one block to the next; beyond it the memory is cleared.
+#: Pieces kept from one block to the next. Beyond it a new memory begins, which takes over what is met again from the last one.
 REMEMBERED = 400_000
+#: Bytes of text that one block holds.
+ENCODED = 8 << 20
+#: New words encoded together as one text; each is a word of its own to the tokenizer.
+JOINED = 256
 
 _CODES = np.arange(256)
 _LETTER = ((_CODES >= 65) & (_CODES <= 90)) | ((_CODES >= 97) & (_CODES <= 122))
@@ -52,6 +56,26 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Encode new pieces and remember their ids."""
+        others, plain = [], []
+        for piece in pieces:
+            text = piece.decode("utf-8", "replace")
+            (plain if text[0] == " " and text[1:].isalpha() else others).append((piece, text))
+        for start in range(0, len(plain), JOINED):
+            group = plain[start : start + JOINED]
+            found = self.tokenizer.encode("".join(text for _, text in group), add_special_tokens=False)
+            begins = np.unique(np.array(found.word_ids, dtype=np.int64), return_index=True)[1]
+            if len(begins) != len(group):  # some word came apart, for example where lower case adds a mark
+                others += group
+                continue
+            ids = np.array(found.ids, dtype=np.uint32).tobytes()
+            ends = [*(begins[1:] * 4).tolist(), len(ids)]
+            self.known.update((piece, ids[a:b]) for (piece, _), a, b in zip(group, (begins * 4).tolist(), ends, strict=True))
+        for (piece, _), found in zip(others, self.tokenizer.encode_batch_fast([text for _, text in others], add_special_tokens=False), strict=True):
+            self.known[piece] = np.array(found.ids, dtype=np.uint32).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin (one entry more than texts); null counts as empty."""
@@ -63,10 +87,9 @@ class Encoder:
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [p for p in distinct if p not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in new], add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, dtype=np.uint32).tobytes()
+            self.before, self.known = self.known, {}
+        self.known.update((p, self.before[p]) for p in distinct if p in self.before and p not in self.known)
+        self._learn([p for p in distinct if p not in self.known])
         parts = [self.known[p] for p in distinct]
         table = np.frombuffer(b"".join(parts), dtype=np.uint32)
         lengths = np.array([len(p) // 4 for p in parts], dtype=np.int64)
