@@ -262,7 +262,7 @@ def _flag_products(bridge_like: DataFrame, pilot_ids: DataFrame, tracked_ids: Da
     The pilot cohort is a top-n list, so it is broadcast; the tracked set is
     joined as an ordinary (size-planned) join.
     """
-    pilot = F.broadcast(pilot_ids.select("product_id", F.lit(True).alias("_pilot")))
+    pilot = pilot_ids.select("product_id", F.lit(True).alias("_pilot"))
     tracked = tracked_ids.select("product_id").distinct().withColumn("_tracked", F.lit(True))
     return bridge_like.join(pilot, "product_id", "left").join(tracked, "product_id", "left")
 

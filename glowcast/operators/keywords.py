@@ -342,7 +342,7 @@ def candidates_for_top_products(candidates: DataFrame, n: int | None = None) ->
         .limit(n)
         .select("product_id")
     )
-    return candidates.join(F.broadcast(best), "product_id", "left_semi")
+    return candidates.join(best, "product_id", "left_semi")
 
 
 def probe_scores(candidates: DataFrame, probes: DataFrame, max_rank: int = 3) -> DataFrame:

@@ -104,10 +104,11 @@ def resume_ingest(
             pending = pending.join(saved.select("batch_id").distinct(), "batch_id", "left_anti")
         if max_batches is not None:
             remaining = max(pending.count() - max_batches, 0)
-            chosen = F.broadcast(pending.orderBy("batch_id").limit(max_batches))
-        else:
-            chosen = pending
-        new_rows = conformed.join(chosen, "batch_id", "left_semi")
+            pending = pending.orderBy("batch_id").limit(max_batches)
+        # The range of ids reaches the scan, which skips what earlier runs have saved.
+        low, high = pending.agg(F.min("batch_id"), F.max("batch_id")).first()
+        unread = ig.conform_landing(landing.where(F.col("batch_id").between(low, high)))
+        new_rows = unread.join(pending, "batch_id", "left_semi")
         new_rows.select(F.lit(generation).alias("generation"), *SAVED_COLUMNS[1:]).write.mode("append").partitionBy(
             "generation"
         ).parquet(saved_path)

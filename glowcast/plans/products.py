@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from glowcast.operators import quality as qc
@@ -25,8 +27,7 @@ def stage_product_interest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change from each product's previous observed week."""
-    series = Models(spark, data_dir).product_series
-    return tr.period_change(series, ["product_id"], tiebreak=["search_keyword", "raw_search_interest"])
+    return Models(spark, data_dir).product_period_change
 
 
 def series_signal_flags(spark: SparkSession, data_dir: str, min_weeks: int = 13, peak: float = 90) -> DataFrame:
@@ -65,7 +66,9 @@ def build_product_trends(spark: SparkSession, data_dir: str, target: str) -> tup
 def product_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship weekly mart, written to a fresh run folder and checked."""
     mart, report = build_product_trends(spark, data_dir, run_folder(spark, "product_trends"))
-    report.collect()
+    failed = [f"{r.assertion} of {r.column}" for r in report.where("status != 'pass'").collect()]
+    if failed:
+        warnings.warn(f"product_trends fails these checks: {', '.join(failed)}", stacklevel=2)
     return mart
 
 

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glowcast.operators import reviews as rev
 from glowcast.operators import staging as stg
+from glowcast.operators.enrich import Model, summarize_reviews
 from glowcast.operators.enrich import pending_summaries as pending
 from glowcast.operators.enrich import stale_summaries as stale
 from glowcast.plans.models import Models
+from glowcast.session import run_folder
+from glowcast.sources.sinks import append_summaries, table_exists, write_table
 from glowcast.sources.tables import RawTables
 
 
@@ -85,20 +88,33 @@ def pending_summaries(
 def product_review_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored summaries with catalog price, ingredients and rating histogram,
     for products that someone recommended."""
+    return Models(spark, data_dir).review_summaries
+
+
+def summarize_product_reviews(
+    spark: SparkSession,
+    data_dir: str,
+    model: Model,
+    model_name: str,
+    target: str,
+    max_products: int | None = None,
+    full_refresh: bool = False,
+) -> DataFrame:
+    """Summarize products that the table at ``target`` lacks, append the rows there and return them.
+
+    ``model`` answers one prompt per product. Failed calls leave no row, so the
+    next run asks again for those products and for new ones only. The new rows
+    are stored before anything reads them, so no product is asked for twice.
+    """
     t = RawTables(spark, data_dir)
-    catalog = stg.stage_products(t.products).select("product_id", "price_usd", "ingredients")
-    hist = rev.rating_histogram(t.reviews)
-    rows = stg.stage_review_summaries(t.review_summaries)
-    return (
-        rows.join(catalog, "product_id")
-        .join(hist, "product_id")
-        .where("recommended_count > 0")
-        .select(
-            "product_id", "product_name", "brand_name", "price_usd", "ingredients",
-            "total_review_count", "avg_rating", "review_sample_size", "summary", "model_name",
-            "summarized_at", "rating_counts", "recommended_count",
-        )
-    )
+    existing = spark.read.parquet(target) if table_exists(spark, target) else None
+    todo = pending(rev.text_review_stats(t.reviews, t.products), existing, max_products, full_refresh=full_refresh)
+    todo = write_table(todo, run_folder(spark, "pending_products"))
+    catalog = t.products.join(todo.select("product_id"), "product_id", "left_semi")
+    digests = rev.review_digests(rev.sample_reviews(t.reviews, catalog))
+    new_rows = write_table(summarize_reviews(todo, digests, model, model_name), run_folder(spark, "new_summaries"))
+    append_summaries(new_rows, target, full_refresh)
+    return new_rows
 
 
 def stale_summaries(spark: SparkSession, data_dir: str, min_growth: float = 0.05) -> DataFrame:

@@ -49,12 +49,18 @@ def export_tables(
     data_dir: str,
     names: list[str] | None = None,
     destination: str | None = None,
+    models_dir: str | None = None,
 ) -> DataFrame:
-    """Copy the named raw tables (default ``EXPORTED_TABLES``) and report status and rows."""
+    """Copy the named tables (default ``EXPORTED_TABLES``) and report status and rows.
+
+    Names of model tables are looked up in ``models_dir``, the target of ``build_models``.
+    """
     destination = destination or run_folder(spark, "export")
     names = list(EXPORTED_TABLES) if names is None else names
 
     def open_table(name: str):
+        if models_dir and name in MART_NAMES and sinks.table_exists(spark, os.path.join(models_dir, name)):
+            return spark.read.parquet(os.path.join(models_dir, name))
         if name not in RAW_TABLES or not sinks.table_exists(spark, os.path.join(data_dir, f"{name}.parquet")):
             return None
         return read_table(spark, data_dir, name)
@@ -67,10 +73,10 @@ def export_tables(
 # Staged products, reviews and winners are plain projections of raw tables and
 # are never stored: a copy of the reviews would be as large as the reviews.
 MODEL_WAVES = [
-    ["product_series", "ingredient_series", "lookup", "velocity", "bridge"],
-    ["stability", "aliases", "benefits", "usage", "ingredient_period_change"],
-    ["ranked", "tags", "title_matches"],
-    ["cohort"],
+    ["product_series", "ingredient_series", "lookup", "velocity", "bridge", "staged_candidates", "staged_summaries"],
+    ["stability", "aliases", "benefits", "usage", "ingredient_period_change", "product_period_change", "sentiment_base", "review_summaries"],
+    ["ranked", "tags", "title_matches", "trend_candidates", "sentiment"],
+    ["cohort", "name_mentions"],
     ["pilot_products", "coverage", "tag_coverage"],
     ["ingredient_cohort", "product_trends", "product_trends_wow", "dictionary"],
     ["ingredient_trends", "ingredient_trends_wow"],

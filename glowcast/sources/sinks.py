@@ -35,7 +35,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _restore_types(df: DataFrame, schema: StructType) -> DataFrame:
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    kept = {f.name for f in schema.fields if df.schema[f.name].dataType.simpleString() == f.dataType.simpleString()}
+    return df.select([F.col(f.name) if f.name in kept else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -45,14 +46,20 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def _rename_own_folder(spark: SparkSession, path: str, target: str) -> bool:
+    """Rename a staging folder of this call; false where the file system refuses."""
+    paths = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (path, target)]
+    return bool(paths[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(*paths))
+
+
 def write_table(df: DataFrame, target: str, mode: str = "replace") -> DataFrame:
     """Replace (default) or append ``target`` with ``df``; return the target's rows.
 
     The result is computed once: it is written to a new staging folder
-    while its rows are counted (``observe``), and only a non-empty result
-    is then copied into the target, so an empty result leaves an existing
-    target untouched in both modes. Staging also makes it safe to replace a
-    table the result itself reads from.
+    while its rows are counted (``observe``). A new table is that folder,
+    renamed. An existing one gets a copy of the rows, if there are any, so an
+    empty result leaves it untouched in both modes. Staging also makes it safe
+    to replace a table the result itself reads from.
     """
     if mode not in ("replace", "append"):
         raise ValueError("mode must be 'replace' or 'append'")
@@ -61,6 +68,8 @@ def write_table(df: DataFrame, target: str, mode: str = "replace") -> DataFrame:
     counted = Observation(f"write_{uuid.uuid4().hex}")
     df.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
     rows = int(counted.get["rows"])
+    if not _path_exists(spark, target) and _rename_own_folder(spark, staging, target):
+        return _restore_types(spark.read.parquet(target), df.schema)
     if rows > 0 or not table_exists(spark, target):
         staged = spark.read.parquet(staging)
         staged.write.mode("overwrite" if mode == "replace" else "append").parquet(target)

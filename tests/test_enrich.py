@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from glowcast.operators import enrich as enr
 from glowcast.operators import reviews as rev
+from glowcast.plans import reviews as summaries
 from glowcast.session import run_folder
 from glowcast.sources.sinks import append_summaries, write_table
 from glowcast.sources.tables import read_table
@@ -89,3 +90,16 @@ def test_keyword_suggestions_keep_failed_calls_as_errors(spark):
     rows = {r.batch_id: r for r in enr.suggest_keywords(prompts, model, "made-up-1").collect()}
     assert rows[1].reply == '{"products": []}' and rows[1].error is None
     assert rows[2].reply is None and "bad batch" in rows[2].error
+
+
+def test_summary_job_asks_again_only_for_failed_products(spark, small_dir, tmp_path):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    table, log = run_folder(spark, "job-summaries"), str(tmp_path / "prompts")
+    failing = summaries.text_review_stats(spark, small_dir).orderBy("product_id").first()
+    first = summaries.summarize_product_reviews(spark, small_dir, LoggingModel(log, failing.product_name), "made-up", table)
+    done = {r.product_id for r in first.collect()}
+    assert done and failing.product_id not in done
+    second = summaries.summarize_product_reviews(spark, small_dir, LoggingModel(log), "made-up", table)
+    new = {r.product_id for r in second.collect()}
+    assert failing.product_id in new and not new & done
+    assert spark.read.parquet(table).count() == len(done) + len(new)
