@@ -4,8 +4,10 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from glowcast.llm import tokens
 from glowcast.llm.packing import packed
 from glowcast.llm.token_frames import read_frames, write_frames
 
@@ -44,3 +46,16 @@ def test_every_id_is_packed_once(spark, tokenizer_dir):
         assert p.offset == filled.get(p.sequence_id, 0)
         filled[p.sequence_id] = p.offset + p.length
     assert max(filled.values()) <= 64
+
+
+def test_words_encoded_together_keep_their_ids(tokenizer_dir, monkeypatch):
+    """Made-up words, some of which come apart in lower case, over several memories."""
+    monkeypatch.setattr(tokens, "REMEMBERED", 20)
+    texts = [f"The İx word{i} größe-{i} naïve can't Ǆx ﬁn {chr(0x4E00 + i)}字 éte {'ab' * (i % 9)} end" for i in range(60)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = os.path.join(tokenizer_dir, name)
+        encoder, plain = tokens.Encoder(path), Tokenizer.from_file(path)
+        for start in range(0, 60, 10):
+            part = texts[start : start + 10]
+            ids, first = encoder.encode(pa.array(part))
+            assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:], strict=True)] == [plain.encode(t, add_special_tokens=False).ids for t in part]
