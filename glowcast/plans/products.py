@@ -66,7 +66,7 @@ def build_product_trends(spark: SparkSession, data_dir: str, target: str) -> tup
 def product_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship weekly mart, written to a fresh run folder and checked."""
     mart, report = build_product_trends(spark, data_dir, run_folder(spark, "product_trends"))
-    failed = [f"{r.assertion} of {r.column}" for r in report.where("status != 'pass'").collect()]
+    failed = [f"{r.assertion} of {r.column_name}" for r in report.where("status != 'pass'").collect()]
     if failed:
         warnings.warn(f"product_trends fails these checks: {', '.join(failed)}", stacklevel=2)
     return mart
