@@ -10,6 +10,9 @@ built blockwise, one suffix bucket at a time, in bounded memory:
   bucket that occurs once in the corpus needs no sorting at all. Windows in a row
   with one anchor form a run, which is stored as one row.
 * Copies. Runs with the same bytes are sorted once, with their number.
+* Crowded buckets. A passage that very many texts share gives its anchor more runs than
+  one task should sort. Their windows are told apart by all their bytes at once,
+  as hashes that Spark counts, so no task holds such a bucket.
 * Ties. The runs of a bucket are laid out with their anchors on multiples of 32.
   Suffixes that can be equal are then congruent modulo 32, where the multiples of
   32 are a difference cover. These positions are ranked first, by doubling;
@@ -46,6 +49,18 @@ def _anchor_hashes(data: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
+def _stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to its end; equal bytes have equal hashes wherever they lie."""
+    powers = np.full(len(data) + 1, ODD, dtype=np.uint64)
+    powers[0] = 1
+    np.multiply.accumulate(powers, out=powers)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(BYTE_VALUES[data] * powers[:-1], out=sums[1:])
+    powers[0], powers[1:] = 1, INVERSE
+    np.multiply.accumulate(powers, out=powers)
+    return (sums[ends] - sums[starts]) * powers[starts]
+
+
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of all texts: text number, first window, number of windows, distance to the anchor, anchor hash, content hash."""
     hashes = _anchor_hashes(data)
@@ -66,14 +81,8 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
     count = np.diff(np.append(first, len(anchor)))
     start, anchor, text = window[first], anchor[first], text[first]
 
-    powers = np.full(len(data) + 1, ODD, dtype=np.uint64)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers[:-1], out=sums[1:])
-    powers[0], powers[1:] = 1, INVERSE
-    np.multiply.accumulate(powers, out=powers)
-    content = mix((sums[start + count + length - 1] - sums[start]) * powers[start] + count.astype(np.uint64)) ^ mix((anchor - start).astype(np.uint64))
+    whole = _stretch_hashes(data, start, start + count + length - 1)
+    content = mix(whole + count.astype(np.uint64)) ^ mix((anchor - start).astype(np.uint64))
     return text, start - offsets[:-1][text], count, anchor - start, hashes[anchor], content
 
 
@@ -202,20 +211,52 @@ def _sorted_buckets(snippets: DataFrame, length: int) -> DataFrame:
     return ordered.mapInArrow(read, "anchor long, content long, first long, last long")
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def _counted_windows(snippets: DataFrame, length: int) -> DataFrame:
+    """What ``_sorted_buckets`` returns, for buckets of any size: windows are hashed and counted one by one."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "bytes", size=SLICE):
+                data, offsets = text_bytes(part.column("bytes"))
+                counts = np.diff(offsets) - length + 1
+                run = np.repeat(np.arange(len(counts)), counts)
+                place = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
+                at = offsets[run] + place
+                anchor, content, n = (part.column(c).take(pa.array(run)) for c in ("anchor", "content", "n"))
+                window = mix(_stretch_hashes(data, at, at + length)).view(np.int64)
+                yield pa.record_batch([anchor, content, n, pa.array(place), pa.array(window)], names=["anchor", "content", "n", "place", "window"])
+
+    windows = stored(snippets.mapInArrow(read, "anchor long, content long, n long, place long, window long"), "windows")
+    again = stored(windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window"), "repeated-windows")
+    places = windows.join(again, "window").groupBy("anchor", "content").agg(F.sort_array(F.collect_list("place")).alias("at"))
+    edge = lambda step: F.filter("at", lambda x, i: F.coalesce(F.get("at", i + step) != x + step, F.lit(True)))
+    return places.select("anchor", "content", F.explode(F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last"))).alias("s")).select("anchor", "content", "s.first", "s.last")
+
+
+def repeated_spans(docs: DataFrame, length: int, block: int = BLOCK_SUFFIXES) -> DataFrame:
     """``(text_id, spans)``: byte ranges to remove from each text, unmerged.
 
-    ``docs`` holds ``text_id``, equal for equal texts only, and ``text``.
+    ``docs`` holds ``text_id``, equal for equal texts only, and ``text``. Buckets
+    whose runs may hold more than ``block`` windows are counted instead of sorted.
     """
     runs = stored(_all_runs(docs, length), "runs")
-    crowded = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")).where("n > 1")
-    met = stored(runs.join(crowded.select("anchor", (F.col("low") < F.col("high")).alias("differ")), "anchor"), "repeated-anchors")
+    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")).where("n > 1")
+    crowded = F.col("n") > block // (length - STEP + 1)
+    # Written first: a join of two plain tables lets Spark split the rows of a common anchor.
+    anchors = stored(anchors.select("anchor", (F.col("low") < F.col("high")).alias("differ"), crowded.alias("crowded")), "anchors")
+    met = stored(runs.join(anchors, "anchor"), "repeated-anchors")
     copies = met.where("not differ").select("text_id", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
     place = F.min(F.struct("text_id", "start", "windows", "lead")).alias("at")
-    distinct = met.where("differ").groupBy("anchor", "content").agg(F.count("*").alias("n"), place)
-    wanted = distinct.groupBy(F.col("at.text_id").alias("text_id")).agg(F.collect_list(F.struct("anchor", "content", "n", "at.start", "at.windows", "at.lead")).alias("runs"))
-    found = stored(_sorted_buckets(_snippets(docs, wanted, length), length), "stretches")
+
+    def snippets(runs: DataFrame) -> DataFrame:
+        distinct = runs.groupBy("anchor", "content").agg(F.count("*").alias("n"), place)
+        wanted = distinct.groupBy(F.col("at.text_id").alias("text_id")).agg(F.collect_list(F.struct("anchor", "content", "n", "at.start", "at.windows", "at.lead")).alias("runs"))
+        return _snippets(docs, wanted, length)
+
+    found = stored(_sorted_buckets(snippets(met.where("differ and not crowded")), length), "stretches")
+    if not anchors.where("differ and crowded").isEmpty():
+        found = found.union(stored(_counted_windows(snippets(met.where("differ and crowded")), length), "stretches"))
     begin = F.col("start") + F.col("first").cast("int")
     partly = met.where("differ").join(found, ["anchor", "content"]).select("text_id", begin.alias("start"), (F.col("start") + F.col("last").cast("int") + length).alias("end"))
     return copies.union(partly).distinct().groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -231,17 +272,18 @@ def _merged(spans: list[dict] | None) -> list[list[int]]:
     return out
 
 
-def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 200, block: int = BLOCK_SUFFIXES) -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` added.
 
     Texts count as UTF-8 bytes, null as empty; matches never cross texts, and all are
     judged on the input, so no copy of a repeated passage stays. Repeated rows
     count as copies of each other. ``kept`` is binary: a cut may split a character.
-    Added columns replace existing ones of the same name.
+    Added columns replace existing ones of the same name. ``block`` is the number of
+    windows that a task sorts at once; it does not change the result.
     """
     texts = docs.withColumn("_text", F.coalesce("text", F.lit("")))
     texts = texts.withColumn("_text_id", F.xxhash64("_text", F.length("_text")))
-    spans = repeated_spans(texts.select(F.col("_text_id").alias("text_id"), F.col("_text").alias("text")), length)
+    spans = repeated_spans(texts.select(F.col("_text_id").alias("text_id"), F.col("_text").alias("text")), length, block)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from glowcast.llm.repeated_passages import without_repeats
 
 
@@ -20,7 +22,8 @@ def plain(texts, length):
     return out
 
 
-def test_equals_window_counts(spark):
+@pytest.mark.parametrize("block", [1 << 19, 600, 0])  # all buckets sorted, crowded ones counted, all counted
+def test_equals_window_counts(spark, block):
     draw = random.Random(4)
     text = lambda n: "".join(draw.choice("abcdé \n") for _ in range(n))
     shared = [text(n) for n in (150, 199, 200, 201, 260, 900)]
@@ -32,7 +35,7 @@ def test_equals_window_counts(spark):
     near[2500] = "Z"
     texts.append("".join(near))
     rows = [(i, t, "clash") for i, t in enumerate(texts)]
-    got = {r.doc_id: r for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string, n_bytes string"), 200).collect()}
+    got = {r.doc_id: r for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string, n_bytes string"), 200, block).collect()}
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in (got[i] for i in range(len(texts)))] == plain(texts, 200)
 
 
