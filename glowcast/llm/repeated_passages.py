@@ -228,7 +228,7 @@ def _counted_windows(snippets: DataFrame, length: int) -> DataFrame:
 
     windows = stored(snippets.mapInArrow(read, "anchor long, content long, n long, place long, window long"), "windows")
     again = stored(windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window"), "repeated-windows")
-    places = windows.join(again, "window").groupBy("anchor", "content").agg(F.sort_array(F.collect_list("place")).alias("at"))
+    places = windows.join(again, "window", "left_semi").groupBy("anchor", "content").agg(F.sort_array(F.collect_list("place")).alias("at"))
     edge = lambda step: F.filter("at", lambda x, i: F.coalesce(F.get("at", i + step) != x + step, F.lit(True)))
     return places.select("anchor", "content", F.explode(F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last"))).alias("s")).select("anchor", "content", "s.first", "s.last")
 
@@ -237,26 +237,28 @@ def repeated_spans(docs: DataFrame, length: int, block: int = BLOCK_SUFFIXES) ->
     """``(text_id, spans)``: byte ranges to remove from each text, unmerged.
 
     ``docs`` holds ``text_id``, equal for equal texts only, and ``text``. Buckets
-    whose runs may hold more than ``block`` windows are counted instead of sorted.
+    whose different runs hold more than ``block`` windows are counted instead of sorted.
     """
     runs = stored(_all_runs(docs, length), "runs")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")).where("n > 1")
-    crowded = F.col("n") > block // (length - STEP + 1)
     # Written first: a join of two plain tables lets Spark split the rows of a common anchor.
-    anchors = stored(anchors.select("anchor", (F.col("low") < F.col("high")).alias("differ"), crowded.alias("crowded")), "anchors")
+    anchors = stored(anchors.select("anchor", (F.col("low") < F.col("high")).alias("differ")), "anchors")
     met = stored(runs.join(anchors, "anchor"), "repeated-anchors")
     copies = met.where("not differ").select("text_id", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
     place = F.min(F.struct("text_id", "start", "windows", "lead")).alias("at")
+    distinct = stored(met.where("differ").groupBy("anchor", "content").agg(F.count("*").alias("n"), place), "distinct-runs")
+    crowded = stored(distinct.groupBy("anchor").agg(F.sum("at.windows").alias("size")).where(F.col("size") > block).select("anchor"), "crowded-anchors")
 
     def snippets(runs: DataFrame) -> DataFrame:
-        distinct = runs.groupBy("anchor", "content").agg(F.count("*").alias("n"), place)
-        wanted = distinct.groupBy(F.col("at.text_id").alias("text_id")).agg(F.collect_list(F.struct("anchor", "content", "n", "at.start", "at.windows", "at.lead")).alias("runs"))
+        wanted = runs.groupBy(F.col("at.text_id").alias("text_id")).agg(F.collect_list(F.struct("anchor", "content", "n", "at.start", "at.windows", "at.lead")).alias("runs"))
         return _snippets(docs, wanted, length)
 
-    found = stored(_sorted_buckets(snippets(met.where("differ and not crowded")), length), "stretches")
-    if not anchors.where("differ and crowded").isEmpty():
-        found = found.union(stored(_counted_windows(snippets(met.where("differ and crowded")), length), "stretches"))
+    if crowded.isEmpty():
+        found = stored(_sorted_buckets(snippets(distinct), length), "stretches")
+    else:
+        found = stored(_sorted_buckets(snippets(distinct.join(crowded, "anchor", "left_anti")), length), "stretches")
+        found = found.union(stored(_counted_windows(snippets(distinct.join(crowded, "anchor", "left_semi")), length), "stretches"))
     begin = F.col("start") + F.col("first").cast("int")
     partly = met.where("differ").join(found, ["anchor", "content"]).select("text_id", begin.alias("start"), (F.col("start") + F.col("last").cast("int") + length).alias("end"))
     return copies.union(partly).distinct().groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

@@ -22,7 +22,7 @@ def plain(texts, length):
     return out
 
 
-@pytest.mark.parametrize("block", [1 << 19, 600, 0])  # all buckets sorted, crowded ones counted, all counted
+@pytest.mark.parametrize("block", [1 << 19, 300, 0])  # all buckets sorted, crowded ones counted, all counted
 def test_equals_window_counts(spark, block):
     draw = random.Random(4)
     text = lambda n: "".join(draw.choice("abcdé \n") for _ in range(n))
