@@ -215,13 +215,12 @@ def similar_documents(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80,
 
     # One comparison per set joins most copies; only what is still apart is compared further.
     met = pairs.select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
-    links = stored(_links(met.groupBy("a").agg(F.min("b").alias("b")), sets, share), "links")
-    roots = connected_components(links)
+    roots = connected_components(stored(_links(met.groupBy("a").agg(F.min("b").alias("b")), sets, share), "links"))
     for candidates in (lambda: _apart(met, roots), lambda: _pairs_between_components(pairs, sets, roots, share)):
         more = stored(_links(candidates(), sets, share), "links")
         if not more.isEmpty():
-            links = links.union(more)
-            roots = connected_components(links)
+            # Known components stand for their links, so few steps are left.
+            roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     rooted = sketches.drop("entries").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
