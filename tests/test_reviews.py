@@ -48,6 +48,17 @@ def test_stability_worked_example(spark):
     assert s.recent_vs_prior_year_ratio == 2.5
 
 
+def test_cohort_cut_and_ties(spark):
+    """Made-up products with one month each, so only their review totals tell them apart."""
+    totals = {"P4": 10, "P3": 20, "P2": 20, "P1": 30, "P5": 2}
+    rows = [(p, 5, 1.0, dt.date(2022, 1, 15)) for p, n in totals.items() for _ in range(n)]
+    stability = rev.review_stability(rev.review_velocity(_reviews(spark, rows), _products(spark, totals)))
+    ranked = rev.stability_rank(stability, min_reviews=10)
+    assert {r.product_id: r.stability_rank for r in ranked.collect()} == {"P1": 1, "P2": 2, "P3": 2, "P4": 4}
+    cohort = rev.pilot_cohort(ranked, n=2).orderBy("review_count_rank").collect()
+    assert [(r.product_id, r.review_count_rank) for r in cohort] == [("P1", 1), ("P2", 2)]
+
+
 def test_stability_rank_gaps_and_null_first(spark):
     stab = spark.createDataFrame(
         [("A", 0.5, 600), ("B", 0.5, 600), ("C", 0.6, 900), ("D", None, 700), ("E", 0.1, 10)],
