@@ -1,11 +1,13 @@
 """Pack documents into sequences of one length, related documents together.
 
 Documents become token ids. Whole sequences are cut off long documents first;
-what remains of each is placed by retrieval. The remainders are dealt into
-shards by a shared rare token, each shard gets an inverted index with BM25
-weights, and each seed document asks it for its nearest unused neighbours, which
-fill the seed's sequence. The last neighbour is cut where the sequence is full
-and its rest opens the next one, so only the last sequence of a task has room.
+what remains of each is placed by retrieval. BM25 weights rest on document
+frequencies over the whole corpus. The remainders are sorted by their
+highest-weighted tokens and cut into shards, so that related ones share a shard
+however large the corpus is. Each shard gets an inverted index, and each seed
+document asks it for its nearest unused neighbours, which fill the seed's
+sequence. The last neighbour is cut where the sequence is full and its rest
+opens the next one, so only the last sequence of a task has room.
 """
 
 from __future__ import annotations
@@ -19,12 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glowcast.llm.grams import mix, slices
+from glowcast.llm.grams import slices
 from glowcast.llm.scratch import stored
 from glowcast.llm.tokens import ENCODED, encoder, with_end
 
 #: Remainders per inverted index, and the BM25 constants for term saturation and length.
 SHARD_DOCS, K1, B = 1024, 1.2, 0.75
+#: Highest-weighted tokens by which remainders are sorted.
+KEY_TOKENS = 4
 
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 _NAMES = [x.split()[0] for x in _PIECE.split(", ")]
@@ -36,42 +40,77 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
 
 
 def _cut(docs: DataFrame, tokenizer: str, end: int, length: int) -> DataFrame:
-    """Full sequences of each document, and its remainder with ids and a key that related remainders share."""
+    """Full sequences of each document, and its remainder with ids."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 40
-        types = [pa.int64()] * 8 + [pa.binary()]
+        types = [pa.int64()] * 7 + [pa.binary()]
         for batch in batches:
             for part in slices(batch, size=ENCODED):
                 ids, first = with_end(*encoder(tokenizer).encode(part.column("text")), end)
                 ids, rows = ids.astype("<u4"), []
-                keys = mix(ids.astype(np.uint64)) >> np.uint64(1)
                 for doc_id, a, b in zip(part.column("doc_id").to_pylist(), first[:-1], first[1:], strict=True):
                     full = (b - a) // length * length
                     for start in range(0, full, length):
-                        rows.append((doc_id, start, length, zlib.crc32(ids[a + start : a + start + length].tobytes()), b - a, sequence, 0, None, None))
+                        rows.append((doc_id, start, length, zlib.crc32(ids[a + start : a + start + length].tobytes()), b - a, sequence, 0, None))
                         sequence += 1
                     if full < b - a:
-                        rows.append((doc_id, full, b - a - full, None, b - a, None, None, int(keys[a + full : b].min()), ids[a + full : b].tobytes()))
-                yield _batch(rows, [*_NAMES, "key", "ids"], types)
+                        rows.append((doc_id, full, b - a - full, None, b - a, None, None, ids[a + full : b].tobytes()))
+                yield _batch(rows, [*_NAMES, "ids"], types)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(read, f"{_PIECE}, key long, ids binary")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(read, f"{_PIECE}, ids binary")
+
+
+class Weights:
+    """BM25 term weights from the document frequency of each token id, the number of texts and their mean length."""
+
+    def __init__(self, found: np.ndarray, texts: int, mean_length: float):
+        self.rarity = np.log1p((texts - found + 0.5) / (found + 0.5)).astype(np.float32)
+        self.shared, self.mean_length = found > 1, mean_length
+
+    def of(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        return self.rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / self.mean_length))
+
+    def key(self, text: np.ndarray) -> list[int]:
+        """The highest-weighted tokens of a text that other texts have too, highest first."""
+        terms, counts = np.unique(text, return_counts=True)
+        shared = self.shared[terms]
+        terms, counts = terms[shared], counts[shared]
+        return terms[np.argsort(-self.of(terms, counts, len(text)), kind="stable")[:KEY_TOKENS]].tolist()
+
+
+def _weights(rest: DataFrame) -> Weights:
+    """Weights over all of ``rest``; one row per distinct token reaches the driver."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch.column("ids"):
+                terms = np.unique(np.frombuffer(ids.as_py(), "<u4"))
+                if terms[-1] >= len(found):
+                    found = np.append(found, np.zeros(int(terms[-1]) + 1, np.int64))
+                found[terms] += 1
+        terms = np.flatnonzero(found)
+        yield pa.record_batch([pa.array(terms), pa.array(found[terms])], names=["term", "n"])
+
+    counts = rest.select("ids").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    terms, total = counts.column("term").to_numpy(), rest.agg(F.count("*").alias("texts"), F.avg("length").alias("mean_length")).first()
+    found = np.zeros(terms.max(initial=-1) + 1, np.int64)
+    found[terms] = counts.column("n").to_numpy()
+    return Weights(found, total.texts, total.mean_length or 1.0)
 
 
 class Index:
     """BM25 over the token ids of a few texts; used texts drop out of later answers."""
 
-    def __init__(self, texts: list[np.ndarray]):
+    def __init__(self, texts: list[np.ndarray], weights: Weights):
         lengths = np.array([len(t) for t in texts])
         owner = np.repeat(np.arange(len(texts)), lengths)
         pairs, counts = np.unique(np.concatenate(texts).astype(np.int64) * len(texts) + owner, return_counts=True)
         terms, self.owners = np.divmod(pairs, len(texts))
         self.terms, self.starts = np.unique(terms, return_index=True)
         self.ends = np.append(self.starts[1:], len(terms))
-        found = self.ends - self.starts
-        rarity = np.log1p((len(texts) - found + 0.5) / (found + 0.5))
-        size = K1 * (1 - B + B * lengths / lengths.mean())
-        self.weights = np.repeat(rarity, found) * counts * (K1 + 1) / (counts + size[self.owners])
+        self.weights = weights.of(terms, counts, lengths[self.owners])
         self.unused = np.ones(len(texts), dtype=bool)
 
     def neighbours(self, text: np.ndarray) -> np.ndarray:
@@ -87,8 +126,8 @@ class Index:
 class Packer:
     """Fills sequences one after the other and remembers how full the current one is."""
 
-    def __init__(self, length: int, sequence: int):
-        self.length, self.sequence, self.filled = length, sequence, 0
+    def __init__(self, length: int, sequence: int, weights: Weights):
+        self.length, self.sequence, self.filled, self.weights = length, sequence, 0, weights
 
     def place(self, doc: dict, ids: np.ndarray, done: int) -> tuple[int, tuple]:
         """Put as many of ``ids[done:]`` as fit into the current sequence; returns how many ids are placed now."""
@@ -101,7 +140,7 @@ class Packer:
 
     def shard(self, docs: list[dict]) -> Iterator[tuple]:
         texts = [np.frombuffer(d["ids"], "<u4") for d in docs]
-        index = Index(texts)
+        index = Index(texts, self.weights)
         seed = 0
         while seed is not None:
             index.unused[seed] = False
@@ -130,11 +169,17 @@ def packed(docs: DataFrame, tokenizer: str, end: int, length: int = 2048) -> Dat
     ``sequence_id`` and ``offset``. Repeated rows are packed as often as they occur.
     """
     cut = stored(_cut(docs, tokenizer, end, length), "remainders")
-    rest = cut.where("ids is not null").select("doc_id", "start", "doc_tokens", "key", "ids")
+    rest = cut.where("ids is not null").select("doc_id", "start", "length", "doc_tokens", "ids")
+    weights = _weights(rest)
     order = ("key", "doc_id", "start", "doc_tokens")
 
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [weights.key(np.frombuffer(ids.as_py(), "<u4")) for ids in batch.column("ids")]
+            yield batch.append_column("key", pa.array(keys, pa.list_(pa.int64())))
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, waiting = Packer(length, (1 << 62) + (TaskContext.get().partitionId() << 40)), []
+        packer, waiting = Packer(length, (1 << 62) + (TaskContext.get().partitionId() << 40), weights), []
         types = [pa.int64()] * 7
         for batch in batches:
             for start in range(0, batch.num_rows, SHARD_DOCS):
@@ -145,5 +190,6 @@ def packed(docs: DataFrame, tokenizer: str, end: int, length: int = 2048) -> Dat
         if waiting:
             yield _batch(list(packer.shard(waiting)), _NAMES, types)
 
-    placed = rest.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(fill, _PIECE)
+    related = rest.mapInArrow(keyed, "doc_id long, start long, length long, doc_tokens long, ids binary, key array<long>")
+    placed = related.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(fill, _PIECE)
     return cut.where("ids is null").select(*_NAMES).union(placed)

@@ -1,6 +1,7 @@
 """Token ids read back from files and from packed sequences, against plain encoding of made-up texts."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -48,6 +49,19 @@ def test_every_id_is_packed_once(spark, tokenizer_dir):
     assert max(filled.values()) <= 64
 
 
+def test_related_texts_far_apart_share_a_sequence(spark, tokenizer_dir):
+    """Made-up texts: 1500 pairs share a few words, all texts share common ones, and ids keep partners apart."""
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    words = sorted(w for w in Tokenizer.from_file(path).get_vocab() if w.isascii() and w.isalpha() and w.islower() and len(w) > 4)
+    draw = random.Random(3)
+    common, topics = words[:12], [draw.sample(words[12:], 6) for _ in range(1500)]
+    docs = spark.createDataFrame([(i, " ".join(common + topics[i % 1500])) for i in range(3000)], "doc_id long, text string")
+    sequences = {}
+    for p in packed(docs, path, end=1, length=256).collect():
+        sequences.setdefault(p.doc_id, set()).add(p.sequence_id)
+    assert sum(bool(sequences[i] & sequences[i + 1500]) for i in range(1500)) > 1350
+
+
 def test_words_encoded_together_keep_their_ids(tokenizer_dir, monkeypatch):
     """Made-up words, some of which come apart in lower case, over several memories."""
     monkeypatch.setattr(tokens, "REMEMBERED", 20)
