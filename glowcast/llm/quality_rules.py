@@ -1,11 +1,13 @@
 """Keep or reject documents by text counts and by how they compare with trusted text.
 
-The main verdict is a log-likelihood ratio. Each word is reduced to its shape
-(runs of letters and digits become one sign each, symbols stay), and the shape
-pairs of neighbouring words are hashed into buckets. Two multinomials over the
-buckets, one from trusted documents and one from the whole corpus, give every
-bucket a weight; a document's score is the mean weight of its pairs. Text made
-of tables, decorations or shouting scores far below trusted prose in any language.
+The main verdict rests on two log-likelihood ratios, and a document must pass both.
+One looks at form: each word is reduced to its shape (runs of letters and digits
+become one sign each, symbols stay), and the shape pairs of neighbouring words are
+hashed into buckets. The other looks at content: it hashes the lower-cased words and
+word pairs themselves. Counts in trusted documents and in the whole corpus give every
+bucket a weight; a document's ratio is the mean weight of its buckets. Tables,
+decorations and shouting score far below trusted prose by their form in any language;
+spam and boilerplate in plain words, by words that trusted documents lack.
 
 All work is in DataFrame expressions; what is learned is one weight per bucket.
 """
@@ -13,12 +15,15 @@ All work is in DataFrame expressions; what is learned is one weight per bucket.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 4096
+#: Buckets of shape pairs; those of words and word pairs come after them.
+SHAPES, WORDS = 1 << 12, 1 << 16
+BUCKETS = SHAPES + WORDS
 SYMBOLS = "[#*$%&|<>]"
 
 
@@ -69,45 +74,57 @@ def shape_pairs(text: Column) -> Column:
     shape = F.regexp_replace(F.coalesce(text, F.lit("")), r"[a-z\x{80}-\x{10FFFF}]+", "a")
     shape = F.regexp_replace(F.regexp_replace(shape, "[A-Z]{2,}", "AA"), "[0-9]+", "0")
     pair = lambda w: F.slice(
-        F.transform(w, lambda x, i: F.pmod(F.xxhash64(x, F.get(w, i + 1)), F.lit(BUCKETS)).cast("int")), F.lit(1), F.greatest(F.size(w) - 1, F.least(F.size(w), F.lit(1)))
+        F.transform(w, lambda x, i: F.pmod(F.xxhash64(x, F.get(w, i + 1)), F.lit(SHAPES)).cast("int")), F.lit(1), F.greatest(F.size(w) - 1, F.least(F.size(w), F.lit(1)))
     )
     return _bind(_words(shape), pair)
 
 
+def word_grams(text: Column) -> Column:
+    """Bucket of each lower-cased word and of each pair of neighbouring words."""
+    bucket = lambda *x: (F.pmod(F.xxhash64(*x), F.lit(WORDS)) + SHAPES).cast("int")
+    pairs = lambda w: F.slice(F.transform(w, lambda x, i: bucket(x, F.get(w, i + 1))), F.lit(1), F.greatest(F.size(w) - 1, F.lit(0)))
+    return _bind(_words(F.lower(F.coalesce(text, F.lit("")))), lambda w: F.concat(F.transform(w, lambda x: bucket(x)), pairs(w)))
+
+
 def fit_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Log-likelihood ratio of each bucket, trusted documents against all documents.
 
-    ``trusted`` holds the ``doc_id`` of trusted documents. Both multinomials are
-    smoothed with one count per bucket. Without trusted text every weight is 0.
+    ``trusted`` holds the ``doc_id`` of trusted documents. Shape counts are smoothed
+    with one count per bucket. Most words are rare, so a word bucket's trusted count is
+    compared with the count expected from the corpus, one added to both: what
+    is too rare to judge weighs about 0. Trusted documents should cover each common
+    language, as its words count against it otherwise. Without trusted text every weight is 0.
     """
-    pairs = docs.select("doc_id", shape_pairs(F.col("text")).alias("pairs"))
+    grams = docs.select("doc_id", F.concat(shape_pairs(F.col("text")), word_grams(F.col("text"))).alias("grams"))
     known = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(1).cast("long"))
     counts = (
-        pairs.join(known, "doc_id", "left")
-        .select(F.explode("pairs").alias("bucket"), F.coalesce("trusted", F.lit(0).cast("long")).alias("trusted"))
+        grams.join(known, "doc_id", "left")
+        .select(F.explode("grams").alias("bucket"), F.coalesce("trusted", F.lit(0).cast("long")).alias("trusted"))
         .groupBy("bucket")
         .agg(F.sum("trusted").alias("trusted"), F.count("*").alias("all"))
     )
-    table = F.explode(F.sequence(F.lit(0), F.lit(BUCKETS - 1))).alias("bucket")
-    every = docs.sparkSession.range(1).select(table).join(counts, "bucket", "left").fillna(0)
-    sums = counts.agg(F.sum("trusted").alias("t"), F.sum("all").alias("n")).first()
-    if not sums.t:
+    good, every = [0] * BUCKETS, [0] * BUCKETS
+    for bucket, t, n in counts.collect():
+        good[bucket], every[bucket] = t, n
+    if not any(good):
         return [0.0] * BUCKETS
-    ratio = F.log((F.col("trusted") + 1) / F.lit(float(sums.t + BUCKETS))) - F.log((F.col("all") + 1) / F.lit(float(sums.n + BUCKETS)))
-    return [r.w for r in every.select("bucket", ratio.alias("w")).orderBy("bucket").collect()]
+    t, n = sum(good[:SHAPES]) + SHAPES, sum(every[:SHAPES]) + SHAPES
+    shapes = [math.log((g + 1) / t) - math.log((e + 1) / n) for g, e in zip(good[:SHAPES], every[:SHAPES], strict=True)]
+    share = sum(good[SHAPES:]) / sum(every[SHAPES:])
+    return shapes + [math.log((g + 1) / (e * share + 1)) for g, e in zip(good[SHAPES:], every[SHAPES:], strict=True)]
 
 
 def judged(docs: DataFrame, weights: list[float], threshold: float = -0.5) -> DataFrame:
     """``docs`` with the text counts, ``llr``, ``base_failed`` and ``kept`` added.
 
     A document fails the base rules with under 50 words, or with more than half
-    of its words in repeated three-word windows. Of the others, those whose mean
-    weight ``llr`` is at least ``threshold`` are kept. Null texts count as empty
+    of its words in repeated three-word windows. Of the others, those whose ``llr``,
+    the lower of the mean weights of shapes and of words, is at least ``threshold`` are kept. Null texts count as empty
     and are rejected. Added columns replace existing ones of the same name.
     """
     table = F.from_json(F.lit(json.dumps([round(w, 6) for w in weights])), "array<double>")
     mean = lambda p: F.aggregate(p, F.lit(0.0), lambda a, b: a + F.get(table, b)) / F.greatest(F.size(p), F.lit(1))
-    out = docs.withColumns(text_counts(F.col("text")) | {"llr": _bind(shape_pairs(F.col("text")), mean)})
+    out = docs.withColumns(text_counts(F.col("text")) | {"llr": F.least(_bind(shape_pairs(F.col("text")), mean), _bind(word_grams(F.col("text")), mean))})
     out = out.withColumns({k: F.col(f"_words.{k}") for k in ("n_words", "word_chars", "n_repeat_words")}).drop("_words")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return out.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold))

@@ -36,3 +36,14 @@ def test_keeps_prose_and_rejects_decorated_text(spark):
     assert judged.where(F.col("kept") != F.coalesce(F.col("doc_id") % 5 != 0, F.lit(True))).count() == 0
     assert set(quality_rules.fit_weights(docs, trusted.limit(0))) == {0.0}
     assert quality_rules.judged(docs.limit(0), [0.0] * quality_rules.BUCKETS).count() == 0
+
+
+def test_rejects_spam_in_plain_words(spark):
+    """Made-up words: spam has the shapes of prose and differs by its vocabulary only."""
+    draw = random.Random(2)
+    word = lambda letters: "".join(draw.choice(letters) for _ in range(draw.randrange(3, 9)))
+    prose, spam = [word("abcdefgh") for _ in range(400)], [word("mnopqrst") for _ in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(draw.choices(prose if i % 4 else spam, k=120))) for i in range(200)], "doc_id long, text string")
+    trusted = docs.where("doc_id < 100 and doc_id % 4 != 0").select("doc_id")
+    judged = quality_rules.judged(docs, quality_rules.fit_weights(docs, trusted))
+    assert judged.where(F.col("kept") != (F.col("doc_id") % 4 != 0)).count() == 0
