@@ -39,13 +39,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat small sources up to twice, so that large ones do not drown them; every document stays."""
-    return mixing.mixed(docs, queries.word_count(), max_passes=2.0).select(*docs.columns)
+    """Repeat small sources up to twice, so that large ones do not drown them; every document stays. ``mix`` tells its uses apart."""
+    return mixing.mixed(docs, queries.word_count(), max_passes=2.0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 token ids."""
-    return packing.packed(docs, queries.tokenizer_file("word_bpe_49k.json"), end=1, length=2048)
+    """Pack the documents into sequences of 2048 token ids, the uses of one document apart."""
+    return packing.packed(docs, queries.tokenizer_file("word_bpe_49k.json"), end=1, length=2048, use=F.col("mix.pass_no"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -7,7 +7,7 @@ highest-weighted tokens and cut into shards, so that related ones share a shard
 however large the corpus is. Each shard gets an inverted index, and each seed
 document asks it for its nearest unused neighbours, which fill the seed's
 sequence. The last neighbour is cut where the sequence is full and its rest
-opens the next one, so only the last sequence of a task has room.
+opens the next one, so only the last sequence of a task, or of a use, has room.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glowcast.llm.grams import slices
@@ -39,26 +39,27 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
 
-def _cut(docs: DataFrame, tokenizer: str, end: int, length: int) -> DataFrame:
-    """Full sequences of each document, and its remainder with ids."""
+def _cut(docs: DataFrame, tokenizer: str, end: int, length: int, use: Column) -> DataFrame:
+    """Full sequences of each document, and its remainder with ids and the number of its use."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 40
-        types = [pa.int64()] * 7 + [pa.binary()]
+        types = [pa.int64()] * 8 + [pa.binary()]
         for batch in batches:
             for part in slices(batch, size=ENCODED):
                 ids, first = with_end(*encoder(tokenizer).encode(part.column("text")), end)
                 ids, rows = ids.astype("<u4"), []
-                for doc_id, a, b in zip(part.column("doc_id").to_pylist(), first[:-1], first[1:], strict=True):
+                for doc_id, use_no, a, b in zip(part.column("doc_id").to_pylist(), part.column("use").to_pylist(), first[:-1], first[1:], strict=True):
                     full = (b - a) // length * length
                     for start in range(0, full, length):
-                        rows.append((doc_id, start, length, zlib.crc32(ids[a + start : a + start + length].tobytes()), b - a, sequence, 0, None))
+                        rows.append((doc_id, start, length, zlib.crc32(ids[a + start : a + start + length].tobytes()), b - a, sequence, 0, use_no, None))
                         sequence += 1
                     if full < b - a:
-                        rows.append((doc_id, full, b - a - full, None, b - a, None, None, ids[a + full : b].tobytes()))
-                yield _batch(rows, [*_NAMES, "ids"], types)
+                        rows.append((doc_id, full, b - a - full, None, b - a, None, None, use_no, ids[a + full : b].tobytes()))
+                yield _batch(rows, [*_NAMES, "use", "ids"], types)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(read, f"{_PIECE}, ids binary")
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), use.cast("long").alias("use"), "text")
+    return source.mapInArrow(read, f"{_PIECE}, use long, ids binary")
 
 
 class Weights:
@@ -138,6 +139,11 @@ class Packer:
             self.sequence, self.filled = self.sequence + 1, 0
         return done + len(taken), row
 
+    def close(self) -> None:
+        """Leave the rest of the current sequence empty."""
+        if self.filled:
+            self.sequence, self.filled = self.sequence + 1, 0
+
     def shard(self, docs: list[dict]) -> Iterator[tuple]:
         texts = [np.frombuffer(d["ids"], "<u4") for d in docs]
         index = Index(texts, self.weights)
@@ -160,18 +166,21 @@ class Packer:
                 yield self.place(docs[i], texts[i], 0)[1]
 
 
-def packed(docs: DataFrame, tokenizer: str, end: int, length: int = 2048) -> DataFrame:
+def packed(docs: DataFrame, tokenizer: str, end: int, length: int = 2048, use: Column | None = None) -> DataFrame:
     """Pieces of ``docs`` and their places in sequences of ``length`` ids.
 
     Each document is encoded with the tokenizer file and closed with the id ``end``;
     null texts count as empty. Each id lies in one piece. Returns ``doc_id``, ``start``
     (the document's ids before the piece), ``length``, ``ids_crc32``, ``doc_tokens``,
     ``sequence_id`` and ``offset``. Repeated rows are packed as often as they occur.
+
+    Where documents are repeated on purpose, ``use`` numbers the uses of each. Rows with
+    different numbers never share a sequence, so no document lies beside its own copy.
     """
-    cut = stored(_cut(docs, tokenizer, end, length), "remainders")
-    rest = cut.where("ids is not null").select("doc_id", "start", "length", "doc_tokens", "ids")
+    cut = stored(_cut(docs, tokenizer, end, length, F.lit(0) if use is None else use), "remainders")
+    rest = cut.where("ids is not null").select("doc_id", "start", "length", "doc_tokens", "use", "ids")
     weights = _weights(rest)
-    order = ("key", "doc_id", "start", "doc_tokens")
+    order = ("use", "key", "doc_id", "start", "doc_tokens")
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,16 +189,24 @@ def packed(docs: DataFrame, tokenizer: str, end: int, length: int = 2048) -> Dat
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, waiting = Packer(length, (1 << 62) + (TaskContext.get().partitionId() << 40), weights), []
-        types = [pa.int64()] * 7
+        types, current = [pa.int64()] * 7, None
         for batch in batches:
-            for start in range(0, batch.num_rows, SHARD_DOCS):
-                waiting += batch.slice(start, SHARD_DOCS).to_pylist()
-                while len(waiting) >= SHARD_DOCS:
-                    yield _batch(list(packer.shard(waiting[:SHARD_DOCS])), _NAMES, types)
-                    waiting = waiting[SHARD_DOCS:]
+            uses = batch.column("use").to_pylist()
+            edges = [0, *(i for i in range(1, len(uses)) if uses[i] != uses[i - 1]), len(uses)]
+            for first, last in zip(edges[:-1], edges[1:], strict=True):
+                if first < last and uses[first] != current:
+                    if waiting:
+                        yield _batch(list(packer.shard(waiting)), _NAMES, types)
+                    packer.close()
+                    waiting, current = [], uses[first]
+                for start in range(first, last, SHARD_DOCS):
+                    waiting += batch.slice(start, min(SHARD_DOCS, last - start)).to_pylist()
+                    while len(waiting) >= SHARD_DOCS:
+                        yield _batch(list(packer.shard(waiting[:SHARD_DOCS])), _NAMES, types)
+                        waiting = waiting[SHARD_DOCS:]
         if waiting:
             yield _batch(list(packer.shard(waiting)), _NAMES, types)
 
-    related = rest.mapInArrow(keyed, "doc_id long, start long, length long, doc_tokens long, ids binary, key array<long>")
+    related = rest.mapInArrow(keyed, "doc_id long, start long, length long, doc_tokens long, use long, ids binary, key array<long>")
     placed = related.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(fill, _PIECE)
     return cut.where("ids is null").select(*_NAMES).union(placed)
