@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcast.llm import classifier, jaccard_join, language_model, mixing, packing, quality_rules, repeated_passages, token_frames, top_k, web_archive
+from glowcast.llm import classifier, filter_audit, jaccard_join, language_model, mixing, packing, quality_rules, repeated_passages, token_frames, top_k, url_rules, web_archive
+from glowcast.llm.url_rules import ALLOW, BLOCK, Rule
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +97,28 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 200 bytes that the corpus repeats."""
     left = repeated_passages.without_repeats(table(spark, data_dir, "documents").select("doc_id", "text"), length=200)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order of applying them."""
+    judged = filter_audit.judged(table(spark, data_dir, "documents"))
+    return filter_audit.interactions(filter_audit.with_labels(judged, table(spark, data_dir, "labels")))
+
+
+#: Sites to take or leave, and words of spam hosts.
+URL_RULES = [
+    Rule(ALLOW, "com/"),
+    Rule(BLOCK, "example.com/en/"),
+    Rule(ALLOW, "www.example.com/en/"),
+    Rule(BLOCK, "net/es/"),
+    Rule(BLOCK, "net/fr/"),
+    Rule(BLOCK, "^casino^"),
+    Rule(BLOCK, "^pills^"),
+    Rule(BLOCK, "^spam^"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL may be used, and the site rule that says so; other URLs may be used unless they hold a word of spam hosts."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    return url_rules.judged(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "word_rule")
