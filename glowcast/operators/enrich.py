@@ -8,13 +8,19 @@ anything reads them, so a later action never calls the model again.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from glowcast.session import run_folder
+from glowcast.sources.files import file_system
+
 Model = Callable[[str], str]
 
 KEYWORD_INSTRUCTIONS = """You suggest how shoppers search for skincare products.
@@ -185,30 +191,53 @@ SUMMARY_CALL_SCHEMA = StructType(
 )
 
 
+def ask_once(replies: str, key: str, model: Model, prompt: str) -> tuple[str | None, str | None]:
+    """The model's reply and the error of a failed call, asking for each ``key`` at most once.
+
+    A mark in the folder ``replies`` comes before the call and the answer after it. A repeated
+    task finds both: it takes over the answer, and where a task died during the call it
+    doesn't ask again, but reports that as an error.
+    """
+    files, folder = file_system(replies)
+    name = f"{folder}/{hashlib.sha256(key.encode()).hexdigest()}"
+    files.create_dir(folder, recursive=True)
+    answered, asked = (info.type == FileType.File for info in files.get_file_info([f"{name}.json", f"{name}.asked"]))
+    if answered:
+        with files.open_input_stream(f"{name}.json") as source:
+            return tuple(json.loads(source.read()))
+    if asked:
+        return None, "the task that asked ended before the answer was saved"
+    files.open_output_stream(f"{name}.asked").close()
+    try:
+        answer = (str(model(prompt)).strip(), None)
+    except Exception as exc:
+        answer = (None, f"{type(exc).__name__}: {exc}")
+    with files.open_output_stream(f"{name}.part") as target:
+        target.write(json.dumps(answer).encode())
+    files.move(f"{name}.part", f"{name}.json")
+    return answer
+
+
 def summarize_reviews(
-    pending: DataFrame, digests: DataFrame, model: Model, model_name: str, partitions: int = 4
+    pending: DataFrame, digests: DataFrame, model: Model, model_name: str, partitions: int = 4, replies: str | None = None
 ) -> DataFrame:
     """Summaries of pending products; failed calls are left out so a later run retries them.
 
     Every column a summary row needs travels through the model call, so the
     result is complete without joining back to (and re-reading) the inputs.
+    ``replies`` is a new folder that all executors reach, where replies are saved as they
+    arrive: with it, no product is asked about twice, however often tasks are repeated.
     """
     keep = ["product_id", "product_name", "brand_name", "total_review_count", "avg_rating", "review_sample_size"]
     work = pending.join(digests, "product_id").select(*keep, summary_prompt().alias("_prompt"))
+    replies = replies or run_folder(pending.sparkSession, "replies")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
-            out, errors = [], []
-            for text in frame["_prompt"]:
-                try:
-                    out.append(str(model(text)).strip())
-                    errors.append(None)
-                except Exception as exc:
-                    out.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
+            answers = [ask_once(replies, key, model, prompt) for key, prompt in zip(frame["product_id"], frame["_prompt"], strict=True)]
             result = frame[keep].copy()
-            result["summary"] = out
-            result["error"] = errors
+            result["summary"] = [reply for reply, _ in answers]
+            result["error"] = [error for _, error in answers]
             yield result
 
     calls = work.repartition(partitions, "product_id").mapInPandas(run, SUMMARY_CALL_SCHEMA)

@@ -104,6 +104,74 @@ def publishable_interest(landing: DataFrame, winners: DataFrame) -> DataFrame:
     return attach_product_ids(merge_landed_batches(conform_landing(landing)), winners)
 
 
+def latest_fetches(conformed: DataFrame) -> DataFrame:
+    """Each keyword's series from its highest batch alone, one row per date.
+
+    Every fetch has a scale of its own, so weeks that the latest one lacks are not
+    filled from older ones. Of several rows for a date, the earliest fetched counts,
+    then the smallest interest (NULL last), then a row that is no anchor.
+    """
+    latest = conformed.groupBy("search_keyword").agg(F.max("batch_id").alias("batch_id"))
+    order = F.struct("fetched_at", F.col("search_interest").isNull(), "search_interest", "is_anchor")
+    return (
+        conformed.join(latest, ["search_keyword", "batch_id"], "left_semi")
+        .groupBy("date", "search_keyword")
+        .agg(F.min_by(F.struct("search_interest", "is_anchor"), order).alias("w"))
+        .select("date", "search_keyword", "w.search_interest", "w.is_anchor")
+    )
+
+
+def refreshed_interest(published: DataFrame, landing: DataFrame, winners: DataFrame) -> DataFrame:
+    """The published table with the whole series of each landed keyword replaced by its latest fetch.
+
+    Rows of other keywords stay as they are, repeats included.
+    """
+    conformed = conform_landing(landing)
+    landed = conformed.select("search_keyword").distinct()
+    kept = published.join(landed, "search_keyword", "left_anti").select(*SERIES_COLUMNS)
+    return kept.union(attach_product_ids(latest_fetches(conformed), winners).select(*SERIES_COLUMNS))
+
+
+def comparable_interest(conformed: DataFrame, anchor: str = PRODUCT_ANCHOR) -> DataFrame:
+    """Keyword series in percent of the anchor keyword's mean level in the same batch.
+
+    A batch is usable if its anchor level is above 0. Each other keyword takes its
+    whole series from its first usable batch; keywords without one have no rows.
+    """
+    is_anchor = F.col("search_keyword") == anchor
+    levels = conformed.where(is_anchor).groupBy("batch_id").agg(F.avg("search_interest").alias("anchor_level")).where("anchor_level > 0")
+    series = conformed.where(~is_anchor)
+    # Joined by keyword and batch, a frequent keyword still spreads over its batches.
+    first = series.select("search_keyword", "batch_id").distinct().join(levels, "batch_id")
+    chosen = first.groupBy("search_keyword").agg(F.min(F.struct("batch_id", "anchor_level")).alias("b")).select("search_keyword", "b.*")
+    return series.join(chosen, ["search_keyword", "batch_id"]).select(
+        "batch_id",
+        "date",
+        "search_keyword",
+        "search_interest",
+        "anchor_level",
+        (100 * F.col("search_interest") / F.col("anchor_level")).alias("relative_interest"),
+    )
+
+
+def publishable_ingredient_interest(fetched: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Fetched ingredient keywords as one row per week and ingredient.
+
+    A keyword's series belongs to the ingredient of ``cohort`` it was fetched for; of
+    several, the one with the largest ``trend_rank`` takes it and the others get none. A keyword
+    that no ingredient has stands for itself. The lowest batch wins each week, then the
+    smallest interest (NULL last), then a row that is no anchor.
+    """
+    owners = cohort.groupBy(F.col("search_keyword")).agg(F.max_by("ingredient_name", "trend_rank").alias("_owner"))
+    order = F.struct("batch_id", F.col("search_interest").isNull(), "search_interest", "is_anchor")
+    return (
+        fetched.join(owners, "search_keyword", "left")
+        .groupBy("date", F.coalesce("_owner", "search_keyword").alias("ingredient_name"))
+        .agg(F.min_by(F.struct("search_interest", "is_anchor"), order).alias("w"))
+        .select("date", "ingredient_name", "w.search_interest", "w.is_anchor")
+    )
+
+
 def pending_fetch_keywords(winners: DataFrame, landing: DataFrame, anchor: str | None = PRODUCT_ANCHOR) -> DataFrame:
     """Wanted keywords that are neither the anchor nor already landed."""
     wanted = (

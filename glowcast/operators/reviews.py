@@ -182,10 +182,15 @@ def has_text(c: Column) -> Column:
     return c.isNotNull() & ~c.rlike(r"(?U)^\s*$")
 
 
+def has_review_text(c: Column) -> Column:
+    """Not NULL and not only spaces; line breaks and tabs count as text."""
+    return F.trim(c) != ""
+
+
 def text_review_stats(reviews: DataFrame, products: DataFrame, category: str = SKINCARE_CATEGORY) -> DataFrame:
     """Per in-category product: reviews with text, their mean rating, names (max)."""
     stats = (
-        reviews.where(has_text(F.col("review_text")))
+        reviews.where(has_review_text(F.col("review_text")))
         .groupBy("product_id")
         .agg(
             F.max("product_name").alias("product_name"),
@@ -242,7 +247,7 @@ def sample_reviews(
     draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in content])
     order = Window.partitionBy("product_id").orderBy(draw, *[F.col(c).asc_nulls_first() for c in content])
     return (
-        reviews.where(has_text(F.col("review_text")))
+        reviews.where(has_review_text(F.col("review_text")))
         .withColumn("sample_no", F.row_number().over(order))
         .where(F.col("sample_no") <= n)
         .join(_catalog_ids(products, category).distinct(), "product_id")

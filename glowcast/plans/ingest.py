@@ -20,8 +20,9 @@ from glowcast.operators import ingest as ig
 from glowcast.plans.ingredients import INGREDIENT_TREND_COHORT_SQL
 from glowcast.plans.models import Models
 from glowcast.session import run_folder
-from glowcast.sources.sinks import table_exists, write_report, write_table
+from glowcast.sources.sinks import write_report, write_table
 from glowcast.sources.tables import RawTables
+from glowcast.sources.versions import read_stored, table_exists
 
 
 def conform_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,38 @@ def publish_product_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     return published
 
 
+def refresh(target: str, landing: DataFrame, winners: DataFrame) -> DataFrame:
+    """Refresh the published table at ``target`` with the fetches in ``landing`` and return it.
+
+    The table changes in one step. It stays untouched when nothing has landed.
+    """
+    published = read_stored(landing.sparkSession, target)
+    if landing.isEmpty():
+        return published
+    return write_table(ig.refreshed_interest(published, landing, winners), target)
+
+
+def refresh_product_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly refresh: each landed keyword's whole series is replaced by its latest fetch, in a fresh copy of the published table."""
+    t = RawTables(spark, data_dir)
+    target = run_folder(spark, "product_interest")
+    write_table(t.product_interest, target)
+    return refresh(target, t.interest_landing, t.keyword_winners)
+
+
+def comparable_interest(spark: SparkSession, data_dir: str, anchor: str = PRODUCT_ANCHOR) -> DataFrame:
+    """Keyword series of different fetches on one scale: percent of the anchor keyword's mean level in the same fetch."""
+    return ig.comparable_interest(ig.conform_landing(RawTables(spark, data_dir).interest_landing), anchor)
+
+
+def publish_ingredients(fetched: DataFrame, cohort: DataFrame, target: str) -> DataFrame:
+    """Replace the ingredient interest table at ``target`` by the fetched series; an empty result leaves it untouched.
+
+    ``fetched`` has ``batch_id``, ``date``, ``search_keyword``, ``search_interest`` and ``is_anchor``.
+    """
+    return write_table(ig.publishable_ingredient_interest(fetched, cohort), target)
+
+
 SAVED_COLUMNS = ["generation", "batch_id", "fetched_at", "date", "search_keyword", "search_interest", "is_partial", "is_anchor"]
 
 
@@ -276,6 +309,38 @@ FROM product_interest s
 LEFT JOIN ({_WINNER_PAIRS_SQL}) w ON s.search_keyword = w.kw AND s.is_anchor IS NOT TRUE
 """
 
+REFRESH_PRODUCT_INTEREST_SQL = f"""
+WITH c AS ({CONFORM_LANDING_SQL}),
+latest AS (SELECT search_keyword, max(batch_id) AS batch_id FROM c GROUP BY 1),
+n AS (
+  SELECT date, search_keyword, search_interest, is_anchor
+  FROM c JOIN latest USING (search_keyword, batch_id)
+  QUALIFY row_number() OVER (
+    PARTITION BY date, search_keyword
+    ORDER BY fetched_at, search_interest NULLS LAST, is_anchor NULLS FIRST) = 1
+)
+SELECT date, product_id, search_keyword, search_interest, is_anchor
+FROM product_interest WHERE search_keyword NOT IN (SELECT search_keyword FROM latest)
+UNION ALL
+SELECT n.date, w.pid, n.search_keyword, n.search_interest, n.is_anchor
+FROM n LEFT JOIN ({_WINNER_PAIRS_SQL}) w ON n.search_keyword = w.kw AND n.is_anchor IS NOT TRUE
+"""
+
+COMPARABLE_INTEREST_SQL = f"""
+WITH c AS ({CONFORM_LANDING_SQL}),
+a AS (
+  SELECT batch_id, avg(search_interest) AS anchor_level FROM c
+  WHERE search_keyword = '{PRODUCT_ANCHOR}' GROUP BY 1 HAVING avg(search_interest) > 0
+),
+f AS (
+  SELECT search_keyword, min(batch_id) AS batch_id FROM c JOIN a USING (batch_id)
+  WHERE search_keyword <> '{PRODUCT_ANCHOR}' GROUP BY 1
+)
+SELECT batch_id, c.date, search_keyword, c.search_interest, a.anchor_level,
+       100 * c.search_interest / a.anchor_level AS relative_interest
+FROM c JOIN f USING (search_keyword, batch_id) JOIN a USING (batch_id)
+"""
+
 PENDING_FETCH_KEYWORDS_SQL = f"""
 SELECT search_keyword, min(review_count_rank) AS first_rank
 FROM keyword_winners

@@ -11,8 +11,9 @@ from glowcast.operators.enrich import pending_summaries as pending
 from glowcast.operators.enrich import stale_summaries as stale
 from glowcast.plans.models import Models
 from glowcast.session import run_folder
-from glowcast.sources.sinks import append_summaries, table_exists, write_table
+from glowcast.sources.sinks import append_summaries, write_table
 from glowcast.sources.tables import RawTables
+from glowcast.sources.versions import read_stored, table_exists
 
 
 def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def summarize_product_reviews(
     are stored before anything reads them, so no product is asked for twice.
     """
     t = RawTables(spark, data_dir)
-    existing = spark.read.parquet(target) if table_exists(spark, target) else None
+    existing = read_stored(spark, target) if table_exists(spark, target) else None
     todo = pending(rev.text_review_stats(t.reviews, t.products), existing, max_products, full_refresh=full_refresh)
     todo = write_table(todo, run_folder(spark, "pending_products"))
     catalog = t.products.join(todo.select("product_id"), "product_id", "left_semi")
@@ -220,7 +221,7 @@ ORDER BY total_reviews DESC, product_id
 LIMIT 200
 """
 
-TEXT_REVIEW_STATS_SQL = r"""
+TEXT_REVIEW_STATS_SQL = """
 SELECT r.product_id,
        max(r.product_name) AS product_name,
        max(r.brand_name) AS brand_name,
@@ -228,7 +229,7 @@ SELECT r.product_id,
        CAST(round(CAST(avg(r.rating) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS avg_rating
 FROM reviews r
 JOIN products p ON r.product_id = p.product_id AND p.primary_category = 'Skincare'
-WHERE r.review_text IS NOT NULL AND regexp_replace(r.review_text, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') <> ''
+WHERE trim(r.review_text, ' ') <> ''
 GROUP BY r.product_id
 """
 

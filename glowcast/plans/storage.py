@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from concurrent.futures import ThreadPoolExecutor
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from glowcast.session import run_folder
 from glowcast.sources import sinks
 from glowcast.sources.schemas import RAW_TABLES
 from glowcast.sources.tables import load_raw_tables as inventory, read_table
+from glowcast.sources.versions import table_exists
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +42,6 @@ def materialize_model(
     return sinks.materialize(Models(spark, data_dir).product_series, target, partition_by, cluster_by)
 
 
-# Raw tables copied by default: the ones other systems read back.
-EXPORTED_TABLES = ["products", "reviews", "product_interest", "ingredient_interest", "keyword_winners"]
-
-
 def export_tables(
     spark: SparkSession,
     data_dir: str,
@@ -51,17 +49,17 @@ def export_tables(
     destination: str | None = None,
     models_dir: str | None = None,
 ) -> DataFrame:
-    """Copy the named tables (default ``EXPORTED_TABLES``) and report status and rows.
+    """Copy the named tables (default: every raw table) and report status and rows.
 
     Names of model tables are looked up in ``models_dir``, the target of ``build_models``.
     """
     destination = destination or run_folder(spark, "export")
-    names = list(EXPORTED_TABLES) if names is None else names
+    names = list(RAW_TABLES) if names is None else names
 
     def open_table(name: str):
-        if models_dir and name in MART_NAMES and sinks.table_exists(spark, os.path.join(models_dir, name)):
+        if models_dir and name in MART_NAMES and table_exists(spark, os.path.join(models_dir, name)):
             return spark.read.parquet(os.path.join(models_dir, name))
-        if name not in RAW_TABLES or not sinks.table_exists(spark, os.path.join(data_dir, f"{name}.parquet")):
+        if name not in RAW_TABLES or not table_exists(spark, os.path.join(data_dir, f"{name}.parquet")):
             return None
         return read_table(spark, data_dir, name)
 
@@ -122,6 +120,77 @@ def build_models(
     return qc.assertion_report(quality_checks(models, as_of))
 
 
+#: The models other systems read, by the name they are delivered under.
+DELIVERED_MODELS = {
+    "stage_products": "products",
+    "stage_reviews": "reviews",
+    "stage_ingredient_interest": "staged_ingredient_interest",
+    "stage_product_interest": "staged_product_interest",
+    "stage_keyword_candidates": "staged_candidates",
+    "stage_keyword_winners": "winners",
+    "stage_review_summaries": "staged_summaries",
+    "product_series": "product_series",
+    "ingredient_series": "ingredient_series",
+    "product_period_change": "product_period_change",
+    "ingredient_period_change": "ingredient_period_change",
+    "review_velocity": "velocity",
+    "review_stability": "stability",
+    "pilot_product_cohort": "cohort",
+    "pilot_products": "pilot_products",
+    "product_ingredient_bridge": "bridge",
+    "ingredient_lookup": "lookup",
+    "ingredient_aliases": "aliases",
+    "ingredient_benefits": "benefits",
+    "ingredient_coverage": "coverage",
+    "tag_coverage": "tag_coverage",
+    "active_ingredient_usage": "usage",
+    "ingredient_trend_candidates": "trend_candidates",
+    "ingredient_trend_cohort": "trend_cohort",
+    "ingredient_name_mentions": "name_mentions",
+    "ingredient_review_sentiment_base": "sentiment_base",
+    "ingredient_review_sentiment": "sentiment",
+    "product_trends": "product_trends",
+    "product_trends_wow": "product_trends_wow",
+    "ingredient_trends": "ingredient_trends",
+    "ingredient_trends_wow": "ingredient_trends_wow",
+    "ingredient_trends_by_tag": "ingredient_trends_by_tag",
+    "ingredient_dictionary": "dictionary",
+    "product_review_summaries": "review_summaries",
+    "ingredient_seed": "raw.ingredient_seed",
+    "active_flags": "raw.active_flags",
+}
+
+
+def deliver_models(models: Models, destination: str, names: list[str] | None = None) -> DataFrame:
+    """Build the named models (default: all of ``DELIVERED_MODELS``) and copy each below ``destination``.
+
+    Only what the named ones need is built. Models come in the order above, so a later one starts
+    from the copies of earlier ones instead of building them again. Returns ``table_name``,
+    ``status`` ('copied', 'missing' for an unknown name, 'failed') and the ``rows`` copied. A failed
+    model doesn't stop the others; those that need it try to build it themselves.
+    """
+    wanted = list(dict.fromkeys(DELIVERED_MODELS if names is None else names))
+    order = {name: i for i, name in enumerate(DELIVERED_MODELS)}
+    report = []
+    for name in sorted(wanted, key=lambda n: order.get(n, len(order))):
+        path = DELIVERED_MODELS.get(name)
+
+        def build(_: str) -> DataFrame | None:
+            return attrgetter(path)(models) if path else None
+
+        done = sinks.copy_tables(models.spark, [name], build, destination).first()
+        report.append(done)
+        if done.status == "copied" and "." not in path:
+            copy = models.spark.read.parquet(os.path.join(destination, name))
+            models.__dict__[path] = copy
+    return models.spark.createDataFrame(report, sinks.EXPORT_STATUS)
+
+
+def export_models(spark: SparkSession, data_dir: str, names: list[str] | None = None, destination: str | None = None) -> DataFrame:
+    """Whole delivery job: build the models, copy each to ``destination`` and report status and rows."""
+    return deliver_models(Models(spark, data_dir), destination or run_folder(spark, "delivery"), names)
+
+
 # Reference SQL (DuckDB dialect, raw tables registered as views by name) that
 # states what the storage jobs return; tests compare the jobs with it.
 
@@ -131,7 +200,7 @@ LOAD_RAW_TABLES_SQL = "\nUNION ALL\n".join(
 
 EXPORT_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, 'copied' AS status, CAST(count(*) AS BIGINT) AS rows FROM {name}"
-    for name in EXPORTED_TABLES
+    for name in RAW_TABLES
 )
 
 WRITE_TABLE_SQL = PRODUCT_SERIES_SQL

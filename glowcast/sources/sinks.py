@@ -1,8 +1,7 @@
 """Table writers: replace or append, full rebuilds, exports, summaries, reports.
 
-Tables are Parquet folders. A writer never replaces a target with an empty
-result, and it never overwrites a folder while the same plan still reads it
-(the rows are staged first in a folder this run creates and later removes).
+``write_table`` changes a table in one step (see ``versions``) and never replaces
+it with an empty result. Exports and laid-out copies are plain Parquet folders.
 """
 
 from __future__ import annotations
@@ -11,27 +10,11 @@ import os
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a readable Parquet table (checked on the file system first)."""
-    if not _path_exists(spark, path):
-        return False
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+from glowcast.sources.versions import APPEND, REPLACE, commit, hadoop_path, new_version, read_stored, table_exists
 
 
 def _restore_types(df: DataFrame, schema: StructType) -> DataFrame:
@@ -40,41 +23,31 @@ def _restore_types(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created earlier in the same call."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
-def _rename_own_folder(spark: SparkSession, path: str, target: str) -> bool:
-    """Rename a staging folder of this call; false where the file system refuses."""
-    paths = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (path, target)]
-    return bool(paths[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(*paths))
+    """Delete a folder this module created earlier in the same call."""
+    files, hpath = hadoop_path(spark, path)
+    files.delete(hpath, True)
 
 
-def write_table(df: DataFrame, target: str, mode: str = "replace") -> DataFrame:
+def write_table(df: DataFrame, target: str, mode: str = REPLACE) -> DataFrame:
     """Replace (default) or append ``target`` with ``df``; return the target's rows.
 
-    The result is computed once: it is written to a new staging folder
-    while its rows are counted (``observe``). A new table is that folder,
-    renamed. An existing one gets a copy of the rows, if there are any, so an
-    empty result leaves it untouched in both modes. Staging also makes it safe
-    to replace a table the result itself reads from.
+    The rows are written once, to a folder of their own, while they are counted
+    (``observe``), and one small file then makes them the table or part of it. So a
+    failure leaves the old table whole, and a result may read the table it replaces.
+    An empty result changes an existing table in neither mode. Read the table with
+    ``read_stored``.
     """
-    if mode not in ("replace", "append"):
+    if mode not in (REPLACE, APPEND):
         raise ValueError("mode must be 'replace' or 'append'")
-    spark = df.sparkSession
-    staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    spark, target = df.sparkSession, target.rstrip("/")
+    name = new_version(spark, target, mode)
     counted = Observation(f"write_{uuid.uuid4().hex}")
-    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
-    rows = int(counted.get["rows"])
-    if not _path_exists(spark, target) and _rename_own_folder(spark, staging, target):
-        return _restore_types(spark.read.parquet(target), df.schema)
-    if rows > 0 or not table_exists(spark, target):
-        staged = spark.read.parquet(staging)
-        staged.write.mode("overwrite" if mode == "replace" else "append").parquet(target)
-    _remove_own_folder(spark, staging)
-    return _restore_types(spark.read.parquet(target), df.schema)
+    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(f"{target}/_versions/{name}")
+    if int(counted.get["rows"]) > 0 or not table_exists(spark, target):
+        commit(spark, target, name)
+    else:
+        _remove_own_folder(spark, f"{target}/_versions/{name}")
+    return _restore_types(read_stored(spark, target), df.schema)
 
 
 def materialize(

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -24,6 +24,7 @@ from pyspark.sql.types import (
     DoubleType,
     ShortType,
     StringType,
+    StructField,
     StructType,
     TimestampNTZType,
     TimestampType,
@@ -84,16 +85,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return conform_schema(spark.read.parquet(table_path(data_dir, name)), schema, name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read headed CSV (quoted, possibly multi-line fields) with an explicit schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+#: Texts that stand for a number; a cast alone also takes '12d' and ' 12 '.
+_NUMBERS = {LongType: r"^[+-]?[0-9]+$", DoubleType: r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"}
+
+
+def _typed(field: StructField, table: str) -> Column:
+    """A text column in its declared type; null for an empty field, an error for a value that doesn't fit."""
+    text = F.when(F.col(field.name) != "", F.col(field.name))
+    if isinstance(field.dataType, StringType):
+        return text.alias(field.name)
+    value, pattern = text.try_cast(field.dataType), _NUMBERS.get(type(field.dataType))
+    fits = value.isNotNull() & text.rlike(pattern) if pattern else value.isNotNull()
+    problem = F.concat(F.lit(f"table {table!r}, column {field.name}: not a {field.dataType.simpleString()}: "), text)
+    return F.when(text.isNull() | fits, value).otherwise(F.raise_error(problem).cast(field.dataType)).alias(field.name)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, table: str | None = None) -> DataFrame:
+    """Read headed UTF-8 CSV, a file or a folder of files with one header, as a typed table.
+
+    Columns are found by their header names, in any order; others are ignored. Fields may be
+    quoted, with quotes inside doubled, and quoted ones may hold line breaks. Texts come back
+    character for character; an empty field is null. A missing column fails at once, and a value that
+    doesn't fit its type fails the job that reads it. One task reads a file, so large data belongs in many files.
+    """
+    table = table or os.path.basename(path.rstrip("/"))
+    # The line end is read off the header: guessing it from the data goes wrong with line breaks inside fields.
+    header = spark.read.option("lineSep", "\n").text(path).first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    options = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "lineSep": line_end, "mode": "FAILFAST", "encoding": "UTF-8"}
+    texts = spark.read.options(**options).csv(path)
+    missing = [f.name for f in schema.fields if f.name not in texts.columns]
+    if missing:
+        raise SchemaMismatch(f"table {table!r} lacks declared column(s) {missing}")
+    return texts.select(*(_typed(f, table) for f in schema.fields))
 
 
 class RawTables:

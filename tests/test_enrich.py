@@ -6,6 +6,7 @@ import os
 import sys
 import tempfile
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from glowcast.plans import reviews as summaries
 from glowcast.session import run_folder
 from glowcast.sources.sinks import append_summaries, write_table
 from glowcast.sources.tables import read_table
+from glowcast.sources.versions import read_stored
 
 
 class LoggingModel:
@@ -61,12 +63,32 @@ def test_summaries_call_once_skip_failures_and_resume(spark, small_dir):
     assert {r.product_id for r in stored.collect()} == set(names) - {failing}
     assert stored.where(F.col("summary") != F.trim("summary")).count() == 0
 
-    again = enr.pending_summaries(stats, spark.read.parquet(table), max_products=5)
+    again = enr.pending_summaries(stats, read_stored(spark, table), max_products=5)
     retry = write_table(enr.summarize_reviews(again, digests, LoggingModel(log), "made-up-1"), run_folder(spark, "new"))
     assert [r.product_id for r in retry.collect()] == [failing]
     assert len(_calls(log)) == len(names) + 1
 
 
+def test_repeated_task_asks_for_no_product_twice(spark, small_dir, tmp_path):
+    """A made-up model that ends its task at the third product, as a lost executor would."""
+    reviews, products = read_table(spark, small_dir, "reviews"), read_table(spark, small_dir, "products")
+    pending = enr.pending_summaries(rev.text_review_stats(reviews, products), None, max_products=6)
+    digests = rev.review_digests(rev.sample_reviews(reviews, products))
+    log, replies = str(tmp_path / "calls"), run_folder(spark, "replies")
+
+    def dying(prompt: str) -> str:
+        answer = LoggingModel(log)(prompt)
+        if len(_calls(log)) == 3:
+            raise SystemExit("made to end")
+        return answer
+
+    with pytest.raises(Exception, match="made to end"):
+        enr.summarize_reviews(pending, digests, dying, "made-up-1", partitions=1, replies=replies).collect()
+    again = enr.summarize_reviews(pending, digests, LoggingModel(log), "made-up-1", partitions=1, replies=replies)
+    assert len(again.collect()) == 5
+    assert len(_calls(log)) == len(set(_calls(log))) == 6
+
+
 def test_keyword_prompts_cover_each_product_once(spark):
     cohort = spark.createDataFrame(
         [(f"P{i}", f"Brand {i}", f"Title {i}", i) for i in range(1, 86)],
@@ -102,4 +124,4 @@ def test_summary_job_asks_again_only_for_failed_products(spark, small_dir, tmp_p
     second = summaries.summarize_product_reviews(spark, small_dir, LoggingModel(log), "made-up", table)
     new = {r.product_id for r in second.collect()}
     assert failing.product_id in new and not new & done
-    assert spark.read.parquet(table).count() == len(done) + len(new)
+    assert read_stored(spark, table).count() == len(done) + len(new)

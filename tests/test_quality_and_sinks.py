@@ -7,12 +7,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from glowcast.operators import quality as qc
 from glowcast.plans import ingredients, products, reviews
 from glowcast.session import run_folder
 from glowcast.sources.sinks import append_summaries, copy_tables, materialize, write_table
-from glowcast.sources.tables import read_table
+from glowcast.sources.tables import SchemaMismatch, read_csv, read_table
+from glowcast.sources.versions import read_stored
 
 SERIES = "date date, product_id string, search_keyword string, raw_search_interest long, normalized_search_interest double"
 D1, D2 = dt.date(2026, 1, 4), dt.date(2026, 1, 11)
@@ -60,7 +62,7 @@ def test_write_table_never_replaces_with_empty(spark):
 def test_write_table_can_replace_what_it_reads(spark):
     target = run_folder(spark, "self-replace")
     write_table(_series(spark, [(D1, "P1", "k", 10, 10.0), (D2, "P1", "k", 5, 5.0)]), target)
-    stored = spark.read.parquet(target)
+    stored = read_stored(spark, target)
     out = write_table(stored.where(F.col("raw_search_interest") > 6), target)
     assert [r.raw_search_interest for r in out.collect()] == [10]
 
@@ -165,7 +167,6 @@ def test_raw_tables_fail_on_missing_or_mistyped_columns(spark):
 
 def test_csv_reader_round_trip_with_quoted_multiline_fields(spark):
     from glowcast.sources.schemas import INGREDIENT_SEED
-    from glowcast.sources.tables import read_csv
 
     # Made-up glossary rows for this test, with commas, quotes and a line break inside fields.
     rows = [
@@ -181,6 +182,37 @@ def test_csv_reader_round_trip_with_quoted_multiline_fields(spark):
     )
 
 
+def _csv_file(spark, text: str) -> str:
+    path = run_folder(spark, "csv-text")
+    os.makedirs(path)
+    with open(os.path.join(path, "table.csv"), "w", encoding="utf-8", newline="") as out:
+        out.write(text)
+    return path
+
+
+CSV_SCHEMA = StructType([StructField("name", StringType()), StructField("n", LongType()), StructField("price", DoubleType())])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_columns_come_by_name_and_texts_stay(spark, line_end):
+    # Made-up texts with everything that a field may hold.
+    texts = ['Balm, "Rich"', " padded ", "a\\b", 'back\\"slash', "é\r\nü\n\n", "'", " "]
+    lines = ["price,extra,name,n"] + [f'1.5,x,"{t.replace(chr(34), chr(34) * 2)}",{i}' for i, t in enumerate(texts)] + [',,"",', "2e1,,plain,-7"]
+    rows = read_csv(spark, _csv_file(spark, line_end.join(lines) + line_end), CSV_SCHEMA).collect()
+    assert [tuple(r) for r in rows] == [(t, i, 1.5) for i, t in enumerate(texts)] + [(None, None, None), ("plain", -7, 20.0)]
+
+
+@pytest.mark.parametrize("value", ["x", "1.0", " 1", "1d", "99999999999999999999"])
+def test_csv_value_of_the_wrong_type_fails(spark, value):
+    with pytest.raises(Exception, match="column n: not a bigint"):
+        read_csv(spark, _csv_file(spark, f"name,n,price\na,{value},1\n"), CSV_SCHEMA).collect()
+
+
+def test_csv_missing_column_fails(spark):
+    with pytest.raises(SchemaMismatch, match="price"):
+        read_csv(spark, _csv_file(spark, "name,n\na,1\n"), CSV_SCHEMA)
+
+
 def test_anchor_report_files(spark, small_dir):
     from glowcast.plans.ingest import run_anchor_benchmark
 

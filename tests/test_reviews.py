@@ -110,6 +110,15 @@ def test_sample_reviews_sizes_and_reproducible(spark, small_dir):
     assert numbers.where("m != c").count() == 0
 
 
+def test_line_breaks_count_as_text_and_spaces_do_not(spark):
+    texts = ["good", "\n\t", "   ", "", None, "\u00a0"]
+    reviews = spark.createDataFrame([("1", "P1", "n", "b", 4, None, None, None, t, None) for t in texts], REVIEW_SCHEMA)
+    products = _products(spark, ["P1"])
+    assert [r.total_review_count for r in rev.text_review_stats(reviews, products).collect()] == [3]
+    digest = rev.review_digests(rev.sample_reviews(reviews, products)).first()
+    assert digest.review_sample_size == 3 and digest.digest.count("[rating 4]") == 3
+
+
 def test_digest_text(spark):
     sample = spark.createDataFrame(
         [("P1", 2, None, None, "abcdefg"), ("P1", 1, 5, " Nice ", "  good \n")],
