@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 SHAPES, WORDS = 1 << 12, 1 << 16
 BUCKETS = SHAPES + WORDS
 SYMBOLS = "[#*$%&|<>]"
+#: Trusted ids that are broadcast at most, 8 MB.
+BROADCAST_IDS = 1_000_000
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -33,7 +35,7 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
 def _repeated_windows(words: Column, n: int = 3) -> Column:
@@ -42,13 +44,13 @@ def _repeated_windows(words: Column, n: int = 3) -> Column:
     def covered(windows: Column) -> Column:
         def places(ordered: Column) -> Column:
             twice = lambda x, i: (x["h"] == F.get(ordered, i - 1)["h"]) | (x["h"] == F.get(ordered, i + 1)["h"])
-            return F.array_sort(F.transform(F.filter(ordered, lambda x, i: F.coalesce(twice(x, i), F.lit(False))), lambda x: x["i"]))
+            return F.sort_array(F.transform(F.filter(ordered, lambda x, i: F.coalesce(twice(x, i), F.lit(False))), lambda x: x["i"]))
 
         def total(at: Column) -> Column:
             gaps = F.transform(at, lambda p, i: F.least(F.lit(n), F.coalesce(F.get(at, i + 1) - p, F.lit(n))))
             return F.aggregate(gaps, F.lit(0).cast("long"), lambda a, g: a + g)
 
-        ordered = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(_bind(_bind(ordered, places), total))
 
     hashed = F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, n)]))
@@ -59,7 +61,7 @@ def text_counts(text: Column) -> dict[str, Column]:
     """Counts over one text; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    letters = lambda w: F.aggregate(w, F.lit(0).cast("long"), lambda a, x: a + F.length(x))
+    letters = lambda w: F.length(F.array_join(w, "")).cast("long")
     names = ("n_words", "word_chars", "n_repeat_words")
     whole = lambda w: F.struct(*(c.alias(n) for n, c in zip(names, (F.size(w).cast("long"), letters(w), _repeated_windows(w)), strict=True)))
     return {
@@ -69,21 +71,54 @@ def text_counts(text: Column) -> dict[str, Column]:
     }
 
 
-def shape_pairs(text: Column) -> Column:
-    """Bucket of each pair of neighbouring word shapes; a single word makes one pair with nothing."""
-    shape = F.regexp_replace(F.coalesce(text, F.lit("")), r"[a-z\x{80}-\x{10FFFF}]+", "a")
-    shape = F.regexp_replace(F.regexp_replace(shape, "[A-Z]{2,}", "AA"), "[0-9]+", "0")
-    pair = lambda w: F.slice(
-        F.transform(w, lambda x, i: F.pmod(F.xxhash64(x, F.get(w, i + 1)), F.lit(SHAPES)).cast("int")), F.lit(1), F.greatest(F.size(w) - 1, F.least(F.size(w), F.lit(1)))
-    )
-    return _bind(_words(shape), pair)
+def _shapes(text: Column) -> Column:
+    """Each word's shape: runs of lower-case or non-ASCII letters, of capitals and of digits become one sign each."""
+    shape = F.regexp_replace(text, r"[a-z\x{80}-\x{10FFFF}]+", "a")
+    return _words(F.regexp_replace(F.regexp_replace(shape, "[A-Z]{2,}", "AA"), "[0-9]+", "0"))
+
+
+def _bucket(size: int, first: int, *values: Column) -> Column:
+    return (F.pmod(F.xxhash64(*values), F.lit(size)) + first).cast("int")
+
+
+def _neighbours(words: Column) -> Column:
+    """Every word but the last, for pairs with the next one; a single word stays, to make a pair with nothing."""
+    return F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.least(F.size(words), F.lit(1))))
+
+
+def mean_weights(text: Column, table: Column) -> tuple[Column, Column]:
+    """Mean weight of a text's shape pairs, and of its lower-cased words and word pairs; 0 without words."""
 
+    def mean(items: Column, *weights: Callable[[Column, Column, Column], Column]) -> Column:
+        """``weights`` get the items, one of them and its place; null ones don't count."""
+        total = lambda weight: F.aggregate(F.transform(items, lambda x, i: F.get(table, weight(items, x, i))), F.lit(0.0), lambda a, b: a + F.coalesce(b, F.lit(0.0)))
+        return sum((total(w) for w in weights), F.lit(0.0))
+
+    shape = lambda w: mean(_neighbours(w), lambda _, x, i: _bucket(SHAPES, 0, x, F.get(w, i + 1))) / F.greatest(F.size(_neighbours(w)), F.lit(1))
+    pair = lambda h, x, i: F.when(i + 1 < F.size(h), _bucket(WORDS, SHAPES, x, F.get(h, i + 1)))
+    word = lambda h: mean(h, lambda _, x, i: (F.pmod(x, F.lit(WORDS)) + SHAPES).cast("int"), pair) / F.greatest(2 * F.size(h) - 1, F.lit(1))
+    text = F.coalesce(text, F.lit(""))
+    hashes = F.transform(_words(F.lower(text)), lambda w: F.xxhash64(w))
+    return _bind(_shapes(text), shape), _bind(hashes, word)
 
-def word_grams(text: Column) -> Column:
-    """Bucket of each lower-cased word and of each pair of neighbouring words."""
-    bucket = lambda *x: (F.pmod(F.xxhash64(*x), F.lit(WORDS)) + SHAPES).cast("int")
-    pairs = lambda w: F.slice(F.transform(w, lambda x, i: bucket(x, F.get(w, i + 1))), F.lit(1), F.greatest(F.size(w) - 1, F.lit(0)))
-    return _bind(_words(F.lower(F.coalesce(text, F.lit("")))), lambda w: F.concat(F.transform(w, lambda x: bucket(x)), pairs(w)))
+
+def bucket_counts(docs: DataFrame) -> dict[int, int]:
+    """How often ``docs`` hold each bucket; one row per bucket reaches the driver.
+
+    Words are unrolled into rows, which is cheaper than arrays of buckets, and counted before anything is shuffled.
+    """
+    text = F.coalesce("text", F.lit(""))
+    arrays = docs.select(_words(F.lower(text)).alias("w"), _shapes(text).alias("s"))
+    rest = lambda c: F.slice(c, F.lit(2), F.greatest(F.size(c), F.lit(1)))
+    rows = arrays.select(F.size("s").alias("n"), F.explode(F.arrays_zip("w", rest("w").alias("w2"), "s", rest("s").alias("s2"))).alias("x")).select("n", "x.*")
+    word, next_word = F.xxhash64("w"), F.xxhash64("w2")
+    buckets = F.array(
+        (F.pmod(word, F.lit(WORDS)) + SHAPES).cast("int"),
+        F.when(F.col("w2").isNotNull(), _bucket(WORDS, SHAPES, word, next_word)),
+        F.when(F.col("s2").isNotNull() | (F.col("n") == 1), _bucket(SHAPES, 0, "s", "s2")),
+    )
+    counts = rows.select(F.explode(buckets).alias("bucket")).groupBy("bucket").count()
+    return {bucket: n for bucket, n in counts.collect() if bucket is not None}
 
 
 def fit_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
@@ -95,17 +130,13 @@ def fit_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     is too rare to judge weighs about 0. Trusted documents should cover each common
     language, as its words count against it otherwise. Without trusted text every weight is 0.
     """
-    grams = docs.select("doc_id", F.concat(shape_pairs(F.col("text")), word_grams(F.col("text"))).alias("grams"))
-    known = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(1).cast("long"))
-    counts = (
-        grams.join(known, "doc_id", "left")
-        .select(F.explode("grams").alias("bucket"), F.coalesce("trusted", F.lit(0).cast("long")).alias("trusted"))
-        .groupBy("bucket")
-        .agg(F.sum("trusted").alias("trusted"), F.count("*").alias("all"))
-    )
+    known = trusted.select("doc_id").where("doc_id is not null").distinct()
+    # A few ids go to every task; of many, the documents are shuffled as plain text.
+    known = F.broadcast(known) if known.count() <= BROADCAST_IDS else known
     good, every = [0] * BUCKETS, [0] * BUCKETS
-    for bucket, t, n in counts.collect():
-        good[bucket], every[bucket] = t, n
+    for table, found in ((good, bucket_counts(docs.join(known, "doc_id", "left_semi"))), (every, bucket_counts(docs))):
+        for bucket, n in found.items():
+            table[bucket] = n
     if not any(good):
         return [0.0] * BUCKETS
     t, n = sum(good[:SHAPES]) + SHAPES, sum(every[:SHAPES]) + SHAPES
@@ -123,8 +154,7 @@ def judged(docs: DataFrame, weights: list[float], threshold: float = -0.5) -> Da
     and are rejected. Added columns replace existing ones of the same name.
     """
     table = F.from_json(F.lit(json.dumps([round(w, 6) for w in weights])), "array<double>")
-    mean = lambda p: F.aggregate(p, F.lit(0.0), lambda a, b: a + F.get(table, b)) / F.greatest(F.size(p), F.lit(1))
-    out = docs.withColumns(text_counts(F.col("text")) | {"llr": F.least(_bind(shape_pairs(F.col("text")), mean), _bind(word_grams(F.col("text")), mean))})
+    out = docs.withColumns(text_counts(F.col("text")) | {"llr": F.least(*mean_weights(F.col("text"), table))})
     out = out.withColumns({k: F.col(f"_words.{k}") for k in ("n_words", "word_chars", "n_repeat_words")}).drop("_words")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return out.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold))
