@@ -30,6 +30,11 @@ SHARD_DOCS, K1, B = 1024, 1.2, 0.75
 #: Highest-weighted tokens by which remainders are sorted.
 KEY_TOKENS = 4
 
+#: A token is common in an index if more than one text in so many holds it.
+FEW = 16
+
+#: Rows of remainders among the pieces.
+_IS_REST = "ids is not null and found is null"
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 _NAMES = [x.split()[0] for x in _PIECE.split(", ")]
 
@@ -40,26 +45,38 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
 
 
 def _cut(docs: DataFrame, tokenizer: str, end: int, length: int, use: Column) -> DataFrame:
-    """Full sequences of each document, and its remainder with ids and the number of its use."""
+    """Full sequences of each document, and its remainder with ids and the number of its use.
+
+    Each task adds a row without a document: the token ids of its remainders in ``ids``, and in
+    ``found`` how many remainders hold each.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 40
-        types = [pa.int64()] * 8 + [pa.binary()]
+        types = [pa.int64()] * 8 + [pa.binary()] * 2
+        names = [*_NAMES, "use", "ids", "found"]
+        found = np.zeros(0, np.int64)
         for batch in batches:
             for part in slices(batch, size=ENCODED):
                 ids, first = with_end(*encoder(tokenizer).encode(part.column("text")), end)
                 ids, rows = ids.astype("<u4"), []
+                if ids.max() >= len(found):
+                    found = np.append(found, np.zeros(int(ids.max()) + 1 - len(found), np.int64))
                 for doc_id, use_no, a, b in zip(part.column("doc_id").to_pylist(), part.column("use").to_pylist(), first[:-1], first[1:], strict=True):
                     full = (b - a) // length * length
                     for start in range(0, full, length):
-                        rows.append((doc_id, start, length, zlib.crc32(ids[a + start : a + start + length].tobytes()), b - a, sequence, 0, use_no, None))
+                        rows.append((doc_id, start, length, zlib.crc32(ids[a + start : a + start + length].tobytes()), b - a, sequence, 0, use_no, None, None))
                         sequence += 1
                     if full < b - a:
-                        rows.append((doc_id, full, b - a - full, None, b - a, None, None, use_no, ids[a + full : b].tobytes()))
-                yield _batch(rows, [*_NAMES, "use", "ids"], types)
+                        rest = ids[a + full : b]
+                        found[np.unique(rest)] += 1
+                        rows.append((doc_id, full, b - a - full, None, b - a, None, None, use_no, rest.tobytes(), None))
+                yield _batch(rows, names, types)
+        terms = np.flatnonzero(found)
+        yield _batch([(*[None] * 8, terms.astype("<u4").tobytes(), found[terms].astype("<i8").tobytes())], names, types)
 
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), use.cast("long").alias("use"), "text")
-    return source.mapInArrow(read, f"{_PIECE}, use long, ids binary")
+    return source.mapInArrow(read, f"{_PIECE}, use long, ids binary, found binary")
 
 
 class Weights:
@@ -80,48 +97,70 @@ class Weights:
         return terms[np.argsort(-self.of(terms, counts, len(text)), kind="stable")[:KEY_TOKENS]].tolist()
 
 
-def _weights(rest: DataFrame) -> Weights:
-    """Weights over all of ``rest``; one row per distinct token reaches the driver."""
+def _weights(cut: DataFrame) -> Weights:
+    """Weights over all remainders; one row per distinct token reaches the driver."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(0, np.int64)
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids in batch.column("ids"):
-                terms = np.unique(np.frombuffer(ids.as_py(), "<u4"))
-                if terms[-1] >= len(found):
-                    found = np.append(found, np.zeros(int(terms[-1]) + 1, np.int64))
-                found[terms] += 1
-        terms = np.flatnonzero(found)
-        yield pa.record_batch([pa.array(terms), pa.array(found[terms])], names=["term", "n"])
+            for ids, found in zip(batch.column("ids").to_pylist(), batch.column("found").to_pylist(), strict=True):
+                yield pa.record_batch([pa.array(np.frombuffer(ids, "<u4").astype(np.int64)), pa.array(np.frombuffer(found, "<i8"))], names=["term", "n"])
 
-    counts = rest.select("ids").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    terms, total = counts.column("term").to_numpy(), rest.agg(F.count("*").alias("texts"), F.avg("length").alias("mean_length")).first()
+    counted = cut.where("found is not null").select("ids", "found")
+    counts = counted.mapInArrow(unpack, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    terms, total = counts.column("term").to_numpy(), cut.where(_IS_REST).agg(F.count("*").alias("texts"), F.avg("length").alias("mean_length")).first()
     found = np.zeros(terms.max(initial=-1) + 1, np.int64)
     found[terms] = counts.column("n").to_numpy()
     return Weights(found, total.texts, total.mean_length or 1.0)
 
 
 class Index:
-    """BM25 over the token ids of a few texts; used texts drop out of later answers."""
+    """BM25 over the token ids of a few texts; used texts drop out of later answers.
+
+    Tokens that many of the texts hold have a row with a weight for every text, the others a list.
+    """
 
     def __init__(self, texts: list[np.ndarray], weights: Weights):
         lengths = np.array([len(t) for t in texts])
         owner = np.repeat(np.arange(len(texts)), lengths)
         pairs, counts = np.unique(np.concatenate(texts).astype(np.int64) * len(texts) + owner, return_counts=True)
         terms, self.owners = np.divmod(pairs, len(texts))
-        self.terms, self.starts = np.unique(terms, return_index=True)
-        self.ends = np.append(self.starts[1:], len(terms))
+        self.terms, self.starts, held = np.unique(terms, return_index=True, return_counts=True)
+        self.ends = self.starts + held
         self.weights = weights.of(terms, counts, lengths[self.owners])
-        self.unused = np.ones(len(texts), dtype=bool)
-
-    def neighbours(self, text: np.ndarray) -> np.ndarray:
-        """Unused texts, nearest first; those that share no token come last, in order."""
+        self.lengths, self.unused = lengths, np.ones(len(texts), dtype=bool)
+        common = held * FEW > len(texts)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((common.sum(), len(texts)), dtype=np.float32)
+        at = np.repeat(self.row, held)
+        self.rows[at[at >= 0], self.owners[at >= 0]] = self.weights[at >= 0]
+
+    def scores(self, text: np.ndarray) -> np.ndarray:
+        """BM25 score of every text for the tokens of ``text``."""
         at = np.searchsorted(self.terms, np.unique(text))
+        rows = self.row[at]
+        at = at[rows < 0]
         starts, sizes = self.starts[at], self.ends[at] - self.starts[at]
         place = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        scores = np.bincount(self.owners[place], weights=self.weights[place], minlength=len(self.unused))
+        return np.bincount(self.owners[place], weights=self.weights[place], minlength=len(self.unused)) + self.rows[rows[rows >= 0]].sum(axis=0)
+
+    def neighbours(self, text: np.ndarray, room: int) -> np.ndarray:
+        """Unused texts, nearest first, up to the first that doesn't fit into what the ones before leave of ``room``.
+
+        Those that share no token come last, in order.
+        """
         left = np.flatnonzero(self.unused)
-        return left[np.argsort(-scores[left], kind="stable")]
+        scores, some = self.scores(text)[left], 16
+        while True:
+            # Only the best few are sorted, with all that tie with the last of them.
+            level = np.partition(scores, -some)[-some] if some < len(left) else -np.inf
+            best = np.flatnonzero(scores >= level)
+            near = left[best[np.argsort(-scores[best], kind="stable")]]
+            fits = np.cumsum(self.lengths[near]) <= room
+            if not fits.all():
+                return near[: int(np.argmin(fits)) + 1]
+            if len(near) == len(left):
+                return near
+            some *= 4
 
 
 class Packer:
@@ -157,7 +196,7 @@ class Packer:
                 sequence = self.sequence
                 done, row = self.place(docs[seed], texts[seed], done)
                 yield row
-            near, seed = index.neighbours(texts[seed]), None
+            near, seed = index.neighbours(texts[seed], self.length - self.filled), None
             for i in near:
                 if self.sequence != sequence or len(texts[i]) > self.length - self.filled:
                     seed = int(i)  # it is cut at the end of this sequence, or opens the next
@@ -178,8 +217,8 @@ def packed(docs: DataFrame, tokenizer: str, end: int, length: int = 2048, use: C
     different numbers never share a sequence, so no document lies beside its own copy.
     """
     cut = stored(_cut(docs, tokenizer, end, length, F.lit(0) if use is None else use), "remainders")
-    rest = cut.where("ids is not null").select("doc_id", "start", "length", "doc_tokens", "use", "ids")
-    weights = _weights(rest)
+    rest = cut.where(_IS_REST).select("doc_id", "start", "length", "doc_tokens", "use", "ids")
+    weights = _weights(cut)
     order = ("use", "key", "doc_id", "start", "doc_tokens")
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,6 +246,7 @@ def packed(docs: DataFrame, tokenizer: str, end: int, length: int = 2048, use: C
         if waiting:
             yield _batch(list(packer.shard(waiting)), _NAMES, types)
 
-    related = rest.mapInArrow(keyed, "doc_id long, start long, length long, doc_tokens long, use long, ids binary, key array<long>")
+    # Stored, because sorting reads its input twice.
+    related = stored(rest.mapInArrow(keyed, "doc_id long, start long, length long, doc_tokens long, use long, ids binary, key array<long>"), "keyed")
     placed = related.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(fill, _PIECE)
     return cut.where("ids is null").select(*_NAMES).union(placed)

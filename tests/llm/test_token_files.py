@@ -9,8 +9,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from glowcast.llm import tokens
-from glowcast.llm.packing import packed
-from glowcast.llm.token_frames import read_frames, write_frames
+from glowcast.llm.packing import K1, B, Index, Weights, packed
+from glowcast.llm.token_frames import FrameReader, FrameWriter, read_frames, write_frames
 
 TEXTS = [None, "", "Two  words.\n", "é ü 漢字 <|endoftext|>", "a b c " * 2000, "same text", "same text"]
 
@@ -49,6 +49,27 @@ def test_every_id_is_packed_once(spark, tokenizer_dir):
     assert max(filled.values()) <= 64
 
 
+def test_null_ids_repeated_rows_and_empty_tables(spark, tokenizer_dir):
+    words, frames = (os.path.join(tokenizer_dir, f"{n}.json") for n in ("word_bpe_49k", "byte_bpe_50k"))
+    docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (3, None), (3, None)], "doc_id long, text string")
+    for rows in (packed(docs, words, end=1), read_frames(write_frames(docs, frames, end=0))):
+        assert sorted((r.doc_id or 0, r.doc_tokens if "length" in rows.columns else r.n_tokens) for r in rows.collect()) == [(0, 3), (0, 3), (3, 1), (3, 1)]
+    assert packed(docs.limit(0), words, end=1).count() == 0
+
+
+def test_reads_single_documents(tmp_path):
+    """Only the frames of wanted documents are unpacked, in any order."""
+    path, rows = str(tmp_path / "ids"), [np.arange(n, dtype="<u4") for n in (0, 5, 70_000, 1)]
+    writer = FrameWriter(pa.OSFile(path, "wb"))
+    for i, ids in enumerate(rows):
+        writer.add(i * 10, ids)
+    writer.close()
+    with pa.OSFile(path) as source:
+        reader = FrameReader(source)
+        found = [(i, ids.tolist()) for i, ids in reader.documents([3, 1, 2, 0])]
+    assert found == [(i * 10, rows[i].tolist()) for i in (3, 1, 2, 0)]
+
+
 def test_related_texts_far_apart_share_a_sequence(spark, tokenizer_dir):
     """Made-up texts: 1500 pairs share a few words, all texts share common ones, and ids keep partners apart."""
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
@@ -73,3 +94,31 @@ def test_words_encoded_together_keep_their_ids(tokenizer_dir, monkeypatch):
             part = texts[start : start + 10]
             ids, first = encoder.encode(pa.array(part))
             assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:], strict=True)] == [plain.encode(t, add_special_tokens=False).ids for t in part]
+
+
+def test_neighbours_in_bm25_order():
+    """Scores and order against plain BM25, with made-up token ids and a few ties."""
+    draw = np.random.default_rng(5)
+    texts = [(draw.zipf(1.4, size=int(draw.integers(1, 60))) % 500).astype("<u4") for _ in range(90)]
+    texts += [texts[3], texts[3], np.array([499], "<u4")]
+    found = np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=500)
+    mean = float(np.mean([len(t) for t in texts]))
+    index = Index(texts, Weights(found, len(texts), mean))
+
+    def plain(query, text):
+        total = 0.0
+        for term in set(query.tolist()):
+            tf, df = text.tolist().count(term), int(found[term])
+            total += np.log1p((len(texts) - df + 0.5) / (df + 0.5)) * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(text) / mean))
+        return total
+
+    for seed in (0, 3, 40, 92):
+        expected = np.array([plain(texts[seed], t) for t in texts])
+        np.testing.assert_allclose(index.scores(texts[seed]), expected, rtol=1e-5)
+        index.unused[seed] = False
+        order = sorted(np.flatnonzero(index.unused), key=lambda i: (-round(expected[i], 5), i))
+        lengths = np.cumsum([len(texts[i]) for i in order])
+        for room in (0, 100, 900, 10**6):
+            near = index.neighbours(texts[seed], room)
+            count = min(int((lengths <= room).sum()) + 1, len(order))
+            assert [round(expected[i], 4) for i in near] == [round(expected[i], 4) for i in order[:count]]
