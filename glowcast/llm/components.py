@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glowcast.llm.scratch import stored
+from glowcast.llm.scratch import discard, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seen = state
         both = edges.union(edges.select("b", "a"))
         large = _linked_to_smallest(both, F.col("b") > F.col("a"))
-        edges = stored(_directed(_linked_to_smallest(_directed(large), F.lit(True), own=True)), "edges")
+        last, edges = edges, stored(_directed(_linked_to_smallest(_directed(large), F.lit(True), own=True)), "edges")
+        discard(last)
 
 
 def _directed(edges: DataFrame) -> DataFrame:

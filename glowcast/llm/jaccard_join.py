@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from glowcast.llm.components import connected_components
 from glowcast.llm.grams import mix, shingle_sets, slices
-from glowcast.llm.scratch import stored
+from glowcast.llm.scratch import discard, stored
 
 #: Cost model: chance that a shingle of one set is in an unrelated one, and index entries one comparison is worth.
 SHARED, COMPARISON = 0.02, 20.0
@@ -105,30 +105,49 @@ def index_entries(sets: list[np.ndarray], share: tuple[int, int], documents: int
     return np.concatenate(entries), np.concatenate(owners)
 
 
-def _sketches(docs: DataFrame, n: int, share: tuple[int, int]) -> DataFrame:
-    """Per document: set size, 64-bit set identity (null for an empty set) and index entries."""
-    documents = docs.count()
+#: What tells a document from all others with another text, also where ids repeat or are null.
+KEY = ("doc_id", "text_key")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+
+
+def _of_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(set_id, text)`` of the documents that ``wanted`` names by ``set_id`` and key."""
+    named = wanted.select("set_id", *(F.col(k).alias(f"_{k}") for k in KEY))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_key") == F.col("_text_key"))
+    return _keyed(docs).join(named, same).select("set_id", "text")
+
+
+def _sketches(docs: DataFrame, n: int) -> DataFrame:
+    """Per document: its key, set size and 64-bit set identity (null for an empty set)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 sets = shingle_sets(part.column("text"), n)
-                entries, owners = index_entries(sets, share, documents)
-                entries = entries[np.argsort(owners, kind="stable")].view(np.int64)
-                offsets = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(sets)))]).astype(np.int32)
                 sizes = np.array([len(s) for s in sets], dtype=np.int64)
                 whole = np.array([mix(s + np.uint64(len(s))).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
-                yield pa.record_batch(
-                    [part.column("doc_id"), pa.array(sizes), pa.array(whole.view(np.int64), mask=sizes == 0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(entries))],
-                    names=["doc_id", "n_shingles", "set_id", "entries"],
-                )
+                yield pa.record_batch([*(part.column(k) for k in KEY), pa.array(sizes), pa.array(whole.view(np.int64), mask=sizes == 0)], names=[*KEY, "n_shingles", "set_id"])
+
+    return _keyed(docs).mapInArrow(sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, set_id long")
+
+
+def _index(texts: DataFrame, n: int, share: tuple[int, int], documents: int) -> DataFrame:
+    """``(set_id, entry)`` for all index entries of the sets."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                found, owners = index_entries(shingle_sets(part.column("text"), n), share, documents)
+                yield pa.record_batch([part.column("set_id").take(pa.array(owners)), pa.array(found.view(np.int64))], names=["set_id", "entry"])
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, entries array<long>"
-    return docs.select("doc_id", "text").mapInArrow(sketch, schema)
+    return texts.mapInArrow(entries, "set_id long, entry long")
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``(set_id, items, size)`` and the parities of the wanted ``(doc_id, set_id)`` rows."""
+def _sets(texts: DataFrame, n: int) -> DataFrame:
+    """``(set_id, items, size)`` and the parities of the sets of these ``(set_id, text)`` rows."""
 
     def items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +162,6 @@ def _sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
                 columns = [part.column("set_id"), lists, pa.array(sizes, pa.int32()), *(pa.array(np.ascontiguousarray(b)) for b in bits.T)]
                 yield pa.record_batch(columns, names=["set_id", "items", "size", *PARITY])
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text")
     return texts.mapInArrow(items, "set_id long, items array<long>, size int, " + ", ".join(f"{p} long" for p in PARITY)).dropDuplicates(["set_id"])
 
 
@@ -203,26 +221,32 @@ def similar_documents(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80,
     shingles and link with nothing; a null ``doc_id`` takes part but never names
     a component unless its component has no other. Repeated rows stay repeated.
     """
-    sketches = stored(_sketches(docs, n, share), "sketches")
+    sketches = stored(_sketches(docs, n), "sketches")
     # Copies of one set count once from here on, so a large group of them fills no task.
-    firsts = sketches.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    entries = sketches.join(firsts, ["set_id", "doc_id"], "left_semi").select("set_id", F.explode("entries").alias("entry")).repartition("entry")
+    firsts = sketches.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct(*KEY)).alias("k")).select("set_id", "k.*")
+    # Index entries go straight into the shuffle: they take far more room than the texts.
+    entries = _index(_of_documents(docs, firsts), n, share, sketches.count()).repartition("entry")
     crowded = entries.groupBy("entry").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("entry", "hub")
     pairs = stored(entries.join(crowded, "entry").where("set_id != hub").select("set_id", "hub").distinct(), "pairs")
 
     named = pairs.select("set_id").union(pairs.select("hub")).distinct()
-    sets = stored(_sets(docs, firsts.join(named, "set_id", "left_semi"), n), "sets")
+    sets = stored(_sets(_of_documents(docs, firsts.join(named, "set_id", "left_semi")), n), "sets")
 
     # One comparison per set joins most copies; only what is still apart is compared further.
     met = pairs.select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
-    roots = connected_components(stored(_links(met.groupBy("a").agg(F.min("b").alias("b")), sets, share), "links"))
+    links = stored(_links(met.groupBy("a").agg(F.min("b").alias("b")), sets, share), "links")
+    roots = connected_components(links)
+    discard(links)
     for candidates in (lambda: _apart(met, roots), lambda: _pairs_between_components(pairs, sets, roots, share)):
         more = stored(_links(candidates(), sets, share), "links")
         if not more.isEmpty():
             # Known components stand for their links, so few steps are left.
-            roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+            last, roots = roots, connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+            discard(last)
+        discard(more)
+    discard(pairs, sets)
 
-    rooted = sketches.drop("entries").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    rooted = sketches.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return rooted.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from glowcast.session import CHECKPOINT_KEY, shared_root
 
 
+#: Names of the folders written here; each is unique.
+_STORED: set[str] = set()
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A unique, not yet existing folder for one run of one job."""
     root = spark.conf.get(CHECKPOINT_KEY, None) or shared_root(spark)
@@ -24,9 +28,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once and read it back, which cuts its lineage."""
     path = new_folder(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
+    _STORED.add(path.rsplit("/", 1)[1])
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` has written in this process and that nothing reads any more.
+
+    Each argument must read from one such table only, for example a selection of its columns.
+    """
+    for table in tables:
+        for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
+            if folder.rsplit("/", 1)[1] in _STORED:
+                hpath = table.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+                hpath.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system of a folder and the folder's path in it, for use inside tasks."""
     if ":" not in uri.split("/")[0]:

@@ -53,6 +53,14 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_different_texts_with_one_id_keep_their_links(spark):
+    """A near copy of the second text of an id, and near copies whose rows have no id."""
+    text = lambda start, last: " ".join(f"{start}{i}" for i in range(60)) + f" {last}"
+    rows = [(5, text("a", "x"), None), (5, text("b", "x"), None), (9, text("b", "y"), None), (None, text("c", "x"), None), (7, text("c", "y"), None)]
+    found = {(r.doc_id, r.component_id) for r in similar_documents(spark.createDataFrame(rows, SCHEMA), 3).collect()}
+    assert found == {(5, 5), (9, 5), (None, 7), (7, 7)}
+
+
 def test_allocation_covers_every_difference():
     for top in (1, 5, 11, 40, 700):
         for documents in (10, 10**6, 10**12):
