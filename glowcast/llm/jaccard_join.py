@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glowcast.llm.components import connected_components
@@ -224,10 +224,10 @@ def similar_documents(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80,
     sketches = stored(_sketches(docs, n), "sketches")
     # Copies of one set count once from here on, so a large group of them fills no task.
     firsts = sketches.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct(*KEY)).alias("k")).select("set_id", "k.*")
-    # Index entries go straight into the shuffle: they take far more room than the texts.
-    entries = _index(_of_documents(docs, firsts), n, share, sketches.count()).repartition("entry")
-    crowded = entries.groupBy("entry").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("entry", "hub")
-    pairs = stored(entries.join(crowded, "entry").where("set_id != hub").select("set_id", "hub").distinct(), "pairs")
+    # Index entries take far more room than the texts, so they go into one shuffle and nowhere else.
+    entries = _index(_of_documents(docs, firsts), n, share, sketches.count())
+    members = entries.withColumn("hub", F.first("set_id").over(Window.partitionBy("entry").orderBy("set_id")))
+    pairs = stored(members.where("set_id != hub").select("set_id", "hub").distinct(), "pairs")
 
     named = pairs.select("set_id").union(pairs.select("hub")).distinct()
     sets = stored(_sets(_of_documents(docs, firsts.join(named, "set_id", "left_semi")), n), "sets")
