@@ -70,7 +70,7 @@ def mixed(docs: DataFrame, tokens: Column, max_passes: float | None = 2.0, entro
     rows in this order hold all sources at their weights throughout) and ``weight``.
 
     ``docs`` needs ``doc_id`` and ``source``; a null source is one of its own.
-    Empty documents count no tokens. Repeated rows stay together in each pass.
+    An existing column ``mix`` is replaced. Empty documents count no tokens. Repeated rows stay together in each pass.
     """
     spark = docs.sparkSession
     sized = docs.withColumn("_tokens", F.coalesce(tokens, F.lit(0)).cast("long"))
@@ -106,4 +106,4 @@ def mixed(docs: DataFrame, tokens: Column, max_passes: float | None = 2.0, entro
     uses = F.filter(F.sequence(F.lit(0), F.col("_whole")), lambda p: (p < F.col("_whole")) | F.coalesce(partial(order(p)), F.lit(False)))
     spread = lambda p: (p + (block(order(p)) + F.pmod(order(p), F.lit(1_000_003)) / 1_000_003) / F.col("_blocks")) / F.col("_passes")
     mix = F.struct(F.col("_pass").alias("pass_no"), block(order(F.col("_pass"))).alias("block"), spread(F.col("_pass")).alias("slot"), F.col("_weight").alias("weight"))
-    return docs.join(F.broadcast(sources), same).withColumn("_pass", F.explode(uses)).select(*[docs[c] for c in docs.columns], mix.alias("mix"))
+    return docs.join(F.broadcast(sources), same).withColumn("_pass", F.explode(uses)).select(*[docs[c] for c in docs.columns if c != "mix"], mix.alias("mix"))

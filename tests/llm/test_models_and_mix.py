@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from glowcast.llm import classifier, language_model, mixing
-from pyspark.sql import functions as F
 
 
 def test_base_scores_equal_plain_counts(spark):
@@ -43,3 +45,22 @@ def test_mix_keeps_every_document_within_the_limit(spark):
     assert {r["count"] for r in uses if r.source == "big"} == {1}
     assert max(r["count"] for r in uses) <= 2
     assert mixing.mixed(docs.limit(0), F.col("n")).count() == 0
+
+
+def test_prior_rests_on_every_unlabelled_text(spark):
+    """Made-up texts: the fit may use 40 trusted ones, yet the prior follows the share of good texts among all."""
+    draw = random.Random(4)
+    good = lambda: " ".join("".join(draw.choices("abcdefgh", k=draw.randrange(2, 9))) for _ in range(60))
+    bad = lambda: " ".join("#%d!" % draw.randrange(99) for _ in range(60))
+    priors = []
+    for share in (0.3, 0.8):
+        docs = spark.createDataFrame([(i, good() if i < 1000 * share else bad()) for i in range(1000)], "doc_id long, text string")
+        priors.append(classifier.fit(docs, docs.where("doc_id < 200").select("doc_id"), sample=40).prior)
+    assert abs(priors[0] - 0.3) < 0.1 and abs(priors[1] - 0.8) < 0.1
+
+
+def test_sums_cover_every_stored_text(spark):
+    texts = [f"text {i} of many" for i in range(50)] + ["", None]
+    rows = classifier._all_features(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    plain = classifier.features(pa.array(texts)).astype(np.float16).astype(np.float64).sum(axis=0)
+    np.testing.assert_allclose(classifier._total(rows, lambda x: x.sum(axis=0)), [*plain, 52], rtol=1e-4)
