@@ -104,6 +104,11 @@ def publishable_interest(landing: DataFrame, winners: DataFrame) -> DataFrame:
     return attach_product_ids(merge_landed_batches(conform_landing(landing)), winners)
 
 
+def fetch_order() -> list[Column]:
+    """Which row of one batch counts for a date: earliest fetched, smallest interest (NULL last), no anchor."""
+    return [F.col("fetched_at"), F.col("search_interest").isNull(), F.col("search_interest"), F.col("is_anchor")]
+
+
 def latest_fetches(conformed: DataFrame) -> DataFrame:
     """Each keyword's series from its highest batch alone, one row per date.
 
@@ -112,24 +117,28 @@ def latest_fetches(conformed: DataFrame) -> DataFrame:
     then the smallest interest (NULL last), then a row that is no anchor.
     """
     latest = conformed.groupBy("search_keyword").agg(F.max("batch_id").alias("batch_id"))
-    order = F.struct("fetched_at", F.col("search_interest").isNull(), "search_interest", "is_anchor")
     return (
         conformed.join(latest, ["search_keyword", "batch_id"], "left_semi")
         .groupBy("date", "search_keyword")
-        .agg(F.min_by(F.struct("search_interest", "is_anchor"), order).alias("w"))
+        .agg(F.min_by(F.struct("search_interest", "is_anchor"), F.struct(*fetch_order())).alias("w"))
         .select("date", "search_keyword", "w.search_interest", "w.is_anchor")
     )
 
 
-def refreshed_interest(published: DataFrame, landing: DataFrame, winners: DataFrame) -> DataFrame:
-    """The published table with the whole series of each landed keyword replaced by its latest fetch.
+def swap_series(published: DataFrame, landed: DataFrame, series: DataFrame, winners: DataFrame) -> DataFrame:
+    """The published table with the rows of every ``landed`` keyword replaced by those of ``series``.
 
     Rows of other keywords stay as they are, repeats included.
     """
+    kept = published.join(landed, "search_keyword", "left_anti").select(*SERIES_COLUMNS)
+    return kept.union(attach_product_ids(series, winners).select(*SERIES_COLUMNS))
+
+
+def refreshed_interest(published: DataFrame, landing: DataFrame, winners: DataFrame) -> DataFrame:
+    """The published table with the whole series of each landed keyword replaced by its latest fetch."""
     conformed = conform_landing(landing)
     landed = conformed.select("search_keyword").distinct()
-    kept = published.join(landed, "search_keyword", "left_anti").select(*SERIES_COLUMNS)
-    return kept.union(attach_product_ids(latest_fetches(conformed), winners).select(*SERIES_COLUMNS))
+    return swap_series(published, landed, latest_fetches(conformed), winners)
 
 
 def comparable_interest(conformed: DataFrame, anchor: str = PRODUCT_ANCHOR) -> DataFrame:

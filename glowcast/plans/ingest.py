@@ -270,6 +270,18 @@ def stream_landing_to_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stream(spark, table_path(data_dir, "interest_landing"), winners, folder, os.path.join(folder, "published"))
 
 
+def stream_interest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming refresh: landed fetches read as a stream replace whole keyword series in a fresh copy of the published table."""
+    from glowcast.sources.tables import table_path
+    from glowcast.streaming.landing import stream_interest_refresh as run_stream
+
+    t = RawTables(spark, data_dir)
+    folder = run_folder(spark, "refresh_stream")
+    target = os.path.join(folder, "published")
+    write_table(t.product_interest, target)
+    return run_stream(spark, table_path(data_dir, "interest_landing"), t.keyword_winners, folder, target)
+
+
 # Reference SQL (DuckDB dialect, raw tables registered as views by name) that
 # states what the ingest jobs return; tests compare the jobs with it.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from glowcast.session import run_folder
 from glowcast.sources.sinks import write_table
 from glowcast.sources.tables import RawTables
 from glowcast.sources.versions import commit, current_folders, new_version, read_stored, table_exists
+from glowcast.streaming.landing import drain, latest_batch_stream, read_landing_stream, stream_interest_refresh
 
 D = [dt.date(2026, 1, 4) + dt.timedelta(weeks=i) for i in range(4)]
 
@@ -90,6 +92,38 @@ def test_refresh_swaps_whole_series(spark):
     assert rows(refresh(target, fetched.limit(0), winners)) == expected and current_folders(spark, target) == folders
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_streamed_refresh_ignores_order_portions_and_restarts(spark, seed):
+    published = spark.createDataFrame(
+        [(D[3], "P1", "a", 2, False), (D[0], "P2", "b", 3, False), (D[0], "P2", "b", 3, False)],
+        "date date, product_id string, search_keyword string, search_interest long, is_anchor boolean",
+    )
+    winners = spark.createDataFrame([("P1", "a"), ("P3", "a"), ("P2", "b")], "product_id string, search_keyword string")
+    # Batch 3 of "a" lacks the last week, which older batches have; fetches overlap in several weeks.
+    fetched = [(b, h, D[w], "a", str(10 * b + w + h), False) for b in (1, 2, 3) for h in (0, 1) for w in range(4) if (b, w) != (3, 3)]
+    fetched += [(2, 0, D[0], "new", None, False), (1, 0, D[0], "new", "4", False), (1, 0, D[1], "x", "8", True), (2, 0, D[1], None, "8", False)]
+    random.Random(seed).shuffle(fetched)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    expected = rows(ig.refreshed_interest(published, landing(spark, fetched), winners))
+
+    folder = run_folder(spark, "refresh")
+    landed, state, target = (os.path.join(folder, name) for name in ("landed", "state", "published"))
+    write_table(published, target)
+    landing(spark, []).write.parquet(landed)
+    run = lambda: stream_interest_refresh(spark, landed, winners, state, target, max_files_per_trigger=2)
+    assert rows(run()) == rows(published)
+    cuts = [0, 3, 10, len(fetched)]
+    for start, end in zip(cuts, cuts[1:]):
+        landing(spark, fetched[start:end]).repartition(3).write.mode("append").parquet(landed)
+        if start == 3:  # this run ends after the stream is drained and before anything is published
+            drain(latest_batch_stream(read_landing_stream(spark, landed)), state)
+        else:
+            run()
+    assert rows(read_stored(spark, target)) == expected
+    landing(spark, fetched).write.mode("append").parquet(landed)
+    assert rows(run()) == expected
+
+
 def test_comparable_interest_ignores_the_scale_of_a_batch(spark):
     rows = [(2, 0, D[0], "anchor", "40", True), (2, 0, D[1], "anchor", "60", True), (2, 0, D[0], "k", "25", False), (2, 0, D[1], "k", None, False), (2, 0, D[0], "k", "25", False)]
     rows += [(1, 0, D[0], "anchor", "0", True), (1, 0, D[0], "k", "9", False), (1, 0, D[0], "only here", "9", False), (3, 0, D[0], "anchor", "1", True), (3, 0, D[0], "k", "9", False)]
