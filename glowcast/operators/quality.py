@@ -1,4 +1,8 @@
-"""Data-quality assertions. Each check returns the violating rows: empty passes."""
+"""Data-quality assertions. Each check returns the violating rows: empty passes.
+
+Checks that judge each row by itself also exist as plain conditions, so that a report
+counts all of them in one scan of their table.
+"""
 
 from __future__ import annotations
 
@@ -30,14 +34,19 @@ def outside(c: Column, low: float, high: float) -> Column:
     return F.coalesce((c < low) | (c > high), F.lit(False))
 
 
-def check_bounds(
-    df: DataFrame,
+def out_of_bounds(
     raw: str = "raw_search_interest",
     normalized: str = "normalized_search_interest",
     raw_max: float = 100,
     normalized_max: float = 300,
-) -> DataFrame:
-    return df.where(outside(F.col(raw), 0, raw_max) | outside(F.col(normalized), 0, normalized_max))
+) -> Column:
+    """True when raw or normalized interest is out of range."""
+    return outside(F.col(raw), 0, raw_max) | outside(F.col(normalized), 0, normalized_max)
+
+
+def check_bounds(df: DataFrame, normalized_max: float = 300) -> DataFrame:
+    """Rows with raw interest outside 0..100 or normalized interest outside 0..``normalized_max``."""
+    return df.where(out_of_bounds(normalized_max=normalized_max))
 
 
 def check_interest_bounds(product_series: DataFrame, ingredient_series: DataFrame) -> DataFrame:
@@ -76,26 +85,50 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
     return check_grain(df.where(F.col(column).isNotNull()), [column])
 
 
+def not_accepted(column: str, values: list[str]) -> Column:
+    """True when ``column`` is NULL or not one of ``values`` (exact)."""
+    return ~F.coalesce(F.col(column).isin(values), F.lit(False))
+
+
 def check_accepted_values(df: DataFrame, column: str, values: list[str]) -> DataFrame:
     """Rows whose ``column`` is NULL or not one of ``values`` (exact)."""
-    return df.where(~F.coalesce(F.col(column).isin(values), F.lit(False)))
+    return df.where(not_accepted(column, values))
 
 
-def assertion_report(checks: list[tuple[str, str, str, DataFrame]]) -> DataFrame:
-    """One row per assertion: model, assertion, column, failing_rows, status.
+def count_failures(model: str, assertion: str, column: str, failures: DataFrame) -> DataFrame:
+    """One report row: how many rows a check returned."""
+    return failures.agg(F.count(F.lit(1)).alias("failing_rows")).select(
+        F.lit(model).alias("model"),
+        F.lit(assertion).alias("assertion"),
+        F.lit(column).alias("column_name"),
+        "failing_rows",
+    )
 
-    The failing rows of every check are counted in one union of global
-    aggregates, so the whole suite runs as a single job.
+
+def count_failing_rows(model: str, df: DataFrame, conditions: dict[tuple[str, str], Column]) -> DataFrame:
+    """One report row per (assertion, column), all counted in a single scan of ``df``.
+
+    Each condition is true for the rows that fail.
     """
-    counted = [
-        failures.agg(F.count(F.lit(1)).alias("failing_rows")).select(
+    names = [f"_{i}" for i in range(len(conditions))]
+    counts = df.agg(*[F.count_if(failed).alias(name) for name, failed in zip(names, conditions.values(), strict=True)])
+    rows = [
+        F.struct(
             F.lit(model).alias("model"),
-            F.lit(kind).alias("assertion"),
+            F.lit(assertion).alias("assertion"),
             F.lit(column).alias("column_name"),
-            "failing_rows",
+            F.col(name).alias("failing_rows"),
         )
-        for model, kind, column, failures in checks
+        for name, (assertion, column) in zip(names, conditions, strict=True)
     ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def assertion_report(counted: list[DataFrame]) -> DataFrame:
+    """One row per assertion: model, assertion, column, failing_rows, status.
+
+    All counts are one union of global aggregates, so the whole suite runs as a single job.
+    """
     return reduce(DataFrame.unionByName, counted).withColumn(
         "status", F.when(F.col("failing_rows") == 0, F.lit("pass")).otherwise(F.lit("fail"))
     )

@@ -50,17 +50,13 @@ def build_product_trends(spark: SparkSession, data_dir: str, target: str) -> tup
     freshness as of the mart's own latest date plus the allowed age).
     """
     mart = materialize(Models(spark, data_dir).product_trends, target)
-    checks = [
-        ("product_trends", "grain", "date, product_id", qc.check_grain(mart, ["date", "product_id"])),
-        (
-            "product_trends",
-            "bounds",
-            "search_interest",
-            qc.check_bounds(mart, raw="search_interest_raw", normalized="search_interest"),
-        ),
-        ("product_trends", "freshness", "date", qc.check_freshness({"product_trends": mart})),
+    bounds = qc.out_of_bounds(raw="search_interest_raw", normalized="search_interest")
+    counted = [
+        qc.count_failures("product_trends", "grain", "date, product_id", qc.check_grain(mart, ["date", "product_id"])),
+        qc.count_failing_rows("product_trends", mart, {("bounds", "search_interest"): bounds}),
+        qc.count_failures("product_trends", "freshness", "date", qc.check_freshness({"product_trends": mart})),
     ]
-    return mart, qc.assertion_report(checks)
+    return mart, qc.assertion_report(counted)
 
 
 def product_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glowcast.operators import quality as qc
+from glowcast.operators.ingredients import ingredient_trend_candidates
 from glowcast.plans.ingredients import INGREDIENT_SERIES_SQL, INGREDIENT_TAGS_SQL
 from glowcast.plans.models import Models
 from glowcast.plans.products import PRODUCT_SERIES_SQL
@@ -58,60 +60,56 @@ def check_tag_types(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_checks(m: Models, as_of: dt.date | None = None) -> list[tuple[str, str, str, DataFrame]]:
-    """Every declared assertion on the staged series, chosen keywords and marts."""
-    checks: list[tuple[str, str, str, DataFrame]] = []
-
-    def not_null(model: str, df: DataFrame, columns: list[str]) -> None:
-        for c in columns:
-            checks.append((model, "not_null", c, qc.check_not_null(df, [c])))
-
-    def unique(model: str, df: DataFrame, columns: list[str]) -> None:
-        for c in columns:
-            checks.append((model, "unique", c, qc.check_unique(df, c)))
-
-    not_null("product_series", m.product_series, ["date", "product_id", "normalized_search_interest"])
-    not_null("ingredient_series", m.ingredient_series, ["date", "ingredient_name", "normalized_search_interest"])
-    candidates = m.usage
-    from glowcast.operators.ingredients import ingredient_trend_candidates
-
-    ranked = ingredient_trend_candidates(candidates)
-    not_null("ingredient_trend_candidates", ranked, ["ingredient_name", "trend_rank"])
-    unique("ingredient_trend_candidates", ranked, ["ingredient_name", "trend_rank"])
-    not_null("keyword_winners", m.winners, ["product_id", "search_keyword"])
-    unique("keyword_winners", m.winners, ["product_id"])
-    not_null("product_trends", m.product_trends, ["date", "product_id", "search_interest"])
-    not_null("ingredient_trends", m.ingredient_trends, ["date", "ingredient_name", "search_interest"])
-    not_null("product_trends_wow", m.product_trends_wow, ["snapshot_date", "product_id"])
-    not_null("ingredient_trends_wow", m.ingredient_trends_wow, ["snapshot_date", "ingredient_name"])
-    by_tag = m.ingredient_trends_by_tag
-    not_null("ingredient_trends_by_tag", by_tag, ["date", "ingredient_name", "tag_name", "tag_type", "search_interest"])
-    checks.append(
-        ("ingredient_trends_by_tag", "accepted_values", "tag_type",
-         qc.check_accepted_values(by_tag, "tag_type", ["purpose", "benefit"]))
-    )
-    not_null("ingredient_dictionary", m.dictionary, ["ingredient_name", "ingredient_name_raw"])
-    unique("ingredient_dictionary", m.dictionary, ["ingredient_name"])
-    checks.append(("product_trends", "grain", "date, product_id", qc.check_grain(m.product_trends, ["date", "product_id"])))
-    checks.append(
-        ("product_trends_wow", "grain", "snapshot_date, product_id",
-         qc.check_grain(m.product_trends_wow, ["snapshot_date", "product_id"]))
-    )
-    checks.append(
-        ("ingredient_trends", "grain", "date, ingredient_name",
-         qc.check_grain(m.ingredient_trends, ["date", "ingredient_name"]))
-    )
-    checks.append(
-        ("ingredient_trends_wow", "grain", "snapshot_date, ingredient_name",
-         qc.check_grain(m.ingredient_trends_wow, ["snapshot_date", "ingredient_name"]))
-    )
-    checks.append(("product_series", "bounds", "interest", qc.check_bounds(m.product_series, normalized_max=300)))
-    checks.append(("ingredient_series", "bounds", "interest", qc.check_bounds(m.ingredient_series, normalized_max=400)))
-    checks.append(
-        ("product_trends, ingredient_trends", "freshness", "date",
-         qc.check_freshness({"product_trends": m.product_trends, "ingredient_trends": m.ingredient_trends}, as_of))
-    )
-    return checks
+def quality_checks(m: Models, as_of: dt.date | None = None) -> list[DataFrame]:
+    """Failure counts of every declared assertion on the staged series, chosen keywords and marts."""
+    ranked = ingredient_trend_candidates(m.usage)
+    bounds = ("bounds", "interest")
+    tag_types = ("accepted_values", "tag_type")
+    # Per model: its table, the columns that are never NULL, and further conditions of failing rows.
+    by_row = {
+        "product_series": (m.product_series, ["date", "product_id", "normalized_search_interest"], {bounds: qc.out_of_bounds()}),
+        "ingredient_series": (
+            m.ingredient_series,
+            ["date", "ingredient_name", "normalized_search_interest"],
+            {bounds: qc.out_of_bounds(normalized_max=400)},
+        ),
+        "ingredient_trend_candidates": (ranked, ["ingredient_name", "trend_rank"], {}),
+        "keyword_winners": (m.winners, ["product_id", "search_keyword"], {}),
+        "product_trends": (m.product_trends, ["date", "product_id", "search_interest"], {}),
+        "ingredient_trends": (m.ingredient_trends, ["date", "ingredient_name", "search_interest"], {}),
+        "product_trends_wow": (m.product_trends_wow, ["snapshot_date", "product_id"], {}),
+        "ingredient_trends_wow": (m.ingredient_trends_wow, ["snapshot_date", "ingredient_name"], {}),
+        "ingredient_trends_by_tag": (
+            m.ingredient_trends_by_tag,
+            ["date", "ingredient_name", "tag_name", "tag_type", "search_interest"],
+            {tag_types: qc.not_accepted("tag_type", ["purpose", "benefit"])},
+        ),
+        "ingredient_dictionary": (m.dictionary, ["ingredient_name", "ingredient_name_raw"], {}),
+    }
+    counted = [
+        qc.count_failing_rows(model, df, {("not_null", c): F.col(c).isNull() for c in required} | further)
+        for model, (df, required, further) in by_row.items()
+    ]
+    unique = [
+        ("ingredient_trend_candidates", "ingredient_name"),
+        ("ingredient_trend_candidates", "trend_rank"),
+        ("keyword_winners", "product_id"),
+        ("ingredient_dictionary", "ingredient_name"),
+    ]
+    counted += [qc.count_failures(model, "unique", c, qc.check_unique(by_row[model][0], c)) for model, c in unique]
+    grains = {
+        "product_trends": ["date", "product_id"],
+        "product_trends_wow": ["snapshot_date", "product_id"],
+        "ingredient_trends": ["date", "ingredient_name"],
+        "ingredient_trends_wow": ["snapshot_date", "ingredient_name"],
+    }
+    counted += [
+        qc.count_failures(model, "grain", ", ".join(keys), qc.check_grain(by_row[model][0], keys))
+        for model, keys in grains.items()
+    ]
+    dated = {name: by_row[name][0] for name in ("product_trends", "ingredient_trends")}
+    counted.append(qc.count_failures(", ".join(dated), "freshness", "date", qc.check_freshness(dated, as_of)))
+    return counted
 
 
 # Model tables the assertions read, and the tables they are built from, in dependency order.

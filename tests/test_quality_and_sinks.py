@@ -38,6 +38,24 @@ def test_checks_catch_planted_faults(spark):
     assert qc.check_accepted_values(tags, "tag_type", ["purpose", "benefit"]).count() == 2
 
 
+def test_row_assertions_share_one_scan(spark):
+    target = run_folder(spark, "assertions")
+    rows = [(D1, "P1", "k", 10, 10.0), (D2, "P1", "k", 101, 101.0), (D2, None, None, None, None), (None, None, "k", 5, 301.0)]
+    stored = write_table(_series(spark, rows), target)
+    conditions = {("not_null", c): F.col(c).isNull() for c in ("date", "product_id")}
+    conditions |= {("bounds", "interest"): qc.out_of_bounds(), ("accepted_values", "search_keyword"): qc.not_accepted("search_keyword", ["k"])}
+    report = qc.assertion_report([qc.count_failing_rows("series", stored, conditions)])
+    assert {(r.assertion, r.column_name): (r.failing_rows, r.status) for r in report.collect()} == {
+        ("not_null", "date"): (1, "fail"),
+        ("not_null", "product_id"): (2, "fail"),
+        ("bounds", "interest"): (2, "fail"),
+        ("accepted_values", "search_keyword"): (1, "fail"),
+    }
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+    empty = qc.assertion_report([qc.count_failing_rows("series", stored.limit(0), conditions)])
+    assert [(r.failing_rows, r.status) for r in empty.collect()] == [(0, "pass")] * 4
+
+
 def test_freshness_boundary(spark):
     latest = dt.date(2026, 11, 1)
     df = _series(spark, [(latest, "P1", "k", 1, 1.0)])
