@@ -203,5 +203,7 @@ def find_captures(directory: DataFrame, urls: DataFrame) -> DataFrame:
                 found = [parse_record(_read(*line[2:])) for line in lines if line[0] in keys]
                 yield pa.record_batch([pa.array([r[n] for r in found], t) for n, t in zip(names, types, strict=True)], names=list(names))
 
-    spread = places.repartition("file", "offset")
+    # Rows are small, but each stands for many reads: a given number keeps Spark from merging them into few tasks.
+    tasks = int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = places.repartition(tasks, "file", "offset")
     return spread.mapInArrow(fetch, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
