@@ -5,7 +5,9 @@ from __future__ import annotations
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from glowcast.operators import correlation
 from glowcast.operators import quality as qc
 from glowcast.operators import staging as stg
 from glowcast.operators import trends as tr
@@ -30,6 +32,19 @@ def product_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models(spark, data_dir).product_period_change
 
 
+def search_review_lag(spark: SparkSession, data_dir: str, max_lag: int = 8) -> DataFrame:
+    """By how many weeks each tracked product's search interest runs ahead of its reviews."""
+    m = Models(spark, data_dir)
+    return correlation.search_review_lag(m.product_series, m.raw.reviews, max_lag)
+
+
+def sustained_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each tracked product and ingredient rises, falls or stays flat over its whole history."""
+    m = Models(spark, data_dir)
+    named = lambda dataset, series, key: correlation.sustained_trends(series, key).withColumnRenamed(key, "entity").select(F.lit(dataset).alias("dataset"), "*")
+    return named("product", m.product_series, "product_id").union(named("ingredient", m.ingredient_series, "ingredient_name"))
+
+
 def series_signal_flags(spark: SparkSession, data_dir: str, min_weeks: int = 13, peak: float = 90) -> DataFrame:
     """Per product series row: active weeks, reliable and any-signal flags, and the weekly peak flag."""
     series = Models(spark, data_dir).product_series
@@ -119,3 +134,25 @@ SELECT date, product_id,
 FROM ({PRODUCT_SERIES_SQL})
 WINDOW w AS (PARTITION BY product_id)
 """
+
+SEARCH_REVIEW_LAG_SQL = f"""
+WITH points AS (
+  SELECT product_id, date, avg(normalized_search_interest) AS x FROM ({PRODUCT_SERIES_SQL}) GROUP BY 1, 2),
+lagged AS (
+  SELECT product_id, lag_weeks, date + 7 * lag_weeks AS start, x
+  FROM points, (SELECT CAST(unnest(range(9)) AS INTEGER) AS lag_weeks)),
+paired AS (
+  SELECT l.product_id, lag_weeks, start, any_value(x) AS x, CAST(count(r.product_id) AS DOUBLE) AS y
+  FROM lagged l LEFT JOIN reviews r ON r.product_id = l.product_id AND r.rating IS NOT NULL
+    AND r.submission_time >= start AND r.submission_time < start + 7
+  WHERE x IS NOT NULL AND start + 6 <= (SELECT max(submission_time) FROM reviews)
+  GROUP BY 1, 2, 3),
+lags AS (
+  SELECT l.product_id, l.lag_weeks, count(p.x) AS weeks,
+         CASE WHEN min(p.x) < max(p.x) AND min(y) < max(y) THEN round(corr(p.x, y), 6) END AS correlation
+  FROM (SELECT DISTINCT product_id, lag_weeks FROM lagged) l LEFT JOIN paired p USING (product_id, lag_weeks)
+  GROUP BY 1, 2)
+SELECT *, correlation IS NOT NULL AND row_number() OVER (
+         PARTITION BY product_id ORDER BY correlation DESC NULLS LAST, lag_weeks) = 1 AS is_best
+FROM lags
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from glowcast.operators import preferences
 from glowcast.operators import reviews as rev
 from glowcast.operators import staging as stg
 from glowcast.operators.enrich import Model, summarize_reviews
@@ -26,6 +27,18 @@ def stage_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return stg.stage_reviews(RawTables(spark, data_dir).reviews)
 
 
+def also_liked_products(spark: SparkSession, data_dir: str, min_shared: int = 3, k: int = 10) -> DataFrame:
+    """For each Skincare product, the products that the same reviewers also like."""
+    t = RawTables(spark, data_dir)
+    return preferences.also_liked_products(t.reviews, stg.stage_products(t.products), min_shared, k)
+
+
+def complaint_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The words that set each Skincare product's bad reviews apart from those of the others."""
+    t = RawTables(spark, data_dir)
+    return preferences.complaint_words(t.reviews, stg.stage_products(t.products), k)
+
+
 def stage_review_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored review summaries as a nine-column projection, repeats kept."""
     return stg.stage_review_summaries(RawTables(spark, data_dir).review_summaries)
@@ -274,3 +287,22 @@ SELECT product_id, summarized_at, t AS summary_review_count, n AS current_review
        n - t AS new_reviews, round(n / nullif(t, 0), 4) AS growth_ratio
 FROM j WHERE n > t AND n >= t * 1.05
 """
+
+ALSO_LIKED_PRODUCTS_SQL = """
+WITH likes AS (
+  SELECT DISTINCT author_id, product_id FROM reviews
+  WHERE rating >= 4 AND author_id IS NOT NULL
+    AND product_id IN (SELECT product_id FROM products WHERE primary_category = 'Skincare')),
+likers AS (SELECT product_id, count(*) AS n FROM likes GROUP BY 1),
+shared AS (
+  SELECT a.product_id AS x, b.product_id AS y, count(*) AS shared_reviewers
+  FROM likes a JOIN likes b ON a.author_id = b.author_id AND a.product_id <> b.product_id
+  GROUP BY 1, 2 HAVING count(*) >= 3),
+scored AS (
+  SELECT x, y, shared_reviewers, round(shared_reviewers / sqrt(CAST(p.n AS DOUBLE) * q.n), 6) AS similarity
+  FROM shared JOIN likers p ON x = p.product_id JOIN likers q ON y = q.product_id)
+SELECT x AS product_id,
+       CAST(row_number() OVER (PARTITION BY x ORDER BY similarity DESC, shared_reviewers DESC, y) AS INTEGER) AS liked_rank,
+       y AS also_liked_product_id, shared_reviewers, similarity
+FROM scored QUALIFY liked_rank <= 10
+"""
