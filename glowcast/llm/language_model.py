@@ -141,10 +141,10 @@ def scored(docs: DataFrame) -> DataFrame:
     scored, and counted, as often as it occurs.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("row"), F.coalesce("train", F.lit(False)).alias("train"), "text")
-    blocks = stored(_blocks(source), "blocks")
+    blocks = stored(_blocks(source), "blocks", group_rows=1)
     grams = blocks.agg(F.sum(F.size("tokens"))).first()[0] or 0
     shards = max(1, grams // SHARD_GRAMS)
-    answers = stored(_ask(blocks, shards).groupBy("gram_order", "shard").applyInArrow(_answer, "gram_order long, shard long, block long, totals array<long>, types long, trained long"), "counts")
+    answers = stored(_ask(blocks, shards).groupBy("gram_order", "shard").applyInArrow(_answer, "gram_order long, shard long, block long, totals array<long>, types long, trained long"), "counts", group_rows=256)
     sums = answers.where("gram_order = 1").agg(F.sum("types").alias("types"), F.sum("trained").alias("trained")).first()
     types, trained = sums.types or 0, sums.trained or 0
 

@@ -6,10 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from glowcast.llm import classifier, language_model, mixing
+from glowcast.llm.scratch import stored
 
 
 def test_base_scores_equal_plain_counts(spark):
@@ -64,3 +66,22 @@ def test_sums_cover_every_stored_text(spark):
     rows = classifier._all_features(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     plain = classifier.features(pa.array(texts)).astype(np.float16).astype(np.float64).sum(axis=0)
     np.testing.assert_allclose(classifier._total(rows, lambda x: x.sum(axis=0)), [*plain, 52], rtol=1e-4)
+
+
+def test_blocks_of_text_are_read_one_at_a_time(spark, monkeypatch):
+    tables = {}
+
+    def kept(df, label, **options):
+        tables[label] = stored(df, label, **options)
+        return tables[label]
+
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(language_model, "stored", kept)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        docs = spark.range(5, numPartitions=1).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"), F.lit(True).alias("train"))
+        assert language_model.scored(docs).count() == 5
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in tables["blocks"].inputFiles()]
+    assert [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)] == [1] * 5
