@@ -6,8 +6,11 @@ import datetime as dt
 import random
 import statistics
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from glowcast.operators import formulas
 from glowcast.operators.correlation import ingredient_product_correlation
 from glowcast.operators.formulas import similar_formulas, similar_lists
 
@@ -59,3 +62,15 @@ def test_correlation_of_shared_weeks(spark):
     assert found.pop(("n1", "n2")) == (20, pytest.approx(statistics.correlation([x[i] for i in both], [y[i] for i in both]), abs=1e-6))
     assert {k: v for k, v in found.items() if k[0] != "n1"} == {("a", "P"): (3, 1.0), ("a", "twice"): (2, 1.0), ("flat", "P"): (4, None), ("flat", "twice"): (2, None)}
     assert found["n1", "late"] == (1, None)
+
+
+def test_few_pairs_are_compared_item_by_item():
+    draw = np.random.default_rng(3)
+    chance = 0.8 / np.arange(1, 1500) ** 0.6  # a few items are in most lists
+    lists = [np.flatnonzero(draw.random(len(chance)) < chance) for _ in range(600)]
+    lists[1] = lists[0][1:]
+    block = formulas.Block(pa.array([{"id": str(i), "items": x.tolist()} for i, x in enumerate(lists)]))
+    met = {(a, b) for rows, others in formulas._candidates(block, block, 0.5) for a, b in zip(rows.tolist(), others.tolist(), strict=True) if a < b}
+    near = {(a, b) for a in range(600) for b in range(a) if 2 * len(np.intersect1d(lists[a], lists[b], True)) >= len(np.union1d(lists[a], lists[b]))}
+    assert (0, 1) in met and {(b, a) for a, b in near} <= met
+    assert len(met) < 600 * 599 / 2 / 100
