@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glowcast.functions.numeric import round_half_up
 from glowcast.functions.text import normalize_keyword
+from glowcast.operators.ordering import global_offsets
 
-#: Products of one reviewer that a task pairs with the reviewer's other ones at a time.
-BLOCK = 100
+#: Likes of the products that are paired with others in one group, and pairs that are counted at a time.
+BLOCK, PAIRS = 500_000, 1 << 22
 
 
 def _best(rows: DataFrame, key: str, rank: str, order: list, k: int) -> DataFrame:
@@ -17,6 +20,41 @@ def _best(rows: DataFrame, key: str, rank: str, order: list, k: int) -> DataFram
     return rows.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(*order))).where(F.col(rank) <= k)
 
 
+def _shared(baskets: DataFrame, min_shared: int) -> DataFrame:
+    """``(a, b, shared_reviewers)`` of the pairs of numbers that at least ``min_shared`` of ``baskets`` hold.
+
+    Pairs far outnumber likes, so they are never shuffled: a block of numbers gets the rest of each
+    basket that holds one of them, and counts there what follows each of its numbers.
+    """
+    size, pairs_at_once = BLOCK, PAIRS
+    blocks = F.array_distinct(F.transform(F.slice("liked", 1, F.size("liked") - 1), lambda x: F.floor(x / size)))
+    dealt = baskets.where(F.size("liked") > 1).select(F.explode(blocks).alias("block"), "liked")
+    rest = dealt.select("block", F.filter("liked", lambda x: x >= F.col("block") * size).alias("rest"))
+
+    def count(part: pa.Table) -> pa.Table:
+        lists = part.column("rest").combine_chunks()
+        ends = np.cumsum(np.diff(np.asarray(lists.offsets)))
+        items = lists.flatten().to_numpy()
+        follow = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(items)) - 1
+        firsts = np.flatnonzero((items < (part.column("block")[0].as_py() + 1) * size) & (follow > 0))
+        firsts = firsts[np.argsort(items[firsts], kind="stable")]
+        # All baskets of one number are counted together, and several numbers at once while they have few pairs.
+        starts = np.flatnonzero(np.diff(items[firsts], prepend=-1))
+        before = np.cumsum(follow[firsts]) - follow[firsts]
+        cuts = starts[np.flatnonzero(np.diff(before[starts] // pairs_at_once, prepend=-1))]
+        found = []
+        for some in np.split(firsts, cuts[1:]):
+            n = follow[some]
+            others = items[np.arange(n.sum()) + np.repeat(some + 1 - (np.cumsum(n) - n), n)]
+            low, width = items[some[0]], int(items.max()) + 1
+            pairs, shared = np.unique((np.repeat(items[some], n) - low) * width + others, return_counts=True)
+            pairs, shared = pairs[shared >= min_shared], shared[shared >= min_shared]
+            found.append((pairs // width + low, pairs % width, shared))
+        return pa.table([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names=["a", "b", "shared_reviewers"])
+
+    return rest.groupBy("block").applyInArrow(count, "a long, b long, shared_reviewers long")
+
+
 def also_liked_products(reviews: DataFrame, products: DataFrame, min_shared: int = 3, k: int = 10) -> DataFrame:
     """For each of ``products``, the ``k`` others whose likers overlap most with its own.
 
@@ -24,22 +62,20 @@ def also_liked_products(reviews: DataFrame, products: DataFrame, min_shared: int
     number of reviewers who like both, over the root of the product of both numbers of likers.
     Reviews without an author take no part.
     """
-    likes = reviews.where((F.col("rating") >= 4) & F.col("author_id").isNotNull()).join(products, "product_id", "left_semi")
-    baskets = likes.groupBy("author_id").agg(F.sort_array(F.collect_set("product_id")).alias("liked"))
-    likers = baskets.select(F.explode("liked").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("likers"))
-
-    # A reviewer of very many products is dealt over several tasks, a block of first products each.
-    last = F.size("liked") - 2
-    blocks = baskets.where(last >= 0).select("author_id", "liked", F.explode(F.sequence(F.lit(0), last, F.lit(BLOCK))).alias("start")).repartition("author_id", "start")
-    firsts = blocks.select("liked", F.explode(F.sequence("start", F.least(F.col("start") + BLOCK - 1, last))).alias("i"))
-    pairs = firsts.select(F.get("liked", F.col("i")).alias("a"), F.explode(F.slice("liked", F.col("i") + 2, F.size("liked"))).alias("b"))
-    shared = pairs.groupBy("a", "b").agg(F.count("*").alias("shared_reviewers")).where(F.col("shared_reviewers") >= min_shared)
-
-    side = lambda key, name: likers.select(F.col("product_id").alias(key), F.col("likers").alias(name))
+    liked = reviews.where((F.col("rating") >= 4) & F.col("author_id").isNotNull()).join(products, "product_id", "left_semi")
+    likes = liked.select("author_id", "product_id").distinct()
+    likers = likes.groupBy("product_id").agg(F.count("*").alias("likers")).where(F.col("likers") >= min_shared)
+    # A product's number is how many likes the less liked ones have, so equal ranges of numbers have about equally many
+    # likes, and little follows the most liked products in a basket.
+    numbered = global_offsets(likers, [F.col("likers"), F.col("product_id")], "number", weight=F.col("likers"))
+    baskets = likes.join(numbered, "product_id").groupBy("author_id").agg(F.sort_array(F.collect_list("number")).alias("liked"))
+    shared = _shared(baskets, min_shared)
+
+    side = lambda c: numbered.select(F.col("number").alias(c), F.col("product_id").alias(f"{c}_id"), F.col("likers").alias(f"{c}_likers"))
     similarity = F.col("shared_reviewers") / F.sqrt(F.col("a_likers").cast("double") * F.col("b_likers"))
-    scored = shared.join(side("a", "a_likers"), "a").join(side("b", "b_likers"), "b").withColumn("similarity", round_half_up(similarity, 6))
+    scored = shared.join(side("a"), "a").join(side("b"), "b").withColumn("similarity", round_half_up(similarity, 6))
     view = lambda one, other: F.struct(F.col(one).alias("product_id"), F.col(other).alias("also_liked_product_id"))
-    both = scored.select(F.inline(F.array(view("a", "b"), view("b", "a"))), "shared_reviewers", "similarity")
+    both = scored.select(F.inline(F.array(view("a_id", "b_id"), view("b_id", "a_id"))), "shared_reviewers", "similarity")
     order = [F.desc("similarity"), F.desc("shared_reviewers"), F.col("also_liked_product_id")]
     return _best(both, "product_id", "liked_rank", order, k).select("product_id", "liked_rank", "also_liked_product_id", "shared_reviewers", "similarity")
 

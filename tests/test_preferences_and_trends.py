@@ -40,6 +40,13 @@ def test_also_liked_equals_all_pairs(spark, monkeypatch, block):
     assert sorted(tuple(r) for r in found) == sorted(expected)
 
 
+def test_pairs_are_counted_where_baskets_arrive(spark):
+    baskets = spark.createDataFrame([(list(range(0, 3000, 2)),), (list(range(0, 3000, 3)),), ([7],)], "liked array<long>")
+    shared = preferences._shared(baskets, 2)
+    rows = shared.collect()
+    assert {(r.a, r.b) for r in rows} == set(combinations(range(0, 3000, 6), 2)) and {r.shared_reviewers for r in rows} == {2}
+
+
 def test_complaint_words_equal_plain_counts(spark):
     draw = random.Random(8)
     vocabulary = ["Sticky", "greasy!", "broken", "crème", "smell", "leaks"]
