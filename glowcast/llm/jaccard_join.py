@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from glowcast.llm.components import connected_components
 from glowcast.llm.grams import mix, shingle_sets, slices
-from glowcast.llm.scratch import discard, stored
+from glowcast.llm.scratch import discard, release_shuffles, stored
 
 #: Cost model: chance that a shingle of one set is in an unrelated one, and index entries one comparison is worth.
 SHARED, COMPARISON = 0.02, 20.0
@@ -228,17 +228,21 @@ def similar_documents(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80,
     entries = _index(_of_documents(docs, firsts), n, share, sketches.count())
     members = entries.withColumn("hub", F.first("set_id").over(Window.partitionBy("entry").orderBy("set_id")))
     pairs = stored(members.where("set_id != hub").select("set_id", "hub").distinct(), "pairs")
+    release_shuffles(docs.sparkSession)
 
     named = pairs.select("set_id").union(pairs.select("hub")).distinct()
     sets = stored(_sets(_of_documents(docs, firsts.join(named, "set_id", "left_semi")), n), "sets")
+    release_shuffles(docs.sparkSession)
 
     # One comparison per set joins most copies; only what is still apart is compared further.
     met = pairs.select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
     links = stored(_links(met.groupBy("a").agg(F.min("b").alias("b")), sets, share), "links")
+    release_shuffles(docs.sparkSession)
     roots = connected_components(links)
     discard(links)
     for candidates in (lambda: _apart(met, roots), lambda: _pairs_between_components(pairs, sets, roots, share)):
         more = stored(_links(candidates(), sets, share), "links")
+        release_shuffles(docs.sparkSession)
         if not more.isEmpty():
             # Known components stand for their links, so few steps are left.
             last, roots = roots, connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
