@@ -16,8 +16,9 @@ threshold. Candidates come from a pigeonhole over a partitioned universe:
   large, so both sets rank them alike and the first one that agrees is in both.
 * Sets that share an index entry are compared with the entry's smallest member
   first, so a group of copies costs one comparison each and not one per pair.
-  Sets left in different components are compared exactly too, through a
-  prefix index over the shingles in which they differ from that member.
+  Sets left in different components are compared exactly too: in small groups by
+  their sizes and parities first, in large ones through a prefix index over the
+  shingles in which they differ from that member.
 """
 
 from __future__ import annotations
@@ -31,12 +32,14 @@ from pyspark.sql import functions as F
 
 from glowcast.llm.components import connected_components
 from glowcast.llm.grams import mix, shingle_sets, slices
-from glowcast.llm.scratch import discard, release_shuffles, stored
+from glowcast.llm.scratch import discard, stored
 
 #: Cost model: chance that a shingle of one set is in an unrelated one, and index entries one comparison is worth.
 SHARED, COMPARISON = 0.02, 20.0
 #: Counters for how common a shingle is; they only order shingles, so that sharing one costs time and no link.
 BINS = 1 << 17
+#: Sets that met at one hub are compared pair by pair, on their parities, if they are no more than this.
+COMPARED = 1024
 #: Columns that hold, for 256 classes of shingles, whether a set has an odd number of them.
 PARITY = ("odd0", "odd1", "odd2", "odd3")
 
@@ -228,21 +231,17 @@ def similar_documents(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80,
     entries = _index(_of_documents(docs, firsts), n, share, sketches.count())
     members = entries.withColumn("hub", F.first("set_id").over(Window.partitionBy("entry").orderBy("set_id")))
     pairs = stored(members.where("set_id != hub").select("set_id", "hub").distinct(), "pairs")
-    release_shuffles(docs.sparkSession)
 
     named = pairs.select("set_id").union(pairs.select("hub")).distinct()
     sets = stored(_sets(_of_documents(docs, firsts.join(named, "set_id", "left_semi")), n), "sets")
-    release_shuffles(docs.sparkSession)
 
     # One comparison per set joins most copies; only what is still apart is compared further.
     met = pairs.select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
     links = stored(_links(met.groupBy("a").agg(F.min("b").alias("b")), sets, share), "links")
-    release_shuffles(docs.sparkSession)
     roots = connected_components(links)
     discard(links)
     for candidates in (lambda: _apart(met, roots), lambda: _pairs_between_components(pairs, sets, roots, share)):
         more = stored(_links(candidates(), sets, share), "links")
-        release_shuffles(docs.sparkSession)
         if not more.isEmpty():
             # Known components stand for their links, so few steps are left.
             last, roots = roots, connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
@@ -266,20 +265,33 @@ def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _pairs_between_components(pairs: DataFrame, sets: DataFrame, roots: DataFrame, share: tuple[int, int]) -> DataFrame:
-    """Pairs ``(a, b)`` that met at one hub, are still apart and may reach the threshold.
+    """Pairs ``(a, b)`` that met at one hub, are still apart and may reach the threshold."""
+    placed = _rooted(pairs, roots, "set_id", "root")
+    split = placed.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("met")).where("low < high").select("hub", "met")
+    members = stored(placed.join(split, "hub").join(sets.drop("items"), "set_id"), "members")
+    few, many = members.where(F.col("met") <= COMPARED), members.where(F.col("met") > COMPARED)
+    a, b = few.alias("x"), few.alias("y")
+    found = a.join(b, _still_apart() & _near("x", "y", share)).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+    return (found if many.isEmpty() else found.union(_pairs_by_prefix(many, sets, share))).distinct()
+
+
+def _still_apart() -> Column:
+    """Whether ``x`` and ``y`` met at one hub and lie in different components; each pair counts once."""
+    return (F.col("x.hub") == F.col("y.hub")) & (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.root") != F.col("y.root"))
 
-    Two sets that reach it share a shingle within their prefixes, in any common
-    order of shingles, and the place of the first shared one bounds the overlap.
+
+def _pairs_by_prefix(members: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """The same pairs of hubs that too many sets met at.
+
+    Two sets that reach the threshold share a shingle within their prefixes, in any
+    common order of shingles, and the place of the first shared one bounds the overlap.
     """
-    placed = _rooted(pairs, roots, "set_id", "root")
-    split = placed.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("hub")
-    members = stored(placed.join(split, "hub", "left_semi"), "members")
     hubs = sets.select(F.col("set_id").alias("hub"), F.col("items").alias("hub_items"))
     met = members.select("set_id", "hub").join(sets.select("set_id", "items"), "set_id").join(hubs, "hub").select("set_id", "hub", "items", "hub_items")
     prefixes = stored(met.mapInArrow(_prefixes(_frequencies(sets), share), "set_id long, hub long, prefix array<long>"), "prefixes")
 
-    keys = prefixes.join(members, ["set_id", "hub"]).join(sets.drop("items"), "set_id").select("hub", "set_id", "root", "size", *PARITY, F.posexplode("prefix").alias("place", "item"))
+    keys = prefixes.join(members, ["set_id", "hub"]).select("hub", "set_id", "root", "size", *PARITY, F.posexplode("prefix").alias("place", "item"))
     a, b = keys.alias("x"), keys.alias("y")
     reachable = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) * sum(share) >= share[0] * (F.col("x.size") + F.col("y.size"))
-    met = (F.col("x.hub") == F.col("y.hub")) & (F.col("x.item") == F.col("y.item")) & (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.root") != F.col("y.root"))
-    return a.join(b, met & reachable & _near("x", "y", share)).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+    met = _still_apart() & (F.col("x.item") == F.col("y.item"))
+    return a.join(b, met & reachable & _near("x", "y", share)).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))

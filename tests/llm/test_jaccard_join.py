@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from glowcast.llm import jaccard_join
 from glowcast.llm.jaccard_join import allocate, similar_documents
 
 SCHEMA = "doc_id long, text string, n_shingles string"
@@ -46,6 +47,12 @@ def test_equals_all_pairs(spark, n, share):
     assert got == plain_components(rows, n, share)
 
 
+@pytest.mark.parametrize("n,share", [(3, (90, 100)), (2, (50, 100))])
+def test_equals_all_pairs_where_many_sets_meet(spark, monkeypatch, n, share):
+    monkeypatch.setattr(jaccard_join, "COMPARED", 1)
+    test_equals_all_pairs(spark, n, share)
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     rows = [(5, "a b c d", None), (5, "a b c d", None), (None, "a b c d", None), (None, "x", None)]
     got = sorted(similar_documents(spark.createDataFrame(rows, SCHEMA), 3).collect(), key=str)
