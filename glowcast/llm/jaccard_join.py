@@ -17,8 +17,9 @@ threshold. Candidates come from a pigeonhole over a partitioned universe:
 * Sets that share an index entry are compared with the entry's smallest member
   first, so a group of copies costs one comparison each and not one per pair.
   Sets left in different components are compared exactly too: in small groups by
-  their sizes and parities first, in large ones through a prefix index over the
-  shingles in which they differ from that member.
+  their sizes and parities first. Large groups are compared with their most typical
+  member, and then through a prefix index over the shingles in which they differ from
+  it, so that variants of one text that are too far apart to link are not paired.
 """
 
 from __future__ import annotations
@@ -38,8 +39,9 @@ from glowcast.llm.scratch import discard, stored
 SHARED, COMPARISON = 0.02, 20.0
 #: Counters for how common a shingle is; they only order shingles, so that sharing one costs time and no link.
 BINS = 1 << 17
-#: Sets that met at one hub are compared pair by pair, on their parities, if they are no more than this.
-COMPARED = 1024
+#: Sets that met at one hub are compared pair by pair, on their parities, if they are no more than this,
+#: which bounds the comparisons of each set.
+COMPARED = 32
 #: Columns that hold, for 256 classes of shingles, whether a set has an odd number of them.
 PARITY = ("odd0", "odd1", "odd2", "odd3")
 
@@ -193,25 +195,28 @@ def _frequencies(sets: DataFrame) -> np.ndarray:
 
 
 def _prefixes(frequencies: np.ndarray, share: tuple[int, int]):
-    """Each set's prefix in its hub's order of items.
+    """For each set, how many shingles only it or only its hub has, and the first of these in the hub's order.
 
-    Items that the hub lacks come first, and rare ones before common ones: copies
-    of one text differ by few items and rarely by the same, and a passage that
-    many texts share stays out of their prefixes.
+    Those that the hub lacks come first, rare ones before common ones: copies of one
+    text rarely got the same new shingles, but often lack the same old ones. Of the
+    old ones, those that most sets have come first.
     """
     num, den = share
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prefixes = []
+            apart, prefixes = [], []
             for i in range(batch.num_rows):
                 items, hub = (np.sort(batch.column(c)[i].values.to_numpy()) for c in ("items", "hub_items"))
-                shared = hub[np.minimum(np.searchsorted(hub, items), len(hub) - 1)] == items
-                order = np.lexsort((items, frequencies[items % BINS], shared))
-                prefixes.append(items[order[: len(items) - -(-len(items) * num // den) + 1]])
+                differ = np.setxor1d(items, hub, assume_unique=True)
+                often = frequencies[differ % BINS]
+                lacked = hub[np.minimum(np.searchsorted(hub, differ), len(hub) - 1)] == differ
+                order = np.lexsort((differ, np.where(lacked, -often, often), lacked))
+                apart.append(len(differ))
+                prefixes.append(differ[order[: len(items) * (den - num) // num + 1]])
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*prefixes, np.zeros(0, np.int64)])))
-            yield pa.record_batch([batch.column("set_id"), batch.column("hub"), lists], names=["set_id", "hub", "prefix"])
+            yield pa.record_batch([*(batch.column(c) for c in ("set_id", "hub", "root", "size")), pa.array(apart, pa.int32()), lists], names=["set_id", "hub", "root", "size", "apart", "prefix"])
 
     return prefix
 
@@ -240,14 +245,21 @@ def similar_documents(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80,
     links = stored(_links(met.groupBy("a").agg(F.min("b").alias("b")), sets, share), "links")
     roots = connected_components(links)
     discard(links)
-    for candidates in (lambda: _apart(met, roots), lambda: _pairs_between_components(pairs, sets, roots, share)):
+    frequencies = _frequencies(sets)
+    crowds = stored(_crowds(pairs, sets, frequencies), "crowds")
+    centred = crowds.select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
+    for candidates in (
+        lambda: _apart(met, roots),
+        lambda: _apart(centred, roots),
+        lambda: _pairs_in_small_groups(pairs, sets, roots, share).union(_pairs_in_crowds(crowds, sets, roots, frequencies, share)).distinct(),
+    ):
         more = stored(_links(candidates(), sets, share), "links")
         if not more.isEmpty():
             # Known components stand for their links, so few steps are left.
             last, roots = roots, connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
             discard(last)
         discard(more)
-    discard(pairs, sets)
+    discard(pairs, sets, crowds)
 
     rooted = sketches.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
@@ -264,15 +276,11 @@ def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     return _rooted(_rooted(pairs, roots, "a", "a_root"), roots, "b", "b_root").where("a_root != b_root").select("a", "b")
 
 
-def _pairs_between_components(pairs: DataFrame, sets: DataFrame, roots: DataFrame, share: tuple[int, int]) -> DataFrame:
-    """Pairs ``(a, b)`` that met at one hub, are still apart and may reach the threshold."""
+def _split(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(hub, set_id, root, met)`` of the hubs whose ``met`` sets lie in different components."""
     placed = _rooted(pairs, roots, "set_id", "root")
-    split = placed.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("met")).where("low < high").select("hub", "met")
-    members = stored(placed.join(split, "hub").join(sets.drop("items"), "set_id"), "members")
-    few, many = members.where(F.col("met") <= COMPARED), members.where(F.col("met") > COMPARED)
-    a, b = few.alias("x"), few.alias("y")
-    found = a.join(b, _still_apart() & _near("x", "y", share)).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-    return (found if many.isEmpty() else found.union(_pairs_by_prefix(many, sets, share))).distinct()
+    split = placed.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("met")).where("low < high")
+    return placed.join(split.select("hub", "met"), "hub").select("hub", "set_id", "root", "met")
 
 
 def _still_apart() -> Column:
@@ -280,18 +288,46 @@ def _still_apart() -> Column:
     return (F.col("x.hub") == F.col("y.hub")) & (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.root") != F.col("y.root"))
 
 
-def _pairs_by_prefix(members: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFrame:
-    """The same pairs of hubs that too many sets met at.
+def _pairs_in_small_groups(pairs: DataFrame, sets: DataFrame, roots: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """Pairs ``(a, b)`` that met at one hub with few others, are still apart and may reach the threshold."""
+    members = stored(_split(pairs, roots).where(F.col("met") <= COMPARED).join(sets.drop("items"), "set_id"), "members")
+    near = _still_apart() & _near("x", "y", share)
+    return members.alias("x").join(members.alias("y"), near).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
 
-    Two sets that reach the threshold share a shingle within their prefixes, in any
-    common order of shingles, and the place of the first shared one bounds the overlap.
+
+def _crowds(pairs: DataFrame, sets: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """``(set_id, hub)`` of the sets that met at hubs with many others, where the most typical of them is the new hub.
+
+    The shingles of a typical set are common ones. Variants of one text so get the variant with the
+    fewest changes, and mostly the same one at all hubs where they met, which makes one group of them.
+    """
+
+    def typical(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            means = [float(frequencies[x.values.to_numpy() % BINS].mean()) for x in batch.column("items")]
+            yield pa.record_batch([batch.column("set_id"), pa.array(means, pa.float64())], names=["set_id", "typical"])
+
+    many = pairs.groupBy("hub").count().where(F.col("count") > COMPARED).select("hub")
+    met = pairs.select("set_id", "hub").join(many, "hub").select("set_id", "hub").union(many.select(F.col("hub").alias("set_id"), "hub"))
+    means = sets.select("set_id", "items").mapInArrow(typical, "set_id long, typical double")
+    centres = met.join(means, "set_id").groupBy("hub").agg(F.max(F.struct("typical", "set_id"))["set_id"].alias("centre"))
+    return met.join(centres, "hub").select("set_id", F.col("centre").alias("hub")).distinct()
+
+
+def _pairs_in_crowds(crowds: DataFrame, sets: DataFrame, roots: DataFrame, frequencies: np.ndarray, share: tuple[int, int]) -> DataFrame:
+    """Pairs ``(a, b)`` of one crowd that are still apart and may reach the threshold.
+
+    Sets that together differ from their hub by no more than linked sets may from each
+    other are both linked to it, and so not apart. Any others that reach the threshold
+    differ from the hub by some of the same shingles. One of these is then within both
+    prefixes, in any common order, and the place of the first bounds how many there are.
     """
     hubs = sets.select(F.col("set_id").alias("hub"), F.col("items").alias("hub_items"))
-    met = members.select("set_id", "hub").join(sets.select("set_id", "items"), "set_id").join(hubs, "hub").select("set_id", "hub", "items", "hub_items")
-    prefixes = stored(met.mapInArrow(_prefixes(_frequencies(sets), share), "set_id long, hub long, prefix array<long>"), "prefixes")
+    met = _split(crowds, roots).join(sets.select("set_id", "size", "items"), "set_id").join(hubs, "hub")
+    prefixes = stored(met.mapInArrow(_prefixes(frequencies, share), "set_id long, hub long, root long, size int, apart int, prefix array<long>"), "prefixes")
 
-    keys = prefixes.join(members, ["set_id", "hub"]).select("hub", "set_id", "root", "size", *PARITY, F.posexplode("prefix").alias("place", "item"))
+    keys = prefixes.select("hub", "set_id", "root", "size", "apart", F.posexplode("prefix").alias("place", "item"))
     a, b = keys.alias("x"), keys.alias("y")
-    reachable = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) * sum(share) >= share[0] * (F.col("x.size") + F.col("y.size"))
-    met = _still_apart() & (F.col("x.item") == F.col("y.item"))
-    return a.join(b, met & reachable & _near("x", "y", share)).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+    shared = F.least(F.col("x.apart") - F.col("x.place"), F.col("y.apart") - F.col("y.place"))
+    reachable = (F.col("x.apart") + F.col("y.apart") - 2 * shared) * sum(share) <= (share[1] - share[0]) * (F.col("x.size") + F.col("y.size"))
+    return a.join(b, _still_apart() & (F.col("x.item") == F.col("y.item")) & reachable).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))

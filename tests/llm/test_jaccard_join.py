@@ -53,6 +53,28 @@ def test_equals_all_pairs_where_many_sets_meet(spark, monkeypatch, n, share):
     test_equals_all_pairs(spark, n, share)
 
 
+def test_variants_too_far_apart_to_link_are_not_paired(spark, monkeypatch):
+    """Texts made up from one text, each with words of its own: most pairs of them are never compared."""
+    draw = random.Random(7)
+    base = [f"w{i}" for i in range(700)]
+    rows = []
+    for i in range(300):
+        words = list(base)
+        for place in draw.sample(range(700), 45 if i % 3 else 20):
+            words[place] = f"own{i}x{place}"
+        rows.append((i, " ".join(words), None))
+    compared, links = [], jaccard_join._links
+
+    def counted(pairs, sets, share):
+        compared.append(pairs.count())
+        return links(pairs, sets, share)
+
+    monkeypatch.setattr(jaccard_join, "_links", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(spark.createDataFrame(rows, SCHEMA), 3).collect()}
+    assert got == plain_components(rows, 3, (80, 100))
+    assert max(compared) < len(rows) * (len(rows) - 1) / 2 / 3
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     rows = [(5, "a b c d", None), (5, "a b c d", None), (None, "a b c d", None), (None, "x", None)]
     got = sorted(similar_documents(spark.createDataFrame(rows, SCHEMA), 3).collect(), key=str)
