@@ -62,16 +62,19 @@ def also_liked_products(reviews: DataFrame, products: DataFrame, min_shared: int
     number of reviewers who like both, over the root of the product of both numbers of likers.
     Reviews without an author take no part.
     """
-    liked = reviews.where((F.col("rating") >= 4) & F.col("author_id").isNotNull()).join(products, "product_id", "left_semi")
-    likes = liked.select("author_id", "product_id").distinct()
-    likers = likes.groupBy("product_id").agg(F.count("*").alias("likers")).where(F.col("likers") >= min_shared)
-    # A product's number is how many likes the less liked ones have, so equal ranges of numbers have about equally many
-    # likes, and little follows the most liked products in a basket.
-    numbered = global_offsets(likers, [F.col("likers"), F.col("product_id")], "number", weight=F.col("likers"))
-    baskets = likes.join(numbered, "product_id").groupBy("author_id").agg(F.sort_array(F.collect_list("number")).alias("liked"))
+    liked = reviews.where((F.col("rating") >= 4) & F.col("author_id").isNotNull()).select("author_id", "product_id")
+    # Reviews are counted before they are shuffled. There are at least as many as likers, so no pair is lost here.
+    reviewed = liked.groupBy("product_id").agg(F.count("*").alias("reviews")).where(F.col("reviews") >= min_shared)
+    reviewed = reviewed.join(products, "product_id", "left_semi")
+    # A product's number is how many such reviews the less reviewed ones have, so equal ranges of numbers have about
+    # equally many likes, and little follows the most reviewed products in a basket.
+    numbered = global_offsets(reviewed, [F.col("reviews"), F.col("product_id")], "number", weight=F.col("reviews")).select("product_id", "number")
+    baskets = liked.join(numbered, "product_id").groupBy("author_id").agg(F.sort_array(F.collect_set("number")).alias("liked"))
     shared = _shared(baskets, min_shared)
+    likers = baskets.select(F.explode("liked").alias("number")).groupBy("number").agg(F.count("*").alias("likers"))
 
-    side = lambda c: numbered.select(F.col("number").alias(c), F.col("product_id").alias(f"{c}_id"), F.col("likers").alias(f"{c}_likers"))
+    known = numbered.join(likers, "number")
+    side = lambda c: known.select(F.col("number").alias(c), F.col("product_id").alias(f"{c}_id"), F.col("likers").alias(f"{c}_likers"))
     similarity = F.col("shared_reviewers") / F.sqrt(F.col("a_likers").cast("double") * F.col("b_likers"))
     scored = shared.join(side("a"), "a").join(side("b"), "b").withColumn("similarity", round_half_up(similarity, 6))
     view = lambda one, other: F.struct(F.col(one).alias("product_id"), F.col(other).alias("also_liked_product_id"))

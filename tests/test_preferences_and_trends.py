@@ -40,6 +40,18 @@ def test_also_liked_equals_all_pairs(spark, monkeypatch, block):
     assert sorted(tuple(r) for r in found) == sorted(expected)
 
 
+def test_reviews_are_counted_before_products_are_numbered(spark, monkeypatch):
+    numbered, number = [], preferences.global_offsets
+    monkeypatch.setattr(preferences, "global_offsets", lambda df, *a, **b: numbered.append(df) or number(df, *a, **b))
+    # B has many reviews and only two likers; C and D share three of their four and three.
+    rows = [("a", "B", 5, None, None)] * 9 + [(None, "C", 5, None, None), ("a", None, 5, None, None), ("b", "B", 4, None, None)]
+    rows += [(a, p, 4, None, None) for p, likers in (("C", "abcd"), ("D", "abc")) for a in likers] * 2
+    found = preferences.also_liked_products(spark.createDataFrame(rows, REVIEWS), catalog(spark, "BCDD")).collect()
+    assert sorted(tuple(r) for r in found) == [("C", 1, "D", 3, 0.866025), ("D", 1, "C", 3, 0.866025)]
+    plan = numbered[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [product_id" in plan and "Aggregate [author_id" not in plan
+
+
 def test_pairs_are_counted_where_baskets_arrive(spark):
     baskets = spark.createDataFrame([(list(range(0, 3000, 2)),), (list(range(0, 3000, 3)),), ([7],)], "liked array<long>")
     shared = preferences._shared(baskets, 2)
