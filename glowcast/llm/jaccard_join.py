op1_near_copies: shuffle texts once and shingle sets less often

Symptom: op1_near_copies shuffled all texts twice, once to index one document of each set of shingles and once to fetch the sets that met, and then shuffled these sets seven times.
Evidence: over 0.51 GB it wrote 2868 MB of shuffle data and read 3409 MB. The texts made 2 x 565 MB of what was written, the sets 7 x 130 MB.
Fix: documents are indexed where they are read, unless more than a third are copies. Repeated rows are dropped where the join has put them, two joins share one shuffle of the sets, and two rounds of comparisons are now one. The near copies pipeline step uses the same code.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 823 -> 840 s, shuffle 1.86 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.77 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 3888 -> 3900 s, shuffle 35.91 -> 24.73 GB, spill 0.00 -> 0.00 GB, read 30.72 -> 27.71 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 0.6 GB of input CPU 694 -> 697 s, shuffle 0.70 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.86 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -39,6 +39,8 @@ from glowcast.llm.scratch import discard, stored
 SHARED, COMPARISON = 0.02, 20.0
 #: Counters for how common a shingle is; they only order shingles, so that sharing one costs time and no link.
 BINS = 1 << 17
+#: Share of different sets from which on all documents are indexed: entries take up to three times the room of their texts.
+FEW_COPIES = 2 / 3
 #: Sets that met at one hub are compared pair by pair, on their parities, if they are no more than this,
 #: which bounds the comparisons of each set.
 COMPARED = 32
@@ -119,10 +121,15 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _of_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(set_id, text)`` of the documents that ``wanted`` names by ``set_id`` and key."""
-    named = wanted.select("set_id", *(F.col(k).alias(f"_{k}") for k in KEY))
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_key") == F.col("_text_key"))
-    return _keyed(docs).join(named, same).select("set_id", "text")
+    """``(set_id, text)`` of the documents that ``wanted`` names by ``set_id`` and key, repeated rows once."""
+    # As one value the key matches null ids too, and repeated rows are dropped where the join has put them.
+    named = wanted.select("set_id", F.struct(*KEY).alias("named"))
+    return _keyed(docs).join(named, F.struct(*KEY) == F.col("named")).dropDuplicates(["named"]).select("set_id", "text")
+
+
+def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """64-bit identity of each set."""
+    return np.array([mix(s + np.uint64(len(s))).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
 
 
 def _sketches(docs: DataFrame, n: int) -> DataFrame:
@@ -133,22 +140,26 @@ def _sketches(docs: DataFrame, n: int) -> DataFrame:
             for part in slices(batch):
                 sets = shingle_sets(part.column("text"), n)
                 sizes = np.array([len(s) for s in sets], dtype=np.int64)
-                whole = np.array([mix(s + np.uint64(len(s))).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
-                yield pa.record_batch([*(part.column(k) for k in KEY), pa.array(sizes), pa.array(whole.view(np.int64), mask=sizes == 0)], names=[*KEY, "n_shingles", "set_id"])
+                yield pa.record_batch([*(part.column(k) for k in KEY), pa.array(sizes), pa.array(_set_ids(sets), mask=sizes == 0)], names=[*KEY, "n_shingles", "set_id"])
 
     return _keyed(docs).mapInArrow(sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, set_id long")
 
 
-def _index(texts: DataFrame, n: int, share: tuple[int, int], documents: int) -> DataFrame:
-    """``(set_id, entry)`` for all index entries of the sets."""
+def _index(docs: DataFrame, n: int, share: tuple[int, int], documents: int) -> DataFrame:
+    """``(set_id, entry)`` for all index entries of the sets of ``docs``.
+
+    Copies of a set that lie close together are indexed once, so a large group of them fills no task.
+    """
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                found, owners = index_entries(shingle_sets(part.column("text"), n), share, documents)
-                yield pa.record_batch([part.column("set_id").take(pa.array(owners)), pa.array(found.view(np.int64))], names=["set_id", "entry"])
+                sets = [s for s in shingle_sets(part.column("text"), n) if len(s)]
+                ids, firsts = np.unique(_set_ids(sets), return_index=True)
+                found, owners = index_entries([sets[i] for i in firsts], share, documents)
+                yield pa.record_batch([pa.array(ids[owners]), pa.array(found.view(np.int64))], names=["set_id", "entry"])
 
-    return texts.mapInArrow(entries, "set_id long, entry long")
+    return docs.select("text").mapInArrow(entries, "set_id long, entry long")
 
 
 def _sets(texts: DataFrame, n: int) -> DataFrame:
@@ -167,7 +178,7 @@ def _sets(texts: DataFrame, n: int) -> DataFrame:
                 columns = [part.column("set_id"), lists, pa.array(sizes, pa.int32()), *(pa.array(np.ascontiguousarray(b)) for b in bits.T)]
                 yield pa.record_batch(columns, names=["set_id", "items", "size", *PARITY])
 
-    return texts.mapInArrow(items, "set_id long, items array<long>, size int, " + ", ".join(f"{p} long" for p in PARITY)).dropDuplicates(["set_id"])
+    return texts.mapInArrow(items, "set_id long, items array<long>, size int, " + ", ".join(f"{p} long" for p in PARITY))
 
 
 def _near(x: str, y: str, share: tuple[int, int]) -> Column:
@@ -230,10 +241,13 @@ def similar_documents(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80,
     a component unless its component has no other. Repeated rows stay repeated.
     """
     sketches = stored(_sketches(docs, n), "sketches")
-    # Copies of one set count once from here on, so a large group of them fills no task.
+    # One document stands for all that have the same set.
     firsts = sketches.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct(*KEY)).alias("k")).select("set_id", "k.*")
-    # Index entries take far more room than the texts, so they go into one shuffle and nowhere else.
-    entries = _index(_of_documents(docs, firsts), n, share, sketches.count())
+    documents, different = sketches.agg(F.count("*"), F.approx_count_distinct("set_id")).first()
+    # Sorting out the copies first shuffles all texts, which only pays where there are many.
+    texts = docs if different >= FEW_COPIES * documents else _of_documents(docs, firsts)
+    # Index entries can take far more room than the texts, so they go into one shuffle and nowhere else.
+    entries = _index(texts, n, share, documents)
     members = entries.withColumn("hub", F.first("set_id").over(Window.partitionBy("entry").orderBy("set_id")))
     pairs = stored(members.where("set_id != hub").select("set_id", "hub").distinct(), "pairs")
 
@@ -249,8 +263,7 @@ def similar_documents(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80,
     crowds = stored(_crowds(pairs, sets, frequencies), "crowds")
     centred = crowds.select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
     for candidates in (
-        lambda: _apart(met, roots),
-        lambda: _apart(centred, roots),
+        lambda: _apart(met.union(centred).distinct(), roots),
         lambda: _pairs_in_small_groups(pairs, sets, roots, share).union(_pairs_in_crowds(crowds, sets, roots, frequencies, share)).distinct(),
     ):
         more = stored(_links(candidates(), sets, share), "links")
@@ -322,8 +335,10 @@ def _pairs_in_crowds(crowds: DataFrame, sets: DataFrame, roots: DataFrame, frequ
     differ from the hub by some of the same shingles. One of these is then within both
     prefixes, in any common order, and the place of the first bounds how many there are.
     """
-    hubs = sets.select(F.col("set_id").alias("hub"), F.col("items").alias("hub_items"))
-    met = _split(crowds, roots).join(sets.select("set_id", "size", "items"), "set_id").join(hubs, "hub")
+    # Both joins take the same two columns of the sets, so these are shuffled once.
+    own, hubs = (sets.select(F.col("set_id").alias(f"{c}_id"), F.col("items").alias(f"{c}_items")) for c in ("own", "hub"))
+    met = _split(crowds, roots).join(own, F.col("set_id") == F.col("own_id")).join(hubs, F.col("hub") == F.col("hub_id"))
+    met = met.select("set_id", "hub", "root", F.size("own_items").alias("size"), F.col("own_items").alias("items"), "hub_items")
     prefixes = stored(met.mapInArrow(_prefixes(frequencies, share), "set_id long, hub long, root long, size int, apart int, prefix array<long>"), "prefixes")
 
     keys = prefixes.select("hub", "set_id", "root", "size", "apart", F.posexplode("prefix").alias("place", "item"))

@@ -53,6 +53,20 @@ def test_equals_all_pairs_where_many_sets_meet(spark, monkeypatch, n, share):
     test_equals_all_pairs(spark, n, share)
 
 
+@pytest.mark.parametrize("few_copies", [0, 2])
+def test_texts_are_shuffled_before_indexing_only_where_copies_are_many(spark, monkeypatch, few_copies):
+    plans, stored = {}, jaccard_join.stored
+
+    def seen(df, label):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, label)
+
+    monkeypatch.setattr(jaccard_join, "stored", seen)
+    monkeypatch.setattr(jaccard_join, "FEW_COPIES", few_copies, raising=False)
+    test_equals_all_pairs(spark, 3, (90, 100))
+    assert ("Join" in plans["pairs"]) == (few_copies > 1)
+
+
 def test_variants_too_far_apart_to_link_are_not_paired(spark, monkeypatch):
     """Texts made up from one text, each with words of its own: most pairs of them are never compared."""
     draw = random.Random(7)
