op7_nearest_vectors: let queries go through a block together

Symptom: op7_nearest_vectors spent most of its CPU time in Python, where each query multiplied and bounded the vectors of a block by itself, in slow integer products.
Evidence: over 0.02 GB it took 999 CPU seconds a GB, 880 of them in Python. Six tasks that search the blocks took 19 of its seconds.
Fix: 32 queries share their products, which are taken as floats where these are exact and as integers elsewhere. They score the longest vectors of a block in full first, so the others have a bound to reach from the first step on.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 241 -> 210 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 86 -> 86 MB; at 6 GB of input CPU 5640 -> 1022 s, shuffle 4.51 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 106 -> 16 s, peak JVM execution memory of a task 88 -> 88 MB; with hot keys, at 0.6 GB of input CPU 227 -> 188 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -1,9 +1,10 @@
 """Exact top-k inner products by branch and bound over a column layout.
 
-Candidates lie in blocks that store one dimension after the other. A query adds
-up its products some dimensions at a time; after each step the product of the
-remaining norms bounds what a candidate can still gain, and the candidates that
-cannot reach the k-th best score any more are dropped from the block.
+Candidates lie in blocks that store one dimension after the other. Some queries at
+a time score the longest candidates of a block in full, and the k-th best of these
+is what the others have to reach. They add up their products some dimensions at a
+time; after each step the product of the remaining norms bounds what a candidate can
+still gain, and those that are out of reach for all these queries leave the block.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS, QUERY_ROWS, STEP = 4096, 512, 8
+#: Queries that go through a block together, and candidates that they score in full first.
+TOGETHER, LONGEST = 32, 512
 
 
 def _matrix(vectors: pa.Array, scale: int) -> np.ndarray:
@@ -41,25 +44,44 @@ def _blocks(vectors: DataFrame, rows: int, scale: int) -> DataFrame:
     return vectors.mapInArrow(pack, "ids binary, dims int, data binary")
 
 
-def search_block(query: np.ndarray, query_id: int, ids: np.ndarray, data: np.ndarray, left: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of all candidates of one block that may be among the best ``k``.
-
-    ``left[s]`` holds the norms of the candidates from dimension ``s * STEP`` on;
-    candidates that cannot reach ``floor`` are left out.
-    """
-    alive = np.flatnonzero(ids != query_id)
-    sums = np.zeros(len(alive), dtype=np.int64)
-    dims = min(len(query), len(data))
-    for step, start in enumerate(range(0, dims, STEP)):
-        end = min(start + STEP, dims)
-        sums += query[start:end] @ data[start:end, alive]
-        if end < dims and len(alive) > k:
-            gain = np.sqrt(float(np.square(query[end:].astype(np.float64)).sum())) * left[step + 1][alive] * (1 + 1e-9) + 1e-6
-            floor = max(floor, np.partition(sums - gain, -k)[-k])
-            keep = sums + gain >= floor
-            if not keep.all():
-                alive, sums = alive[keep], sums[keep]
-    return ids[alive], sums
+def exact_floats(data: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both matrices as floats, whose products are much faster, unless a sum of products could lose a digit."""
+    floats = data.astype(np.float64), queries.astype(np.float64)
+    longest = [max(1.0, norms_left(m)[0].max(initial=0)) for m in floats]
+    return floats if longest[0] * longest[1] < 2**52 else (data, queries)
+
+
+def norms_left(data: np.ndarray) -> list[np.ndarray]:
+    """For each ``s``, the norms of all columns from dimension ``s * STEP`` on."""
+    squares = [np.zeros(data.shape[1])]
+    for start in reversed(range(0, len(data), STEP)):
+        squares.append(squares[-1] + np.square(data[start : start + STEP].astype(np.float64)).sum(axis=0))
+    return [np.sqrt(x) for x in reversed(squares)]
+
+
+def search_block(queries: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, data: np.ndarray, left: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, ids and scores of the best ``k`` candidates of one block for each query; ``left`` are the block's ``norms_left``."""
+    dims, rest = min(len(queries), len(data)), norms_left(queries)
+    floor = np.full((len(query_ids), 1), -np.inf)
+    longest = np.argsort(-left[0])[:LONGEST]
+    if len(longest) >= k:
+        scores = np.where(ids[longest] == query_ids[:, None], -np.inf, queries[:dims].T @ data[:dims, longest])
+        floor = np.partition(scores, -k, axis=1)[:, -k, None]
+    reached = floor - np.abs(floor) * 1e-9 - 1e-6
+    sums = np.zeros((len(query_ids), len(ids)), dtype=data.dtype)
+    for step, start in enumerate(range(0, dims, STEP), 1):
+        sums += queries[start : min(start + STEP, dims)].T @ data[start : min(start + STEP, dims)]
+        if start + STEP < dims:
+            keep = (sums + np.outer(rest[step] * (1 + 1e-9), left[step]) >= reached).any(axis=0)
+            # Moving the others together costs more than a few products do.
+            if 2 * np.count_nonzero(keep) < len(keep):
+                ids, data, sums, left = ids[keep], data[:, keep], sums[:, keep], [x[keep] for x in left]
+    query, found = np.nonzero((sums >= floor) & (ids != query_ids[:, None]))
+    scores = sums[query, found].astype(np.int64)
+    order = np.lexsort((ids[found], -scores, query))
+    query, found, scores = query[order], found[order], scores[order]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query_ids[query[best]], ids[found[best]], scores[best]
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256) -> DataFrame:
@@ -92,13 +114,12 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale
                 ids, asked_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["queries"]["ids"], np.int64)
                 data = np.frombuffer(row["data"], np.int64).reshape(row["dims"], len(ids))
                 asked_data = np.frombuffer(row["queries"]["data"], np.int64).reshape(row["queries"]["dims"], len(asked_ids))
-                squares = np.vstack([np.square(data.astype(np.float64)), np.zeros((1, len(ids)))])
-                left = [np.sqrt(squares[s:].sum(axis=0)) for s in range(0, len(data) + STEP, STEP)]
-                out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-                for j, query_id in enumerate(asked_ids):
-                    found, scores = search_block(np.ascontiguousarray(asked_data[:, j]), int(query_id), ids, data, left, k, -np.inf)
-                    best = np.lexsort((found, -scores))[:k]
-                    out.append((np.full(len(best), query_id), found[best], scores[best]))
+                data, asked_data = exact_floats(data, asked_data)
+                left = norms_left(data)
+                out = [
+                    search_block(asked_data[:, i : i + TOGETHER], asked_ids[i : i + TOGETHER], ids, data, left, k)
+                    for i in range(0, len(asked_ids), TOGETHER)
+                ]
                 yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], names=["query_id", "vec_id", "score"])
 
     found = pairs.select("ids", "dims", "data", "queries").mapInArrow(search, "query_id long, vec_id long, score long")
