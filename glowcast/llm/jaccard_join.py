op1_near_copies: state the room of index entries as measured

Symptom: the comment on when documents are indexed where they are read gave the entries three times the room of the texts.
Evidence: in the near copies step of the pipeline, over 0.10 GB, entries took 170 MB of shuffle; the texts of all documents take 113 MB there.
Fix: the comment says about twice. The code is the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 823 -> 840 s, shuffle 1.86 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.77 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 3888 -> 3900 s, shuffle 35.91 -> 24.73 GB, spill 0.00 -> 0.00 GB, read 30.72 -> 27.71 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 0.6 GB of input CPU 694 -> 697 s, shuffle 0.70 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.86 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -39,7 +39,7 @@ from glowcast.llm.scratch import discard, stored
 SHARED, COMPARISON = 0.02, 20.0
 #: Counters for how common a shingle is; they only order shingles, so that sharing one costs time and no link.
 BINS = 1 << 17
-#: Share of different sets from which on all documents are indexed: entries take up to three times the room of their texts.
+#: Share of different sets from which on all documents are indexed: entries can take about twice the room of their texts.
 FEW_COPIES = 2 / 3
 #: Sets that met at one hub are compared pair by pair, on their parities, if they are no more than this,
 #: which bounds the comparisons of each set.
